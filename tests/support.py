@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.definitions import sql_definition
 from nightledger.schema import FEEDS, TABLES
+from nightledger.sources.store import Draft, TableStore
+from nightledger.sources.tables import read_table
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -29,6 +32,10 @@ def run_sql(folder: str, statement: str) -> list[tuple]:
     return connect(folder).sql(statement).fetchall()
 
 
+def all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, folder, name) for name in [*TABLES, *FEEDS]}
+
+
 def records(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -60,6 +67,38 @@ def assert_matches_sql(result: DataFrame, definition: str, folder: str) -> None:
     assert actual == expected
 
 
+def assert_same_desk(store: TableStore, desk) -> None:
+    """The published tables equal those that serving the calls one by one leaves behind."""
+    assert rows_of(store["call_log"]) == in_any_order(call.values() for call in desk.log)
+    for name in ("bookings", "payments", "rooms"):
+        expected = getattr(desk, name).values()
+        assert rows_of(store[name]) == in_any_order(row.values() for row in expected)
+
+
+@contextmanager
+def _stop_at_publication(let_through: bool) -> Iterator[None]:
+    publish = Draft.publish
+
+    def stop(draft: Draft, batch_id: int | None = None) -> None:
+        if let_through:
+            publish(draft, batch_id)
+        raise RuntimeError("stopped by the test")
+
+    with mock.patch.object(Draft, "publish", stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def stop_before_publishing():
+    """Expect the job in the block to die with its files written but not yet published."""
+    return _stop_at_publication(let_through=False)
+
+
+def stop_after_publishing():
+    """Expect the job in the block to die just after its next publication."""
+    return _stop_at_publication(let_through=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
