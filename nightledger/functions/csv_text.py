@@ -12,8 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or a plain field and the comma after it. Possessive, so that matching is linear.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+),'
+# A quoted or a plain field. The quantifiers are possessive, so that matching is linear.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
 
 # The written forms of values. Spaces may surround them; there is no year 0000.
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
@@ -22,8 +22,13 @@ _DATE = r"\A *+(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *+\z"
 
 
 def raw_fields(line: Column) -> Column:
-    """The fields of a record with their quotes, up to the first that breaks the CSV form."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    """The fields of a record, still in their quotes, or null if it breaks the CSV form."""
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    terminated = F.concat(line, F.lit(","))
+    return F.when(is_plain, F.split(line, ",")).when(
+        terminated.rlike(rf"\A(?:{_FIELD},)++\z"),
+        F.regexp_extract_all(terminated, F.lit(f"{_FIELD},"), 1),
+    )
 
 
 def unquote(field: Column) -> Column:
@@ -40,24 +45,28 @@ def _written_form(data_type: str) -> str:
     return _DECIMAL if data_type.startswith("decimal") else _INTEGER
 
 
-def parse_value(text: Column, data_type: str, max_length: int | None = None) -> Column:
-    """``text`` as a value of ``data_type``, or null if it does not fit. Decimals are rounded."""
-    if data_type == "string":
-        return F.when(F.length(text) <= max_length, text)
+def parse_value(text: Column, data_type: str) -> Column:
+    """``text`` as a number or date, or null if it does not fit. Decimals are rounded."""
     return F.when(text.rlike(_written_form(data_type)), text.try_cast(data_type))
 
 
 def type_problem(
-    text: Column, data_type: Column, max_length: Column, possible_types: Iterable[str]
+    text: Column, data_type: Column, max_length: Column, number_types: Iterable[str]
 ) -> Column:
-    """Why ``text`` does not fit: ``too_long``, ``bad_format``, ``out_of_range``, or null."""
-    problem = F.when(text.isNull(), F.lit(None))
-    for name in possible_types:
-        if name == "string":
-            check = F.when(F.length(text) > max_length, "too_long")
-        else:
-            check = F.when(~text.rlike(_written_form(name)), "bad_format").when(
-                text.try_cast(name).isNull(), "bad_format" if name == "date" else "out_of_range"
-            )
-        problem = problem.when(data_type == name, check)
+    """Why ``text`` does not fit: ``too_long``, ``bad_format``, ``out_of_range``, or null.
+
+    The ``data_type`` may differ from row to row: string, date or one of ``number_types``.
+    """
+    is_number = F.when(data_type.startswith("decimal"), text.rlike(_DECIMAL)).otherwise(
+        text.rlike(_INTEGER)
+    )
+    problem = (
+        F.when(text.isNull(), F.lit(None))
+        .when(data_type == "string", F.when(F.length(text) > max_length, "too_long"))
+        .when(data_type == "date", F.when(parse_value(text, "date").isNull(), "bad_format"))
+        .when(~is_number, "bad_format")
+    )
+    for name in number_types:
+        overflow = F.when(text.try_cast(name).isNull(), "out_of_range")
+        problem = problem.when(data_type == name, overflow)
     return problem

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.models.common import HISTORY_ENDS
+from nightledger.operators.joins import splittable_join
 from nightledger.operators.ordered import ordered_groups, position
 from nightledger.reports.facts import active_bookings
 from nightledger.sources.scratch import materialize
@@ -50,7 +51,7 @@ def _ranked_lists(visits: DataFrame, guests: DataFrame) -> DataFrame:
     ]
     ballot = F.array(*(F.struct(on.alias("list"), vote.alias("hotel_id")) for on, vote in votes))
     tallies = (
-        visits.join(guests, "guest_id")
+        splittable_join(visits, guests, ["guest_id"])
         .select(F.inline(ballot))
         .where(F.col("hotel_id").isNotNull())
         .groupBy("list", "hotel_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.operators.joins import splittable_join
 from nightledger.sources.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def _lowest_targets(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its target, at the lowest node that the target points to."""
     shortcuts = _lowest_targets(links).withColumnRenamed("node", "target")
-    return links.join(shortcuts, "target", "left").select(
+    return splittable_join(links, shortcuts, ["target"], "left").select(
         "node",
         F.coalesce("lowest", "target").alias("target"),
         F.col("lowest").isNotNull().alias("moved"),
@@ -31,7 +32,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node only its lowest target, and point its other targets there as well."""
     is_lowest = F.col("target") == F.col("lowest")
     return (
-        links.join(_lowest_targets(links), "node")
+        splittable_join(links, _lowest_targets(links), ["node"])
         .select(
             F.when(is_lowest, F.col("node")).otherwise(F.col("target")).alias("node"),
             F.col("lowest").alias("target"),

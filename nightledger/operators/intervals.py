@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.operators.joins import splittable_join
+
 Range = tuple[str, str]
 
 # A few times the usual stay: most ranges touch one block, and few strangers share it.
@@ -66,7 +68,7 @@ def with_overlap_totals(
         .groupBy(*asked)
         .agg(*aggregates)
     )
-    return rows.join(found, asked, "left")
+    return splittable_join(rows, found, asked, "left")
 
 
 def gaps(ranges: DataFrame, key: str, dates: Range) -> DataFrame:

@@ -9,24 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def matching(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of ``table`` whose keys occur in ``batch``."""
-    return table.join(batch.select(keys).distinct(), keys, "left_semi").select(table.columns)
+from nightledger.operators.joins import matching
 
 
 def unseen(batch: DataFrame, table: DataFrame | None, keys: list[str]) -> DataFrame:
     """The distinct rows of ``batch`` whose keys are not in ``table``, if there is one yet."""
-    if table is not None:
-        batch = batch.join(matching(table, batch, keys), keys, "left_anti").select(batch.columns)
-    return batch.distinct()
+    rows = batch.distinct()
+    if table is None:
+        return rows
+    return rows.join(matching(table, batch, keys), keys, "left_anti").select(batch.columns)
 
 
-def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
-    """Add the flag ``name``: whether a row's values occur in the duplicate-free ``keys``."""
-    return rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").withColumn(
-        name, F.col(name).isNotNull()
-    )
+def overlay(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``table`` with the rows of ``batch`` added, in place of any that have the same ``keys``."""
+    kept = table.join(batch, keys, "left_anti").select(table.columns) if keys else table
+    return kept.union(batch.select(table.columns))
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], version: Column | str) -> DataFrame:

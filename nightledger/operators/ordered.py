@@ -92,7 +92,7 @@ class OrderedGroups:
     """Rows cut into slices, ready for window measures. Build it with :func:`ordered_groups`."""
 
     _rows: DataFrame
-    _edges: DataFrame
+    _edges: DataFrame | None
     _key: str
     _order: Sequence[Column | str]
 
@@ -100,9 +100,12 @@ class OrderedGroups:
         """Add one column per measure. A further call can build on these columns."""
         part = [_SLICE, self._key]
         within = Window.partitionBy(*part).orderBy(*self._order)
+        local = self._rows.withColumns({n: m.within_slice(within) for n, m in measures.items()})
+        if self._edges is None:
+            return replace(self, _rows=local)
+
         across = Window.partitionBy(self._key).orderBy(_SLICE)
         order = F.struct(*self._order)
-
         summaries = (
             self._rows.join(F.broadcast(self._edges), part, "left_semi")
             .groupBy(*part)
@@ -110,18 +113,9 @@ class OrderedGroups:
         )
         carried = (m.across_slices(F.col(name), across).alias(name) for name, m in measures.items())
         carry_over = summaries.select(*part, F.struct(*carried).alias("_carried"))
-        rows = (
-            self._rows.withColumns({name: m.within_slice(within) for name, m in measures.items()})
-            .join(F.broadcast(carry_over), part, "left")
-            .withColumns(
-                {
-                    name: m.combine(F.col(name), F.col(f"_carried.{name}"))
-                    for name, m in measures.items()
-                }
-            )
-            .drop("_carried")
-        )
-        return replace(self, _rows=rows)
+        whole = {n: m.combine(F.col(n), F.col(f"_carried.{n}")) for n, m in measures.items()}
+        rows = local.join(F.broadcast(carry_over), part, "left").withColumns(whole)
+        return replace(self, _rows=rows.select(local.columns))
 
     @property
     def rows(self) -> DataFrame:
@@ -138,6 +132,8 @@ def ordered_groups(rows: DataFrame, key: str, order: Sequence[Column | str]) ->
     sliced = materialize(
         rows.repartitionByRange(key, *order).withColumn(_SLICE, F.spark_partition_id())
     )
+    if sliced.rdd.getNumPartitions() <= 1:
+        return OrderedGroups(sliced, None, key, order)
     edges = (
         sliced.groupBy(_SLICE)
         .agg(F.array(F.min(key), F.max(key)).alias("_ends"))

@@ -14,16 +14,19 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 import nightledger
+from nightledger.operators.joins import splittable_join
 
 # Tasks carry the sweep functions with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(nightledger)
 
-ROWS_PER_SWEEP = 50_000
+# How many rows of one group a task takes at a time: about a second's work.
+ROWS_PER_SWEEP = 200_000
+_MARKS_PER_PORTION = 100
 
 
 def _values(column: pa.Array) -> list:
@@ -73,22 +76,22 @@ def night_slots(stays: Sequence[tuple[int, int]]) -> list[range]:
 
 
 def split_earliest(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, seed: int
+    rows: DataFrame, keys: list[str], order: list[str], portion: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """Split ``rows`` into those to sweep now and those that wait for a later pass, if any.
 
-    A group of more than ``limit`` rows is cut after its earliest ones. To find the cut without
-    sorting the group, a hash marks about four rows in every ``limit``, and the first mark is it.
+    A large group is cut after about ``portion`` rows, give or take a tenth. To find that place
+    without sorting the group, a hash marks a few rows per portion, and only those are numbered.
     """
-    place = F.struct(*order)
-    marked = F.pmod(F.xxhash64(*order, F.lit(seed)), F.lit(max(limit // 4, 1))) == 0
+    spacing = max(portion // _MARKS_PER_PORTION, 1)
     cuts = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), F.min(F.when(marked, place)).alias("_cut"))
-        .where(F.col("_size") > limit)
+        rows.where(F.pmod(F.xxhash64(*order), spacing) == 0)
+        .withColumn("_mark", F.row_number().over(Window.partitionBy(keys).orderBy(order)))
+        .where(F.col("_mark") == portion // spacing + 1)
+        .select(*keys, F.struct(order).alias("_cut"))
     )
     if cuts.isEmpty():
         return rows, None
-    waits = F.coalesce(place > F.col("_cut"), F.lit(False))
-    cut_rows = rows.join(cuts, list(keys), "left")
-    return cut_rows.where(~waits).select(rows.columns), cut_rows.where(waits).select(rows.columns)
+    waits = F.coalesce(F.struct(order) >= F.col("_cut"), F.lit(False))
+    cut_rows = splittable_join(rows, cuts, keys, "left")
+    return cut_rows.where(~waits).drop("_cut"), cut_rows.where(waits).drop("_cut")

@@ -21,7 +21,7 @@ from nightledger.sources.tables import Source, read_table
 def sync_room_status(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set each room's status by the last confirmation or cancellation that names it."""
     store = open_store(spark, output, "room-status")
-    store.seed({"rooms": unchanged(read_table(spark, source, "rooms"))})
+    store.start_from({"rooms": unchanged(read_table(spark, source, "rooms"))})
     statuses = latest_room_statuses(read_table(spark, source, "booking_changes"))
     store.publish({"rooms": Upsert(updated_rooms(store["rooms"], statuses), ["room_id"])})
     return store["rooms"].select("room_id", "status", "last_seq")
@@ -32,7 +32,7 @@ def merge_booking_changes(
 ) -> DataFrame:
     """Bring the bookings table up to date with the feed and return all of it."""
     store = open_store(spark, output, "bookings")
-    store.seed({"bookings": unchanged(read_table(spark, source, "bookings"))})
+    store.start_from({"bookings": unchanged(read_table(spark, source, "bookings"))})
     changes = read_table(spark, source, "booking_changes")
     store.publish({"bookings": Upsert(updated_bookings(store["bookings"], changes), ["booking_id"])})
     return store["bookings"]

@@ -15,7 +15,7 @@ from nightledger.operators.frames import concurrently, union_all
 from nightledger.reports.facts import BOOKING_PAYMENTS, booking_payments
 from nightledger.reports.suite import REPORTS, SECTIONS
 from nightledger.schema import TABLES, Table
-from nightledger.sources.scratch import staged
+from nightledger.sources.scratch import scratch_space
 from nightledger.sources.store import Draft, Replace, open_store
 from nightledger.sources.tables import Source, literal_rows, read_table
 
@@ -27,7 +27,8 @@ def write_reports(source: Source, draft: Draft, reports: Sequence[Report] = REPO
     spark = draft.spark
     tables = {name: read_table(spark, source, name) for name in TABLES}
     joined = booking_payments(spark, source).drop("payment_id", "payment_method", "num_guests")
-    with staged(spark, joined) as tables[BOOKING_PAYMENTS]:
+    with scratch_space(spark) as scratch:
+        tables[BOOKING_PAYMENTS] = scratch.stage(joined)
         concurrently(
             spark,
             lambda report: draft.write(report.__name__, Replace(report(spark, tables), "csv")),

@@ -14,13 +14,15 @@ be restarted, or run later on a longer list of calls, with the same ``output``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.money import money, money_or_zero
 from nightledger.operators.frames import union_all
-from nightledger.operators.keyed import matching, unseen
+from nightledger.operators.joins import matching
+from nightledger.operators.keyed import overlay, unseen
 from nightledger.reservations.admission import ACCEPTED, decide_book_calls
 from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
 from nightledger.reservations.cancellation import (
@@ -30,11 +32,30 @@ from nightledger.reservations.cancellation import (
 )
 from nightledger.reservations.changes import latest_room_statuses
 from nightledger.schema import BOOKINGS, PAYMENTS, ROOMS
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import Scratch, materialize, scratch_space
 from nightledger.sources.store import Append, Change, TableStore, Upsert, open_store
 from nightledger.sources.tables import Source, read_table
 
 
+@dataclass(frozen=True)
+class _Effects:
+    """What some calls did: their log entries, their booking changes, and the rows they wrote."""
+
+    log: DataFrame
+    changes: DataFrame
+    bookings: DataFrame
+    payments: DataFrame
+
+    def then(self, later: _Effects) -> _Effects:
+        """These effects and ``later`` ones, whose rows win where both wrote the same."""
+        return _Effects(
+            union_all([self.log, later.log]),
+            union_all([self.changes, later.changes]),
+            overlay(self.bookings, later.bookings, [BOOKINGS.key]),
+            overlay(self.payments, later.payments, [PAYMENTS.key]),
+        )
+
+
 class FrontDesk:
     """Turns batches of calls of the given types into changes to the tables in ``store``."""
 
@@ -48,47 +69,50 @@ class FrontDesk:
         self.store = store
         self._source = source
         self._call_types = call_types
-        store.seed({name: read_table(store.spark, source, name) for name in maintained})
-
-    def table(self, name: str) -> DataFrame:
-        """A stored table as the calls served so far have left it."""
-        return read_table(self.store.spark, self.store if name in self.store else self._source, name)
+        store.start_from({name: read_table(store.spark, source, name) for name in maintained})
 
-    def serve(self, calls: DataFrame) -> dict[str, Change]:
+    def serve(self, calls: DataFrame, scratch: Scratch) -> dict[str, Change]:
         """The changes to publish for those ``calls`` that have not been served before."""
         calls = calls_of_type(calls, *self._call_types)
         calls = materialize(unseen(calls, self.store.get("call_log"), ["request_seq"]))
         cancels = calls_of_type(calls, CANCEL) if CANCEL in self._call_types else None
-        log, events, bookings, payments, changes = [], [], [], [], {}
-
-        if BOOK in self._call_types:
-            names = ("bookings", "payments", "rooms", "guests", "hotels")
-            tables = {name: self.table(name) for name in names}
-            decided = materialize(decide_book_calls(calls_of_type(calls, BOOK), cancels, tables))
-            accepted = decided.where(F.col("outcome") == ACCEPTED)
-            log.append(decided.withColumn("amount_refunded", money(F.lit(0))))
-            bookings.append(_new_bookings(accepted))
-            payments.append(_new_payments(accepted))
-            events.append(_as_changes(_new_bookings(accepted), "INSERT"))
-
-        if cancels is not None:
-            stored = self.table("bookings").withColumn("request_seq", F.lit(None).cast("bigint"))
-            cancelled = materialize(cancel_named_bookings(cancels, union_all([stored, *bookings])))
-            refunds = materialize(
-                refund_payments(cancelled, union_all([self.table("payments"), *payments]))
-            )
-            log.append(cancel_outcomes(cancels, cancelled, refunds))
-            bookings = [*(new.join(cancelled, "booking_id", "anti") for new in bookings), cancelled]
-            payments = [*(new.join(refunds, "payment_id", "anti") for new in payments), refunds]
-            events.append(_as_changes(cancelled, "UPDATE"))
-            changes["refunds"] = Append(refunds)
-
-        changes["call_log"] = Append(union_all(log))
-        changes["booking_changes"] = Append(union_all(events))
-        changes["bookings"] = Upsert(union_all(bookings).select(BOOKINGS.columns), [BOOKINGS.key])
-        changes["payments"] = Upsert(union_all(payments).select(PAYMENTS.columns), [PAYMENTS.key])
+        booked = self._book(calls, cancels, scratch) if BOOK in self._call_types else None
+        if cancels is None:
+            return self._table_changes(booked)
+        undone = self._cancel(cancels, booked, scratch)
+        effects = booked.then(undone) if booked else undone
+        return {**self._table_changes(effects), "refunds": Append(undone.payments)}
+
+    def _book(self, calls: DataFrame, cancels: DataFrame | None, scratch: Scratch) -> _Effects:
+        tables = {name: self.store[name] for name in ("bookings", "payments", "rooms")}
+        for name in ("guests", "hotels"):
+            tables[name] = read_table(self.store.spark, self._source, name)
+        decided = scratch.stage(decide_book_calls(calls_of_type(calls, BOOK), cancels, tables))
+        accepted = decided.where(F.col("outcome") == ACCEPTED)
+        bookings = _new_bookings(accepted)
+        log = decided.withColumn("amount_refunded", money(F.lit(0)))
+        return _Effects(log, _as_changes(bookings, "INSERT"), bookings, _new_payments(accepted))
+
+    def _cancel(self, cancels: DataFrame, booked: _Effects | None, scratch: Scratch) -> _Effects:
+        bookings = self.store["bookings"].withColumn("request_seq", F.lit(None).cast("bigint"))
+        payments = self.store["payments"]
+        if booked:
+            bookings = union_all([bookings, booked.bookings])
+            payments = union_all([payments, booked.payments])
+        cancelled = scratch.stage(cancel_named_bookings(cancels, bookings))
+        refunds = scratch.stage(refund_payments(cancelled, payments))
+        log = cancel_outcomes(cancels, cancelled, refunds)
+        return _Effects(log, _as_changes(cancelled, "UPDATE"), cancelled, refunds)
+
+    def _table_changes(self, effects: _Effects) -> dict[str, Change]:
+        changes = {
+            "bookings": Upsert(effects.bookings.select(BOOKINGS.columns), [BOOKINGS.key]),
+            "payments": Upsert(effects.payments.select(PAYMENTS.columns), [PAYMENTS.key]),
+            "call_log": Append(effects.log),
+            "booking_changes": Append(effects.changes),
+        }
         if "rooms" in self.store:
-            statuses = latest_room_statuses(union_all(events))
+            statuses = latest_room_statuses(effects.changes)
             rooms = self.store["rooms"].drop("status").join(statuses, "room_id")
             changes["rooms"] = Upsert(rooms.select(ROOMS.columns), [ROOMS.key])
         return changes
@@ -140,7 +164,8 @@ def serve_all_calls(
 ) -> TableStore:
     """Serve the source's calls of the given types and publish the outcome."""
     desk = FrontDesk(source, open_store(spark, output, "front-desk"), call_types)
-    desk.store.publish(desk.serve(read_table(spark, source, "booking_requests")))
+    with scratch_space(spark) as scratch:
+        desk.store.publish(desk.serve(read_table(spark, source, "booking_requests"), scratch))
     return desk.store
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import concurrently, union_all
-from nightledger.operators.keyed import with_match
+from nightledger.operators.joins import splittable_join, with_match
 from nightledger.plans.export import write_reports
 from nightledger.schema import TABLES, Table
 from nightledger.sources.delivery import judge_lines, known_lines, typed_rows
-from nightledger.sources.scratch import materialize, staged
+from nightledger.sources.scratch import scratch_space
 from nightledger.sources.store import Draft, Replace, open_store
 from nightledger.sources.tables import Source, literal_rows, read_table
 
@@ -60,7 +60,7 @@ def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
         )
         is_repeat = F.col("line_id") > F.col("first_line")
         rows = (
-            rows.join(repeated, column, "left")
+            splittable_join(rows, repeated, [column], "left")
             .withColumn("reason", F.coalesce(reason, F.when(is_repeat, label)))
             .drop("first_line", "last_line")
         )
@@ -69,11 +69,12 @@ def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
 
 def _write_tables(lines: DataFrame, draft: Draft) -> None:
     """Write the tables, parents first, and the quarantine of all lines left out."""
-    with staged(draft.spark, judge_lines(lines), partition_by="table_name") as judged:
+    with scratch_space(draft.spark) as scratch:
+        judged = scratch.stage(judge_lines(lines), partition_by="table_name")
 
         def load(name: str) -> DataFrame:
             rows = typed_rows(judged, TABLES[name], "line_id")
-            refused = materialize(_refusals(rows, TABLES[name], draft))
+            refused = scratch.stage(_refusals(rows, TABLES[name], draft))
             draft.write(name, Replace(rows.join(refused, "line_id", "left_anti").drop("line_id")))
             return refused
 
@@ -161,8 +162,9 @@ def validate_import_files(
     bad_line = F.when(F.col("fault").isNotNull(), F.col("line_id"))
     lines = read_table(spark, source, "import_lines")
     store = open_store(spark, output, "staging")
-    with staged(spark, judge_lines(lines).drop("csv_line"), partition_by="table_name") as judged:
-        verdicts = materialize(
+    with scratch_space(spark) as scratch:
+        judged = scratch.stage(judge_lines(lines).drop("csv_line"), partition_by="table_name")
+        verdicts = scratch.stage(
             judged.groupBy("table_name", "file_name").agg(
                 F.count("*").alias("line_count"),
                 F.count(bad_line).alias("bad_lines"),

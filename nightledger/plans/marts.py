@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import month_of
 from nightledger.functions.money import money, money_or_zero
 from nightledger.functions.stays import nights
-from nightledger.operators.keyed import matching, merge_sums, unseen
+from nightledger.operators.joins import matching
+from nightledger.operators.keyed import merge_sums, unseen
 from nightledger.reports.facts import (
     paid_payments,
     paid_per_booking,
@@ -16,7 +17,7 @@ from nightledger.reports.facts import (
     typed_rooms,
 )
 from nightledger.reservations.calls import CANCEL, calls_of_type
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import scratch_space
 from nightledger.sources.store import Append, Replace, Upsert, open_store
 from nightledger.sources.tables import Source, read_table
 
@@ -81,19 +82,25 @@ def refresh_revenue_after_refunds(
     month = ["hotel_id", "revenue_month"]
     zero, revenue = money(F.lit(0)), F.col("revenue")
     figures = ["revenue_before", "amount_refunded", "revenue"]
-    paid = paid_payments(spark, source)
     store = open_store(spark, output, "monthly-revenue")
-    earned = revenue_per_month(paid).select(*month, revenue, zero, revenue)
-    store.seed({"monthly_revenue": earned.toDF(*month, *figures)})
+    if "monthly_revenue" not in store:
+        earned = revenue_per_month(paid_payments(spark, source))
+        first_edition = earned.select(*month, revenue, zero, revenue).toDF(*month, *figures)
+        store.publish({"monthly_revenue": Replace(first_edition)})
 
     named = calls_of_type(read_table(spark, source, "booking_requests"), CANCEL)
     cancelled = unseen(
         named.select("booking_id").dropna(), store.get("refunded_bookings"), ["booking_id"]
     )
-    refunded = materialize(revenue_per_month(matching(paid, cancelled, ["booking_id"])))
-    corrections = refunded.select(*month, zero, revenue, -revenue).toDF(*month, *figures)
-    corrected = merge_sums(store["monthly_revenue"], corrections, month)
-    store.publish(
-        {"monthly_revenue": Upsert(corrected, month), "refunded_bookings": Append(cancelled)}
-    )
+    affected = {
+        name: matching(read_table(spark, source, name), cancelled, ["booking_id"])
+        for name in ("bookings", "payments")
+    }
+    with scratch_space(spark) as scratch:
+        refunded = scratch.stage(revenue_per_month(paid_payments(spark, affected)))
+        corrections = refunded.select(*month, zero, revenue, -revenue).toDF(*month, *figures)
+        corrected = merge_sums(store["monthly_revenue"], corrections, month)
+        store.publish(
+            {"monthly_revenue": Upsert(corrected, month), "refunded_bookings": Append(cancelled)}
+        )
     return store["monthly_revenue"]

@@ -10,15 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.csv_text import parse_value
+from nightledger.operators.joins import splittable_join
 from nightledger.schema import TABLES
-from nightledger.sources.delivery import (
-    FieldFilter,
-    cells,
-    field_text,
-    known_lines,
-    split_lines,
-    with_broken_rules,
-)
+from nightledger.sources.delivery import FieldFilter, cells, field_text, known_lines, split_lines
 from nightledger.sources.tables import Source, literal_rows, read_table
 
 
@@ -99,13 +93,12 @@ def import_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
         .select(F.col("table_name").alias("parent"), number)
         .distinct()
     )
-    return (
+    references = (
         _cells(spark, source, lambda _table, field: field.parent)
         .select("line_id", "table_name", "column_name", "parent", number)
         .where(F.col("missing_id").isNotNull())
-        .join(keys, ["parent", "missing_id"], "left_anti")
-        .select("line_id", "table_name", "column_name", "missing_id")
     )
+    return splittable_join(references, keys, keys.columns, "left_anti").drop("parent")
 
 
 def import_missing_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -136,11 +129,9 @@ def import_missing_values(spark: SparkSession, source: Source) -> DataFrame:
 def import_check_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every breach of a range, allowed-value or date-order rule."""
     return (
-        split_lines(read_table(spark, source, "import_lines"))
-        .where("well_formed")
-        .transform(with_broken_rules)
-        .select("line_id", "table_name", F.inline_outer("broken_rules"))
+        _cells(spark, source, lambda _table, field: field.has_row_rule)
         .where(F.col("rule_kind").isNotNull())
+        .select("line_id", "table_name", "column_name", "rule_kind")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.components import connected_components
+from nightledger.operators.joins import splittable_join
 from nightledger.sources.tables import Source, read_table
 
 
@@ -35,10 +36,10 @@ def duplicate_guest_groups(
         .agg(F.min("guest_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders").between(2, placeholder_above))
     )
-    links = contacts.join(shared, ["kind", "contact"])
+    links = splittable_join(contacts, shared, ["kind", "contact"])
     joined = connected_components(links, "guest_id", "first_holder").toDF("guest_id", "group_id")
     sizes = joined.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    members = joined.join(sizes, "group_id").unionByName(
+    members = splittable_join(joined, sizes, ["group_id"]).unionByName(
         sizes.withColumn("guest_id", F.col("group_id"))
     )
     return guests.join(members, "guest_id", "left").select(

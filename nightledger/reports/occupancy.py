@@ -11,6 +11,7 @@ from nightledger.functions.dates import days_in_month, in_years, month_number, m
 from nightledger.functions.money import percent
 from nightledger.functions.stays import has_nights, nights
 from nightledger.operators.intervals import gaps
+from nightledger.operators.joins import splittable_join
 from nightledger.reports.facts import REPORT_YEAR, active_bookings, paid_per_booking, with_hotel
 from nightledger.sources.tables import Source, read_table
 
@@ -130,7 +131,7 @@ def longest_idle_gaps(spark: SparkSession, source: Source, top: int = 20) -> Dat
         next_day.alias("next_check_in"),
     ).where(F.col("next_check_in").isNotNull())
     within_days = (
-        stays.join(days.where(F.col("arrivals") > 1).select(*day, "last_id"), day)
+        splittable_join(stays, days.where(F.col("arrivals") > 1).select(*day, "last_id"), day)
         .where(F.col("booking_id") < F.col("last_id"))
         .withColumnRenamed("check_in_date", "next_check_in")
         .drop("last_id")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.money import money, ratio
-from nightledger.functions.stays import is_cancelled, payment_delay
-from nightledger.reports.facts import REPORT_DAY, booking_payments, with_hotel
-from nightledger.sources.tables import Source
+from nightledger.functions.stays import payment_delay
+from nightledger.reports.facts import REPORT_DAY, active_bookings, booking_payments, with_hotel
+from nightledger.sources.tables import Source, read_table
 
 
 def payment_delay_by_hotel(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,13 +38,22 @@ def pending_payment_aging(
         .when(age <= 90, "61_to_90")
         .otherwise("over_90")
     )
+    per_booking = (
+        read_table(spark, source, "payments")
+        .where(F.col("payment_status") == "pending")
+        .groupBy("booking_id", band.alias("age_band"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("amount").alias("amount"),
+            F.min("payment_date").alias("payment_date"),
+        )
+    )
     return (
-        booking_payments(spark, source)
-        .where((F.col("payment_status") == "pending") & ~is_cancelled())
-        .groupBy("hotel_id", band.alias("age_band"))
+        per_booking.join(active_bookings(spark, source), "booking_id")
+        .groupBy("hotel_id", "age_band")
         .agg(
-            F.count("*").alias("payment_count"),
-            F.count_distinct("booking_id").alias("booking_count"),
+            F.sum("payments").alias("payment_count"),
+            F.count("*").alias("booking_count"),
             money(F.sum("amount")).alias("pending_amount"),
             F.min("payment_date").alias("oldest_payment_date"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.money import money, money_or_zero, ratio
 from nightledger.functions.stays import has_nights, nights
+from nightledger.operators.joins import splittable_join
 from nightledger.reports.facts import active_bookings, paid_payments, paid_per_booking, typed_rooms
 from nightledger.sources.tables import Source, read_table
 
@@ -82,13 +83,9 @@ def seasonal_stay_price(spark: SparkSession, source: Source) -> DataFrame:
     intermediate row per night however many windows are stacked on those nights.
     """
     rooms = typed_rooms(spark, source).select("room_id", "room_type_id", "base_price")
-    periods = price_periods(read_table(spark, source, "seasonal_pricing")).withColumnRenamed(
-        "room_type_id", "period_type_id"
-    )
-    overlap = F.expr(
-        "room_type_id = period_type_id"
-        " AND check_in_date < period_end AND period_start < check_out_date"
-    )
+    stays = active_bookings(spark, source).where(has_nights()).join(rooms, "room_id")
+    periods = price_periods(read_table(spark, source, "seasonal_pricing"))
+    overlap = F.expr("check_in_date < period_end AND period_start < check_out_date")
     shared_nights = F.when(
         F.col("multiplier").isNotNull(),
         F.datediff(
@@ -97,10 +94,7 @@ def seasonal_stay_price(spark: SparkSession, source: Source) -> DataFrame:
     )
     charged_nights = F.col("nights") - F.col("season_nights") + F.col("weighted_nights")
     return (
-        active_bookings(spark, source)
-        .where(has_nights())
-        .join(rooms, "room_id")
-        .join(periods, overlap, "left")
+        splittable_join(stays, periods, ["room_type_id"], "left", also=overlap)
         .groupBy("booking_id")
         .agg(
             F.max(nights()).alias("nights"),

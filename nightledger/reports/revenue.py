@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.dates import in_years, months_spanning
 from nightledger.functions.money import growth_percent, money, money_or_zero, percent
+from nightledger.functions.stays import is_paid
 from nightledger.operators.ordered import with_rank
 from nightledger.reports.facts import (
     REPORT_YEAR,
@@ -20,7 +21,7 @@ from nightledger.reports.facts import (
     typed_rooms,
     with_hotel,
 )
-from nightledger.sources.tables import Source
+from nightledger.sources.tables import Source, read_table
 
 
 def revenue_by_hotel(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,12 +141,12 @@ def revenue_by_geography(spark: SparkSession, source: Source) -> DataFrame:
     Distinct guests are counted by first reducing every place to one row per guest, so neither
     an agency account nor the grand total gathers in one task.
     """
-    per_guest = (
-        paid_payments(spark, source)
-        .groupBy(
-            F.year("payment_date").cast("bigint").alias("revenue_year"), "hotel_id", "guest_id"
-        )
-        .agg(F.sum("amount").alias("revenue"), F.count_distinct("booking_id").alias("bookings"))
+    per_booking = (
+        read_table(spark, source, "payments")
+        .where(is_paid())
+        .groupBy("booking_id", F.year("payment_date").cast("bigint").alias("revenue_year"))
+        .agg(money(F.sum("amount")).alias("revenue"))
+        .join(read_table(spark, source, "bookings"), "booking_id")
     )
     place = ["country", "state", "city"]
     levels = [["revenue_year", "guest_id", *place[:depth]] for depth in range(len(place) + 1)]
@@ -156,12 +157,12 @@ def revenue_by_geography(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("city")
     )
     return (
-        with_hotel(spark, source, per_guest)
+        with_hotel(spark, source, per_booking)
         .groupingSets(levels, *levels[-1])
         .agg(
             level_name.alias("geo_level"),
-            F.sum(money("revenue")).alias("revenue"),
-            F.sum("bookings").alias("bookings"),
+            F.sum("revenue").alias("revenue"),
+            F.count("*").alias("bookings"),
         )
         .groupBy("revenue_year", "geo_level", *place)
         .agg(

@@ -15,7 +15,6 @@ Calls compete for two things: the nights of a room, and booking ids, which link
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 from nightledger.functions.stays import is_cancelled
 from nightledger.operators.frames import union_all
 from nightledger.operators.intervals import with_overlap_totals
-from nightledger.operators.keyed import matching, with_match
+from nightledger.operators.joins import matching, splittable_join, with_match
 from nightledger.operators.ordered import ordered_groups, running_min
 from nightledger.operators.sweep import ROWS_PER_SWEEP, night_slots, split_earliest, sweep_groups
 from nightledger.reservations.calls import ASKED, HELD, with_asked_nights
+from nightledger.schema import TABLES
 from nightledger.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -41,7 +41,14 @@ _ARGUMENTS = (
     "num_guests",
     "amount",
 )
-_REFERENCES = {"guests": "guest_id", "hotels": "hotel_id", "rooms": "room_id"}
+# The argument to look up among each table's keys. A new booking's id also keys its payment.
+_LOOKUPS = {
+    "bookings": "booking_id",
+    "payments": "booking_id",
+    "guests": "guest_id",
+    "hotels": "hotel_id",
+    "rooms": "room_id",
+}
 _PENDING = ["request_seq", "booking_id", "room_id", *ASKED, "released_at", "eligible"]
 _NEVER = 2**63 - 1
 
@@ -85,35 +92,53 @@ def decide_book_calls(
     )
 
 
-def _screen(
-    books: DataFrame, cancels: DataFrame | None, tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Add the flags ``missing``, ``room_taken``, ``invalid``, ``id_stored`` and ``unknown``."""
-    stays = matching(tables["bookings"].where(~is_cancelled()), books, ["room_id"])
+def _stored_stays(books: DataFrame, cancels: DataFrame | None, bookings: DataFrame) -> DataFrame:
+    """Per room asked for and pair of dates, the call until which stored bookings hold it."""
+    stays = matching(bookings.where(~is_cancelled()), books, ["room_id"])
     released_at = F.lit(_NEVER)
     if cancels is not None:
         first_cancels = cancels.groupBy("booking_id").agg(F.min("request_seq").alias("cancel_seq"))
         stays = stays.join(first_cancels, "booking_id", "left")
         released_at = F.coalesce("cancel_seq", released_at)
-    held = stays.groupBy("room_id", *HELD).agg(F.max(released_at).alias("held_until"))
-    calls = with_overlap_totals(
-        with_asked_nights(books), held, "room_id", ASKED, HELD, F.max("held_until").alias("held_until")
+    return stays.groupBy("room_id", *HELD).agg(F.max(released_at).alias("held_until"))
+
+
+def _stored_ids(books: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per call, a flag ``in_TABLE`` for each of the ``_LOOKUPS``, all found by a single join."""
+    lookups = list(enumerate(_LOOKUPS.items()))
+    pairs = ", ".join(f"{number}, {argument}" for number, (_, argument) in lookups)
+    keys = union_all(
+        tables[name].selectExpr(f"{number} AS lookup", f"{TABLES[name].key} AS id")
+        for number, (name, _) in lookups
+    )
+    return (
+        books.selectExpr("request_seq", f"stack({len(lookups)}, {pairs}) AS (lookup, id)")
+        .join(keys, ["lookup", "id"])
+        .groupBy("request_seq")
+        .agg(*(F.expr(f"bool_or(lookup = {number}) AS in_{name}") for number, (name, _) in lookups))
     )
 
-    # A new booking's id also becomes the key of its payment.
-    used_ids = tables["bookings"].select("booking_id").union(tables["payments"].select("payment_id"))
-    calls = with_match(calls, matching(used_ids, books, ["booking_id"]).distinct(), "id_stored")
-    for table, key in _REFERENCES.items():
-        calls = with_match(calls, matching(tables[table].select(key), books, [key]), f"in_{table}")
-
-    return calls.selectExpr(
-        *books.columns,
-        *ASKED,
-        f"{' OR '.join(f'{argument} IS NULL' for argument in _ARGUMENTS)} AS missing",
-        "coalesce(held_until > request_seq, false) AS room_taken",
-        "check_out <= check_in OR amount < 0 OR try_cast(num_guests AS smallint) IS NULL AS invalid",
-        "id_stored",
-        "NOT (in_guests AND in_hotels AND in_rooms) AS unknown",
+
+def _screen(
+    books: DataFrame, cancels: DataFrame | None, tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Add the flags ``missing``, ``room_taken``, ``invalid``, ``id_stored`` and ``unknown``."""
+    held = _stored_stays(books, cancels, tables["bookings"])
+    longest_hold = F.max("held_until").alias("held_until")
+    any_null = " OR ".join(f"{argument} IS NULL" for argument in _ARGUMENTS)
+    return (
+        with_overlap_totals(with_asked_nights(books), held, "room_id", ASKED, HELD, longest_hold)
+        .join(_stored_ids(books, tables), "request_seq", "left")
+        .selectExpr(
+            *books.columns,
+            *ASKED,
+            f"{any_null} AS missing",
+            "(held_until > request_seq) IS TRUE AS room_taken",
+            "check_out <= check_in OR amount < 0"
+            " OR try_cast(num_guests AS smallint) IS NULL AS invalid",
+            "(in_bookings OR in_payments) IS TRUE AS id_stored",
+            "(in_guests AND in_hotels AND in_rooms) IS NOT TRUE AS unknown",
+        )
     )
 
 
@@ -135,50 +160,53 @@ def _with_release(calls: DataFrame, cancels: DataFrame | None) -> DataFrame:
 
 
 def _serve_in_order(pending: DataFrame, rows_per_sweep: int) -> DataFrame:
-    """Sweep until all calls are decided, and give their verdicts. Refusals may be left out."""
+    """Sweep until all calls are decided, and give the verdicts of all passes."""
+    is_undecided = F.col("verdict") == _UNDECIDED
     verdicts = []
-    lane = F.col("room_id")
-    for attempt in count():
-        due, deferred = split_earliest(
-            pending, ["room_id"], ["request_seq"], rows_per_sweep, seed=attempt
-        )
-        claims = _with_lane(due, pending, lane)
-        swept = materialize(sweep_groups(claims, ["lane"], ["request_seq"], _sweep, "verdict"))
+    while True:
+        due, deferred = split_earliest(pending, ["room_id"], ["request_seq"], rows_per_sweep)
+        swept = _swept(_with_id_claims(due, pending), lane=F.col("room_id"))
         verdicts.append(swept)
-        admitted = swept.where(F.col("verdict") == _ADMITTED)
-        undecided = swept.where(F.col("verdict") == _UNDECIDED)
+        admitted, undecided = swept.where(F.col("verdict") == _ADMITTED), swept.where(is_undecided)
         if deferred is not None:
             sifted = materialize(_sift(deferred, admitted, undecided))
             verdicts.append(sifted)
-            undecided = union_all([undecided, sifted.where(F.col("verdict") == _UNDECIDED)])
-
-        remaining = undecided.count()
-        if not remaining:
-            return union_all(verdicts)
-        if remaining <= rows_per_sweep:
-            # Few enough to share a lane, which settles chains of ids across rooms in one pass.
-            lane = F.lit(0)
-        pending = materialize(
+            undecided = union_all([undecided, sifted.where(is_undecided)])
+        pending = (
             with_match(undecided, admitted.select("booking_id"), "id_taken")
             .withColumn("eligible", F.col("eligible") & ~F.col("id_taken"))
             .select(_PENDING)
         )
+        if undecided.count() <= rows_per_sweep:
+            break
+        pending = materialize(pending)
+
+    # The few calls left share one lane, which settles even long chains across rooms at once.
+    verdicts.append(_swept(pending.withColumn("awaits_id", F.lit(False)), lane=F.lit(0)))
+    return union_all(verdicts)
 
 
-def _with_lane(due: DataFrame, pending: DataFrame, lane: Column) -> DataFrame:
-    """Add the ``lane`` a call is swept in, and whether it ``awaits_id`` from another lane."""
+def _with_id_claims(due: DataFrame, pending: DataFrame) -> DataFrame:
+    """Add ``awaits_id``: whether an earlier call, maybe for another room, could take the id."""
     shared_ids = (
         pending.where("eligible")
         .groupBy("booking_id")
-        .agg(F.min("request_seq").alias("first_claim"), (F.min(lane) < F.max(lane)).alias("shared"))
-        .where("shared")
+        .agg(
+            F.min("request_seq").alias("first_claim"),
+            (F.min("room_id") < F.max("room_id")).alias("spans_rooms"),
+        )
+        .where("spans_rooms")
     )
-    awaits_id = F.coalesce(F.col("request_seq") > F.col("first_claim"), F.lit(False))
-    return due.join(shared_ids, "booking_id", "left").select(
-        *_PENDING, lane.alias("lane"), awaits_id.alias("awaits_id")
+    return splittable_join(due, shared_ids, ["booking_id"], "left").selectExpr(
+        *_PENDING, "(first_claim < request_seq) IS TRUE AS awaits_id"
     )
 
 
+def _swept(calls: DataFrame, lane: Column) -> DataFrame:
+    in_lanes = calls.withColumn("lane", lane)
+    return materialize(sweep_groups(in_lanes, ["lane"], ["request_seq"], _sweep, "verdict"))
+
+
 def _sweep(calls: list) -> Iterator[int]:
     """The verdicts on one lane's calls, which come in serving order."""
     held_until, taken_ids = {}, set()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.stays import has_nights
 from nightledger.operators.intervals import block_of, gaps, with_overlap_totals
+from nightledger.operators.joins import splittable_join
 from nightledger.reports.facts import active_bookings, typed_rooms
 from nightledger.reservations.calls import ASKED, BOOK, HELD, calls_of_type, with_asked_nights
 from nightledger.sources.tables import Source, read_table
@@ -58,7 +59,7 @@ def _offers(periods: DataFrame, searches: DataFrame) -> DataFrame:
         F.max("check_out").alias("last_departure"),
     )
     return (
-        periods.join(searched, "hotel_id")
+        splittable_join(periods, searched, ["hotel_id"])
         .where("gap_start <= last_arrival AND first_arrival < gap_end")
         .groupBy(
             "hotel_id",
@@ -91,13 +92,9 @@ def room_availability_search(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*search)
         .agg(F.sum("rooms").alias("rooms"), F.min("best").alias("best"))
     )
-    return (
-        calls.distinct()
-        .join(answers, search, "left")
-        .select(
-            "request_seq",
-            F.coalesce("rooms", F.lit(0)).alias("free_rooms"),
-            F.col("best.room_id").alias("best_room_id"),
-            F.col("best.base_price").alias("best_base_price"),
-        )
+    return splittable_join(calls.distinct(), answers, search, "left").select(
+        "request_seq",
+        F.coalesce("rooms", F.lit(0)).alias("free_rooms"),
+        F.col("best.room_id").alias("best_room_id"),
+        F.col("best.base_price").alias("best_base_price"),
     )

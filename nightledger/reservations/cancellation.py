@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.money import money_or_zero
 from nightledger.functions.stays import is_paid
+from nightledger.operators.joins import splittable_join
 
 
 def cancel_named_bookings(cancels: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -18,9 +19,9 @@ def cancel_named_bookings(cancels: DataFrame, bookings: DataFrame) -> DataFrame:
     """
     call = ["request_seq", "requested_at"]
     kept = [name for name in bookings.columns if name not in call]
+    made = bookings.select(*kept, F.col("request_seq").alias("made_at"))
     return (
-        bookings.select(*kept, F.col("request_seq").alias("made_at"))
-        .join(cancels.select("booking_id", *call), "booking_id")
+        splittable_join(cancels.select("booking_id", *call), made, ["booking_id"])
         .where("made_at IS NULL OR made_at < request_seq")
         .groupBy(*kept)
         .agg(

@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.stays import has_nights
 from nightledger.operators.frames import union_all
-from nightledger.operators.keyed import matching, with_match
-from nightledger.operators.ordered import ordered_groups, position
+from nightledger.operators.joins import matching, splittable_join
+from nightledger.operators.ordered import ordered_groups, running_sum
 from nightledger.operators.sweep import ROWS_PER_SWEEP, night_slots, split_earliest, sweep_groups
 from nightledger.reports.facts import active_bookings
 from nightledger.reservations.calls import HELD
 from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import Source, read_table
 
-ROOMS_PER_WING = 1024
-
 _SENIORITY = ["booking_date", "booking_id"]
 _KIND = ["hotel_id", "room_type_id"]
 _WING = [*_KIND, "wing"]
@@ -28,21 +25,19 @@ _SEEKER = [*_WING, *_SENIORITY, *HELD]
 
 
 def relocate_double_bookings(
-    spark: SparkSession,
-    source: Source,
-    rooms_per_wing: int = ROOMS_PER_WING,
-    rows_per_sweep: int = ROWS_PER_SWEEP,
+    spark: SparkSession, source: Source, rows_per_sweep: int = ROWS_PER_SWEEP
 ) -> DataFrame:
     """The bookings that lose their room to an earlier one, ``moved`` or left ``unplaced``.
 
     In order of booking, each moves to the lowest-numbered room of the same hotel and type that
-    is free on all its nights. The two size parameters bound a task's work, not the result.
+    is free on all its nights. ``rows_per_sweep`` bounds a task's work, not the result.
     """
     rooms = read_table(spark, source, "rooms").select("room_id", *_KIND)
     stays = active_bookings(spark, source).where(has_nights()).select("room_id", *_SENIORITY, *HELD)
     displaced = materialize(_displaced(stays).join(rooms, "room_id"))
     kept = stays.join(displaced, "booking_id", "left_anti").select("room_id", *HELD)
-    moves = _rehouse(displaced, kept, _wings(rooms, displaced, rooms_per_wing), rows_per_sweep)
+    calendars = _calendars(matching(rooms, displaced, _KIND), kept, rows_per_sweep)
+    moves = _rehouse(displaced, calendars, rows_per_sweep)
     outcome = F.when(F.col("new_room_id").isNull(), "unplaced").otherwise("moved")
     return displaced.join(moves, "booking_id", "left").select(
         "booking_id", "room_id", outcome.alias("outcome"), "new_room_id"
@@ -57,7 +52,8 @@ def _displaced(stays: DataFrame) -> DataFrame:
     """The stays that share a night with an earlier booking which keeps the room.
 
     Of the bookings with equal dates only the first can keep it, so a room's sweep has one row
-    per distinct pair of dates, however many bookings there are.
+    per distinct pair of dates, however many bookings there are. Dates that clash with no others,
+    which are most, skip the sweep.
     """
     dates = ["room_id", *HELD]
     firsts = (
@@ -65,8 +61,16 @@ def _displaced(stays: DataFrame) -> DataFrame:
         .agg(F.min(F.struct(*_SENIORITY)).alias("first"), F.count("*").alias("bookings"))
         .select(*dates, "first.*", "bookings")
     )
+    by_arrival = Window.partitionBy("room_id").orderBy(*HELD)
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
+    clashes = (
+        (F.col("bookings") > 1)
+        | (F.max("check_out_date").over(earlier) > F.col("check_in_date"))
+        | (F.lead("check_in_date").over(by_arrival) < F.col("check_out_date"))
+    )
+    clashing = firsts.withColumn("clashes", clashes).where("clashes")
     contested = (
-        sweep_groups(firsts, ["room_id"], _SENIORITY, _keepers, "keeper_id")
+        sweep_groups(clashing, ["room_id"], _SENIORITY, _keepers, "keeper_id")
         .where("keeper_id IS NULL OR bookings > 1")
         .select(*dates, "keeper_id")
     )
@@ -84,50 +88,58 @@ def _keepers(stays: list) -> Iterator[int | None]:
             yield None
 
 
-def _wings(rooms: DataFrame, displaced: DataFrame, rooms_per_wing: int) -> DataFrame:
-    """Cut the rooms of each kind in demand, by id, into wings of a size that one task can hold."""
-    wanted = matching(rooms, displaced, _KIND)
+def _calendars(rooms: DataFrame, kept: DataFrame, rows_per_sweep: int) -> DataFrame:
+    """The stays kept in ``rooms``, with each kind of room cut by id into wings that fit a task.
+
+    A room without any stay appears once, with a stay of no nights.
+    """
+    no_date = F.date_from_unix_date(F.lit(0))
+    stay = F.struct(*(F.coalesce(day, no_date).alias(day) for day in HELD))
+    # Kept stays share no night, so a room's list is no longer than the calendar.
+    per_room = (
+        rooms.join(kept, "room_id", "left")
+        .groupBy("room_id", *_KIND)
+        .agg(F.collect_list(stay).alias("stays"))
+        .withColumn("kind", F.struct(_KIND))
+    )
     return (
-        ordered_groups(wanted.withColumn("kind", F.struct(*_KIND)), "kind", ["room_id"])
-        .measure(number=position())
-        .rows.selectExpr(*_KIND, f"(number - 1) div {rooms_per_wing} AS wing", "room_id")
+        ordered_groups(per_room, "kind", ["room_id"])
+        .measure(so_far=running_sum(F.size("stays")))
+        .rows.withColumn("wing", F.expr(f"(so_far - size(stays)) div {rows_per_sweep}"))
+        .select(*_WING, "room_id", F.inline("stays"))
     )
 
 
-def _rehouse(
-    displaced: DataFrame, placed: DataFrame, wings: DataFrame, rows_per_sweep: int
-) -> DataFrame:
+def _rehouse(displaced: DataFrame, calendars: DataFrame, rows_per_sweep: int) -> DataFrame:
     """``booking_id, new_room_id`` for the displaced bookings that find a room.
 
     Bookings queue at the first wing, and those that do not fit walk on to the next, keeping
     their order. Nearly every kind of room is one wing with a short queue and takes one pass.
     """
-    wings = materialize(wings)
+    calendars = materialize(calendars)
+    last_wings = calendars.groupBy(_KIND).agg(F.max("wing").alias("last_wing"))
     seekers = displaced.withColumn("wing", F.lit(0)).select(_SEEKER)
     moves = []
-    for attempt in count():
-        due, deferred = split_earliest(seekers, _WING, _SENIORITY, rows_per_sweep, seed=attempt)
-        visited = matching(wings, due, _WING)
-        # A room without any stay appears once, with a stay of no nights.
-        calendars = visited.join(placed, "room_id", "left").withColumns(
-            {day: F.coalesce(day, F.date_from_unix_date(F.lit(0))) for day in HELD}
-        )
+    while True:
+        due, deferred = split_earliest(seekers, _WING, _SENIORITY, rows_per_sweep)
+        queues = union_all([matching(calendars, due, _WING), due])
         tried = materialize(
-            sweep_groups(union_all([calendars, due]), _WING, _SENIORITY, _first_fit, "new_room_id")
+            sweep_groups(queues, _WING, _SENIORITY, _first_fit, "new_room_id")
             .where(F.col("booking_id").isNotNull())
             .select(*_SEEKER, "new_room_id")
         )
         moved = tried.where(F.col("new_room_id").isNotNull())
         moves.append(moved.select("booking_id", "new_room_id"))
-        placed = placed.union(moved.select("new_room_id", *HELD))
+        calendars = calendars.union(moved.select(*_WING, "new_room_id", *HELD))
 
-        walking = tried.where(F.col("new_room_id").isNull()).withColumn("wing", F.col("wing") + 1)
-        walking = with_match(walking, wings.select(_WING).distinct(), "wing_exists")
-        seekers = walking.where("wing_exists").select(_SEEKER)
+        failed = splittable_join(tried.where(F.col("new_room_id").isNull()), last_wings, _KIND)
+        walking_on = failed.where("wing < last_wing").withColumn("wing", F.col("wing") + 1)
+        seekers = walking_on.select(_SEEKER)
         if deferred is not None:
             # Rooms only fill up: dates that found no wing are hopeless for later bookings too.
-            hopeless = walking.where("NOT wing_exists").select(*_KIND, *HELD).distinct()
-            seekers = seekers.unionByName(deferred.join(hopeless, hopeless.columns, "left_anti"))
+            hopeless = failed.where("wing = last_wing").select(*_KIND, *HELD).distinct()
+            hopeful = splittable_join(deferred, hopeless, hopeless.columns, "left_anti")
+            seekers = seekers.unionByName(hopeful)
         seekers = materialize(seekers)
         if seekers.isEmpty():
             return union_all(moves)

@@ -10,7 +10,11 @@ NO_COMMENT = "No comment provided"
 
 @dataclass(frozen=True)
 class Field:
-    """One column. ``default`` is CSV text; ``parent`` names the table whose key it refers to."""
+    """One column and its constraints. A null value breaks none of them but ``required``.
+
+    ``default`` is CSV text, and ``parent`` names the table whose key the column refers to. A
+    date lies at least ``min_days`` after the one in the column it ``follows``.
+    """
 
     name: str
     type: str
@@ -19,16 +23,15 @@ class Field:
     default: str | None = None
     parent: str | None = None
     unique: bool = False
+    minimum: float | None = None
+    maximum: float | None = None
+    allowed: tuple[str, ...] | None = None
+    follows: str | None = None
+    min_days: int = 0
 
-
-@dataclass(frozen=True)
-class Rule:
-    """A SQL condition on one row. It is broken only when false, so null values pass."""
-
-    column: str
-    kind: str
-    condition: str
-    also_reads: tuple[str, ...] = ()
+    @property
+    def has_row_rule(self) -> bool:
+        return any(r is not None for r in (self.minimum, self.maximum, self.allowed, self.follows))
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,6 @@ class Table:
 
     name: str
     fields: tuple[Field, ...]
-    rules: tuple[Rule, ...] = ()
 
     @property
     def key(self) -> str:
@@ -56,12 +58,14 @@ class Table:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
 
-def _one_of(column: str, *values: str) -> Rule:
-    listed = ", ".join(f"'{value}'" for value in values)
-    return Rule(column, "domain", f"{column} IN ({listed})")
-
+# The words that the status and category columns may hold.
+ROOM_STATUSES = ("available", "occupied", "maintenance")
+STAFF_ROLES = ("manager", "receptionist", "housekeeping", "concierge")
+BOOKING_STATUSES = ("confirmed", "cancelled", "completed")
+PAYMENT_METHODS = ("credit_card", "debit_card", "paypal", "cash")
+PAYMENT_STATUSES = ("paid", "pending", "refunded")
 
-# The column types, length limits, defaults and allowed values of the platform's tables.
+# The column types, length limits, defaults and ranges of the platform's tables.
 HOTELS = Table(
     "hotels",
     (
@@ -70,10 +74,9 @@ HOTELS = Table(
         Field("city", "string", 50),
         Field("state", "string", 50),
         Field("country", "string", 50, default="USA"),
-        Field("star_rating", "smallint", required=False),
+        Field("star_rating", "smallint", required=False, minimum=1, maximum=5),
         Field("total_rooms", "int", default="0"),
     ),
-    (Rule("star_rating", "range", "star_rating BETWEEN 1 AND 5"),),
 )
 GUESTS = Table(
     "guests",
@@ -94,10 +97,9 @@ ROOM_TYPES = Table(
         Field("room_type_id", "bigint"),
         Field("hotel_id", "bigint", parent="hotels"),
         Field("type_name", "string", 50),
-        Field("base_price", AMOUNT),
+        Field("base_price", AMOUNT, minimum=0),
         Field("max_occupancy", "smallint", default="2"),
     ),
-    (Rule("base_price", "range", "base_price >= 0"),),
 )
 ROOMS = Table(
     "rooms",
@@ -107,9 +109,8 @@ ROOMS = Table(
         Field("room_type_id", "bigint", parent="room_types"),
         Field("room_number", "string", 10),
         Field("floor", "smallint", required=False),
-        Field("status", "string", 20, default="available"),
+        Field("status", "string", 20, default="available", allowed=ROOM_STATUSES),
     ),
-    (_one_of("status", "available", "occupied", "maintenance"),),
 )
 STAFF = Table(
     "staff",
@@ -117,10 +118,9 @@ STAFF = Table(
         Field("staff_id", "bigint"),
         Field("hotel_id", "bigint", parent="hotels"),
         Field("name", "string", 100),
-        Field("role", "string", 30),
+        Field("role", "string", 30, allowed=STAFF_ROLES),
         Field("hire_date", "date"),
     ),
-    (_one_of("role", "manager", "receptionist", "housekeeping", "concierge"),),
 )
 SEASONAL_PRICING = Table(
     "seasonal_pricing",
@@ -129,12 +129,8 @@ SEASONAL_PRICING = Table(
         Field("room_type_id", "bigint", parent="room_types"),
         Field("season_name", "string", 30),
         Field("start_date", "date"),
-        Field("end_date", "date"),
-        Field("price_multiplier", "decimal(4,2)", default="1.00"),
-    ),
-    (
-        Rule("end_date", "date_order", "end_date >= start_date", ("start_date",)),
-        Rule("price_multiplier", "range", "price_multiplier > 0"),
+        Field("end_date", "date", follows="start_date"),
+        Field("price_multiplier", "decimal(4,2)", default="1.00", minimum=0.01),
     ),
 )
 BOOKINGS = Table(
@@ -146,13 +142,9 @@ BOOKINGS = Table(
         Field("room_id", "bigint", parent="rooms"),
         Field("booking_date", "date"),
         Field("check_in_date", "date"),
-        Field("check_out_date", "date"),
+        Field("check_out_date", "date", follows="check_in_date", min_days=1),
         Field("num_guests", "smallint", default="1"),
-        Field("booking_status", "string", 20, default="confirmed"),
-    ),
-    (
-        Rule("check_out_date", "date_order", "check_out_date > check_in_date", ("check_in_date",)),
-        _one_of("booking_status", "confirmed", "cancelled", "completed"),
+        Field("booking_status", "string", 20, default="confirmed", allowed=BOOKING_STATUSES),
     ),
 )
 PAYMENTS = Table(
@@ -161,14 +153,9 @@ PAYMENTS = Table(
         Field("payment_id", "bigint"),
         Field("booking_id", "bigint", parent="bookings"),
         Field("payment_date", "date"),
-        Field("amount", AMOUNT),
-        Field("payment_method", "string", 30),
-        Field("payment_status", "string", 20, default="paid"),
-    ),
-    (
-        Rule("amount", "range", "amount >= 0"),
-        _one_of("payment_method", "credit_card", "debit_card", "paypal", "cash"),
-        _one_of("payment_status", "paid", "pending", "refunded"),
+        Field("amount", AMOUNT, minimum=0),
+        Field("payment_method", "string", 30, allowed=PAYMENT_METHODS),
+        Field("payment_status", "string", 20, default="paid", allowed=PAYMENT_STATUSES),
     ),
 )
 REVIEWS = Table(
@@ -177,11 +164,10 @@ REVIEWS = Table(
         Field("review_id", "bigint"),
         Field("booking_id", "bigint", parent="bookings"),
         Field("guest_id", "bigint", parent="guests"),
-        Field("rating", "smallint"),
+        Field("rating", "smallint", minimum=1, maximum=5),
         Field("review_date", "date"),
         Field("comment", "string", 500, required=False, default=NO_COMMENT),
     ),
-    (Rule("rating", "range", "rating BETWEEN 1 AND 5"),),
 )
 
 # In load order: every table comes after the tables it refers to.

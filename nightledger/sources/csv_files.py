@@ -22,7 +22,7 @@ def _encoded(name: str, data_type: str) -> Column:
     text = F.col(name).cast("string")
     if data_type == "string":
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        text = F.when(text.rlike(r'\A\z|[",\r\n]'), quoted).otherwise(text)
+        text = F.when((text == "") | text.rlike(r'[",\r\n]'), quoted).otherwise(text)
     return F.coalesce(text, F.lit(""))
 
 

@@ -14,15 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.csv_text import parse_value, raw_fields, type_problem, unquote
+from nightledger.functions.money import MONEY
 from nightledger.schema import TABLES, Field, Table
 
 FieldFilter = Callable[[Table, Field], object]
 
 _DECLARATION = (
-    "struct<name string, type string, max_length int, required boolean,"
-    " default string, parent string>"
+    "struct<name string, type string, max_length int, required boolean, default string,"
+    f" parent string, minimum {MONEY}, maximum {MONEY}, allowed array<string>,"
+    " follows string, min_days int>"
 )
-_TYPES = list(dict.fromkeys(field.type for table in TABLES.values() for field in table.fields))
+_NUMBER_TYPES = sorted(
+    {field.type for table in TABLES.values() for field in table.fields} - {"string", "date"}
+)
+# The faults that a single line can have. The first that applies is reported.
+_FAULTS = ["malformed", "bad_type", "missing", "bad_value"]
 
 
 def _with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -41,10 +47,21 @@ def _declarations(wanted: FieldFilter) -> Column:
 
 
 def _problem(text: Column, declared: Column) -> Column:
-    return type_problem(text, declared["type"], declared["max_length"], _TYPES)
+    return type_problem(text, declared["type"], declared["max_length"], _NUMBER_TYPES)
+
 
+def _broken_rule(text: Column, declared: Column) -> Column:
+    """The kind of row rule that a ``text`` which fits its type breaks, if any."""
+    number = text.try_cast(MONEY)
+    earliest = F.date_add(parse_value(field_text(declared["follows"]), "date"), declared["min_days"])
+    return (
+        F.when((declared["minimum"] > number) | (declared["maximum"] < number), "range")
+        .when(~F.array_contains(declared["allowed"], text), "domain")
+        .when(earliest > text.try_cast("date"), "date_order")
+    )
 
-def field_text(name: Column | str, default: Column | str | None = None) -> Column:
+
+def field_text(name: Column | str, default: Column | None = None) -> Column:
     """A split line's first field called ``name``, or ``default`` if its header omits that."""
     place = F.array_position("header", name).cast("int")
     return F.when(place > 0, F.get("fields", place - 1)).otherwise(default)
@@ -57,27 +74,25 @@ def known_lines(lines: DataFrame) -> DataFrame:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add the arrays ``header`` and ``fields``, and whether the line is ``well_formed``."""
-    line = F.col("csv_line")
-    split = _with_columns_once(
-        known_lines(lines), header=F.split("header_line", ","), raw=raw_fields(line)
-    )
     return _with_columns_once(
-        split,
-        fields=F.transform("raw", unquote),
-        well_formed=(F.size("raw") == F.size("header")) & (F.concat_ws(",", "raw") == line),
-    ).drop("raw")
+        known_lines(lines),
+        header=F.split("header_line", ","),
+        fields=F.transform(raw_fields(F.col("csv_line")), unquote),
+    ).withColumn("well_formed", F.array_size("fields").eqNullSafe(F.array_size("header")))
 
 
 def cells(lines: DataFrame, wanted: FieldFilter) -> DataFrame:
     """One row per well-formed line and ``wanted`` column of its table.
 
     Beside the line's own columns it has ``column_name``; the ``text`` after defaults; whether
-    that is ``defaulted``; its type ``problem``, if any; and the ``parent`` table it refers to.
+    that is ``defaulted``; the ``parent`` table it refers to; and either its type ``problem`` or
+    the ``rule_kind`` it breaks, if any.
     """
     concerned = [
         name for name, table in TABLES.items() if any(wanted(table, f) for f in table.fields)
     ]
-    declared = F.col("declared")
+    declared, text = F.col("declared"), F.col("text")
+    problem = _problem(text, declared)
     return (
         split_lines(lines.where(F.col("table_name").isin(concerned)))
         .where("well_formed")
@@ -86,34 +101,21 @@ def cells(lines: DataFrame, wanted: FieldFilter) -> DataFrame:
         .select(
             *lines.columns,
             declared["name"].alias("column_name"),
-            "text",
+            text,
             (~F.array_contains("header", declared["name"])).alias("defaulted"),
-            _problem(F.col("text"), declared).alias("problem"),
             declared["parent"].alias("parent"),
+            problem.alias("problem"),
+            F.when(problem.isNull(), _broken_rule(text, declared)).alias("rule_kind"),
         )
     )
 
 
-def with_broken_rules(split: DataFrame) -> DataFrame:
-    """Add ``broken_rules`` to split lines: an array of ``column_name, rule_kind``.
-
-    A value that does not fit its type is null to the rules, as are all values of other tables.
-    """
-    values, breaches = {}, []
-    for table in TABLES.values():
-        read = {name for rule in table.rules for name in (rule.column, *rule.also_reads)}
-        for field in (field for field in table.fields if field.name in read):
-            text = field_text(field.name, field.default)
-            values[field.name] = F.when(
-                F.col("table_name") == table.name, parse_value(text, field.type, field.max_length)
-            ).otherwise(values.get(field.name))
-        breaches += [
-            f"IF(table_name = '{table.name}' AND NOT ({rule.condition}),"
-            f" struct('{rule.column}' AS column_name, '{rule.kind}' AS rule_kind), NULL)"
-            for rule in table.rules
-        ]
-    broken = F.array_compact(F.expr(f"array({', '.join(breaches)})"))
-    return split.withColumns(values).select(*split.columns, broken.alias("broken_rules"))
+def _fault_number(text: Column, declared: Column) -> Column:
+    return (
+        F.when(text.isNull(), F.when(declared["required"], _FAULTS.index("missing")))
+        .when(_problem(text, declared).isNotNull(), _FAULTS.index("bad_type"))
+        .when(_broken_rule(text, declared).isNotNull(), _FAULTS.index("bad_value"))
+    )
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -125,21 +127,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     declared = _declarations(lambda _table, _field: True)
     texts = F.transform(declared, lambda column: field_text(column["name"], column["default"]))
-
-    def any_column(test: Callable[[Column, Column], Column]) -> Column:
-        return F.array_contains(F.zip_with("texts", declared, test), True)
-
-    fault = (
-        F.when(~F.col("well_formed"), "malformed")
-        .when(any_column(lambda text, column: _problem(text, column).isNotNull()), "bad_type")
-        .when(any_column(lambda text, column: text.isNull() & column["required"]), "missing")
-        .when(F.size("broken_rules") > 0, "bad_value")
-    )
+    first_fault = F.when(
+        F.col("well_formed"), F.array_min(F.zip_with("texts", declared, _fault_number))
+    ).otherwise(_FAULTS.index("malformed"))
     return (
         split_lines(lines)
-        .transform(_with_columns_once, texts=F.when(F.col("well_formed"), texts))
-        .transform(with_broken_rules)
-        .select("line_id", "table_name", "file_name", "csv_line", "texts", fault.alias("fault"))
+        .transform(_with_columns_once, texts=texts)
+        .withColumn("fault", F.get(F.lit(_FAULTS), first_fault))
+        .select("line_id", "table_name", "file_name", "csv_line", "texts", "fault")
     )
 
 

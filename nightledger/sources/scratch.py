@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +41,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staged(
-    spark: SparkSession, rows: DataFrame, partition_by: str | None = None
-) -> Iterator[DataFrame]:
-    """Hold ``rows`` in a scratch Parquet table, which is removed again after the block.
+@dataclass(frozen=True)
+class Scratch:
+    """Room for Parquet tables that a job needs only while it runs."""
 
-    Unlike :func:`materialize`, this lets each reader skip the columns and partitions it does
-    not need, and tells the planner the true size.
-    """
-    with Folder.temporary(spark, shared_folder(spark)) as path:
+    spark: SparkSession
+    path: str
+
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write ``rows`` and read them back.
+
+        This costs more than :func:`materialize`, but readers skip the columns and partitions
+        they do not need. The planner also learns the true size, and so leaves a large table in
+        place when it is joined to rows that turned out to be few.
+        """
+        path = f"{self.path}/{uuid.uuid4().hex}"
         rows.write.parquet(path, partitionBy=partition_by)
-        yield spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
+    """A new :class:`Scratch` in the shared folder, removed again after the block."""
+    with Folder.temporary(spark, shared_folder(spark)) as path:
+        yield Scratch(spark, path)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import concurrently
-from nightledger.operators.keyed import latest_per_key
+from nightledger.operators.keyed import latest_per_key, overlay
 from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.files import Folder
 from nightledger.sources.scratch import new_folder
@@ -75,11 +75,6 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
-def _overlay(older: DataFrame, newer: DataFrame, key: list[str]) -> DataFrame:
-    kept = older.join(newer, key, "left_anti") if key else older
-    return kept.unionByName(newer).select(older.columns)
-
-
 class TableStore(Mapping[str, DataFrame]):
     """The tables published in ``path``, as of opening it or of its own latest publication."""
 
@@ -90,22 +85,23 @@ class TableStore(Mapping[str, DataFrame]):
         self.version = self._latest_version()
         self.last_batch_id = -1
         self._listings: dict[str, _Listing] = {}
+        self._initial: dict[str, DataFrame] = {}
         if self.version:
             manifest = json.loads(self._folder.read_text(_manifest_name(self.version)))
             self.last_batch_id = manifest["last_batch_id"]
             self._listings = {name: _Listing(**entry) for name, entry in manifest["tables"].items()}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self._listings[name])
+        return self._read(self._listings[name]) if name in self._listings else self._initial[name]
 
     def __contains__(self, name: object) -> bool:
-        return name in self._listings
+        return name in self._listings or name in self._initial
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._listings)
+        return iter(self._listings | self._initial)
 
     def __len__(self) -> int:
-        return len(self._listings)
+        return len(self._listings | self._initial)
 
     def publish(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes side by side and make them visible together."""
@@ -113,11 +109,9 @@ class TableStore(Mapping[str, DataFrame]):
         draft.write_all(changes)
         draft.publish(batch_id)
 
-    def seed(self, tables: Mapping[str, DataFrame]) -> None:
-        """Publish the starting contents of those ``tables`` that the store does not hold yet."""
-        missing = {name: Replace(rows) for name, rows in tables.items() if name not in self}
-        if missing:
-            self.publish(missing)
+    def start_from(self, tables: Mapping[str, DataFrame]) -> None:
+        """Give tables their contents until first published. Their first change writes them whole."""
+        self._initial.update(tables)
 
     def compact(self) -> None:
         """Rewrite every table that is spread over several folders into a single one."""
@@ -132,10 +126,10 @@ class TableStore(Mapping[str, DataFrame]):
         """Folders that this version does not use, for a retention job to expire."""
         found = {
             f"{self.path}/{table}/{name}"
-            for table in self
+            for table in self._listings
             for name in self._folder.names(f"{table}/*")
         }
-        return sorted(found.difference(*map(self.folders, self)))
+        return sorted(found.difference(*map(self.folders, self._listings)))
 
     def _latest_version(self) -> int:
         """Versions have no holes, so the last is found by bisection, without listing them."""
@@ -163,20 +157,22 @@ class TableStore(Mapping[str, DataFrame]):
         first, *later = listing.folders
         if not (listing.key and later):
             return self._scan(listing, listing.folders)
-        return _overlay(self._scan(listing, [first]), self._scan(listing, later), listing.key)
+        return overlay(self._scan(listing, [first]), self._scan(listing, later), listing.key)
 
     def _write(self, name: str, change: Change) -> _Listing:
         rows, kept = change.rows, []
         key = list(change.key) if isinstance(change, Upsert) else []
         layout = change if isinstance(change, Replace) else Replace(rows)
         ddl = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-        if name in self and not isinstance(change, Replace):
+        if name in self._listings and not isinstance(change, Replace):
             current = self._listings[name]
             if (ddl, layout.format) != (current.ddl, current.format):
                 raise ValueError(f"{name} holds {current.format} of ({current.ddl}), not ({ddl})")
             key, kept = key or current.key, current.folders
             if len(kept) >= MAX_FOLDERS:
-                rows, kept = _overlay(self._scan(current, kept[1:]), rows, key), kept[:1]
+                rows, kept = overlay(self._scan(current, kept[1:]), rows, key), kept[:1]
+        elif name in self._initial and not isinstance(change, Replace):
+            rows = overlay(self._initial[name], rows, key)
 
         folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         if layout.format == "csv":

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.stays import is_cancellation, is_confirmation
-from nightledger.operators.keyed import matching, merge_sums, unseen
+from nightledger.operators.joins import matching
+from nightledger.operators.keyed import merge_sums, unseen
 from nightledger.reports.demand import cancellation_counts, with_cancellation_rate
 from nightledger.reservations.changes import (
     latest_room_statuses,
@@ -14,7 +15,7 @@ from nightledger.reservations.changes import (
     updated_bookings,
     updated_rooms,
 )
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import Scratch, materialize
 from nightledger.sources.store import Append, Change, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream, read_table
 from nightledger.streaming.runner import run_stream
@@ -25,9 +26,9 @@ def sync_room_status_stream(
 ) -> DataFrame:
     """Keep each room's status at what its last confirmation or cancellation says."""
     store = open_store(spark, output, "room-status")
-    store.seed({"rooms": unchanged(read_table(spark, source, "rooms"))})
+    store.start_from({"rooms": unchanged(read_table(spark, source, "rooms"))})
 
-    def apply(statuses: DataFrame) -> dict[str, Change]:
+    def apply(statuses: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         return {"rooms": Upsert(updated_rooms(store["rooms"], statuses), ["room_id"])}
 
     changes = read_stream(spark, source, "booking_changes")
@@ -45,14 +46,14 @@ def cancellation_rate_stream(
     """
     stored = read_table(spark, source, "bookings").select("booking_id", "hotel_id", "booking_status")
     store = open_store(spark, output, "cancellation-rates")
-    store.seed(
+    store.start_from(
         {
             "booking_states": unchanged(stored),
             "cancellation_rates": with_cancellation_rate(cancellation_counts(stored)),
         }
     )
 
-    def apply(changes: DataFrame) -> dict[str, Change]:
+    def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         before = materialize(matching(store["booking_states"], changes, ["booking_id"]))
         after = materialize(updated_bookings(before, changes))
         retracted = cancellation_counts(before).selectExpr(
@@ -87,7 +88,7 @@ def daily_activity_stream(
     day = ["hotel_id", "activity_date"]
     store = open_store(spark, output, "daily-activity")
 
-    def apply(changes: DataFrame) -> dict[str, Change]:
+    def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         new = materialize(unseen(changes, store.get("counted_changes"), ["seq"]))
         counts = merge_sums(store.get("daily_activity"), _daily_activity(new), day)
         return {"counted_changes": Append(new.select("seq")), "daily_activity": Upsert(counts, day)}
@@ -129,7 +130,7 @@ def quick_cancellations_stream(
     """Alert on bookings cancelled within a day of being made, once both changes have arrived."""
     store = open_store(spark, output, "quick-cancellations")
 
-    def apply(changes: DataFrame) -> dict[str, Change]:
+    def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         earlier = store.get("watched_changes")
         new = materialize(unseen(changes, earlier, ["seq"]))
         candidates = new.withColumn("is_new", F.lit(True))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightledger.operators.keyed import merge_latest
 from nightledger.schema import BOOKINGS
 from nightledger.sources.delivery import judge_lines, typed_rows
+from nightledger.sources.scratch import Scratch
 from nightledger.sources.store import Append, Change, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream
 from nightledger.streaming.runner import run_stream
@@ -22,7 +23,7 @@ def import_bookings_stream(
     """
     store = open_store(spark, output, "booking-import")
 
-    def apply(judged: DataFrame) -> dict[str, Change]:
+    def apply(judged: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         good = typed_rows(judged, BOOKINGS, "line_id")
         earliest = merge_latest(store.get("bookings"), good, ["booking_id"], F.bitwise_not("line_id"))
         bad = judged.where(F.col("fault").isNotNull()).selectExpr(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.functions.stays import is_paid
 from nightledger.operators.keyed import merge_sums
 from nightledger.reports.facts import revenue_per_month
+from nightledger.sources.scratch import Scratch
 from nightledger.sources.store import Change, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream, read_table
 from nightledger.streaming.runner import run_stream
@@ -20,8 +21,8 @@ def monthly_revenue_stream(
     bookings = read_table(spark, source, "bookings")
     store = open_store(spark, output, "monthly-revenue")
 
-    def apply(payments: DataFrame) -> dict[str, Change]:
-        added = revenue_per_month(payments.join(bookings, "booking_id"))
+    def apply(payments: DataFrame, scratch: Scratch) -> dict[str, Change]:
+        added = scratch.stage(revenue_per_month(payments.join(bookings, "booking_id")))
         totals = merge_sums(store.get("monthly_revenue"), added, month)
         return {"monthly_revenue": Upsert(totals, month)}
 

@@ -13,14 +13,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from nightledger.sources.scratch import staged
+from nightledger.sources.scratch import Scratch, scratch_space
 from nightledger.sources.store import Change, TableStore
 
 
 def run_stream(
     stream: DataFrame,
     store: TableStore,
-    changes_for: Callable[[DataFrame], Mapping[str, Change]],
+    changes_for: Callable[[DataFrame, Scratch], Mapping[str, Change]],
     every: str | None = None,
 ) -> None:
     """Publish ``changes_for`` each micro-batch of ``stream``.
@@ -29,12 +29,12 @@ def run_stream(
     ``every="1 minute"`` it keeps going until the query is stopped. A store follows one stream.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the batch exactly once, which stateful operators need even on a replay,
-        # and gives the joins that follow its true size.
-        with staged(store.spark, batch) as rows:
-            if batch_id > store.last_batch_id:
-                store.publish(changes_for(rows), batch_id)
+    def publish(batch: DataFrame, batch_id: int | None) -> None:
+        with scratch_space(store.spark) as scratch:
+            # A replayed batch is still run, since stateful operators have to advance.
+            rows = scratch.stage(batch)
+            if batch_id is None or batch_id > store.last_batch_id:
+                store.publish(changes_for(rows, scratch), batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
@@ -50,4 +50,4 @@ def run_stream(
         query.stop()
     if store.last_batch_id < 0:
         # Nothing has arrived yet. Readers should find empty tables rather than none.
-        store.publish(changes_for(store.spark.createDataFrame([], stream.schema)))
+        publish(store.spark.createDataFrame([], stream.schema), None)

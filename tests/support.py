@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
 import duckdb
@@ -48,6 +49,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return in_any_order(frame.collect())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The plan after running it, with the choices of adaptive execution."""
+    frame.collect()
+    return plan_of(frame)
+
+
 def assert_matches_sql(result: DataFrame, definition: str, folder: str) -> None:
     """Compare names, types and rows with a SQL definition, and the order if it states one."""
     statement = sql_definition(definition)

@@ -1,7 +1,9 @@
+from datetime import date
+
 import pytest
 
 from nightledger.reservations.relocation import relocate_double_bookings
-from tests.awkward_data import write_awkward_tables
+from tests.awkward_data import write_awkward_tables, write_tables
 from tests.one_by_one import relocations
 from tests.support import in_any_order, rows_of
 
@@ -10,9 +12,21 @@ def test_relocation_equals_placing_bookings_one_by_one(spark, tables):
     assert rows_of(relocate_double_bookings(spark, tables)) == in_any_order(relocations(tables))
 
 
-@pytest.mark.parametrize(("seed", "rooms_per_wing", "rows_per_sweep"), [(4, 1, 999), (5, 2, 60)])
-def test_task_sizes_do_not_change_the_result(spark, tmp_path, seed, rooms_per_wing, rows_per_sweep):
+@pytest.mark.parametrize(("seed", "rows_per_sweep"), [(4, 15), (5, 40)])
+def test_task_size_does_not_change_the_result(spark, tmp_path, seed, rows_per_sweep):
     folder = write_awkward_tables(tmp_path, seed)
     expected = in_any_order(relocations(folder))
     assert {outcome for _, _, outcome, _ in expected} == {"moved", "unplaced"}
-    assert rows_of(relocate_double_bookings(spark, folder, rooms_per_wing, rows_per_sweep)) == expected
+    assert rows_of(relocate_double_bookings(spark, folder, rows_per_sweep)) == expected
+
+
+def test_a_crowd_in_one_room_fills_all_rooms_of_its_kind_in_order(spark, tmp_path, many_partitions):
+    night = date(2025, 6, 1), date(2025, 6, 2)
+    folder = write_tables(
+        tmp_path,
+        rooms=[(room_id, 1, 1, "1", 1, "available") for room_id in range(10)],
+        bookings=[(n, 1, 1, 0, date(2025, 1, 1), *night, 1, "confirmed") for n in range(500)],
+    )
+    assert rows_of(relocate_double_bookings(spark, folder, rows_per_sweep=4)) == [
+        (n, 0, "moved", n) if n < 10 else (n, 0, "unplaced", None) for n in range(1, 500)
+    ]
