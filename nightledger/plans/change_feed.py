@@ -33,6 +33,6 @@ def merge_booking_changes(
     """Bring the bookings table up to date with the feed and return all of it."""
     store = open_store(spark, output, "bookings")
     store.start_from({"bookings": unchanged(read_table(spark, source, "bookings"))})
-    changes = read_table(spark, source, "booking_changes")
-    store.publish({"bookings": Upsert(updated_bookings(store["bookings"], changes), ["booking_id"])})
+    updated = updated_bookings(store["bookings"], read_table(spark, source, "booking_changes"))
+    store.publish({"bookings": Upsert(updated, ["booking_id"])})
     return store["bookings"]

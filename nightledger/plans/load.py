@@ -49,9 +49,8 @@ def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
             .drop("resolves")
         )
 
-    unique = {table.key: "duplicate_key"}
-    unique.update({field.name: f"duplicate_{field.name}" for field in table.fields if field.unique})
-    for column, label in unique.items():
+    for column in table.unique_columns:
+        label = "duplicate_key" if column == table.key else f"duplicate_{column}"
         repeated = (
             rows.where(reason.isNull())
             .groupBy(column)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.csv_text import parse_value
 from nightledger.operators.joins import splittable_join
-from nightledger.schema import TABLES
+from nightledger.schema import TABLES, Field, Table
 from nightledger.sources.delivery import FieldFilter, cells, field_text, known_lines, split_lines
 from nightledger.sources.tables import Source, literal_rows, read_table
 
@@ -20,6 +20,10 @@ def _cells(spark: SparkSession, source: Source, wanted: FieldFilter) -> DataFram
     return cells(read_table(spark, source, "import_lines"), wanted)
 
 
+def _is_key(table: Table, field: Field) -> bool:
+    return field.name == table.key
+
+
 def _as_id(text: Column) -> Column:
     return parse_value(text, "bigint")
 
@@ -51,7 +55,7 @@ def import_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     ``distinct_lines`` is 1 where the same line was merely sent again.
     """
     return (
-        _cells(spark, source, lambda table, field: field.name == table.key)
+        _cells(spark, source, _is_key)
         .groupBy("table_name", _as_id(F.col("text")).alias("key_value"))
         .agg(
             F.count("*").alias("line_count"),
@@ -89,7 +93,7 @@ def import_orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     parents = {field.parent for table in TABLES.values() for field in table.foreign_keys}
     number = _as_id(F.col("text")).alias("missing_id")
     keys = (
-        _cells(spark, source, lambda table, field: table.name in parents and field.name == table.key)
+        _cells(spark, source, lambda table, field: table.name in parents and _is_key(table, field))
         .select(F.col("table_name").alias("parent"), number)
         .distinct()
     )

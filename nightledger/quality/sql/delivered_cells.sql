@@ -45,13 +45,9 @@
                 OR own.column_name = 'price_multiplier'
                     AND try_cast(own.fitting AS DECIMAL(18, 2)) <= 0
                 THEN 'range'
-            WHEN NOT list_contains(MAP {
-                    'status': ['available', 'occupied', 'maintenance'],
-                    'role': ['manager', 'receptionist', 'housekeeping', 'concierge'],
-                    'booking_status': ['confirmed', 'cancelled', 'completed'],
-                    'payment_method': ['credit_card', 'debit_card', 'paypal', 'cash'],
-                    'payment_status': ['paid', 'pending', 'refunded']
-                }[own.column_name], own.fitting)
+            WHEN NOT list_contains(
+-- include allowed_words
+                [own.column_name], own.fitting)
                 THEN 'domain'
             WHEN try_cast(own.fitting AS DATE) - try_cast(opening.fitting AS DATE)
                 < MAP {'check_out_date': 1, 'end_date': 0}[own.column_name]

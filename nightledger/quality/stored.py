@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import date
 from decimal import Decimal
 
@@ -10,17 +10,69 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.money import money
-from nightledger.functions.stays import has_nights, is_cancelled, lead_days, nights
+from nightledger.functions.stays import has_nights, is_cancelled, is_paid, lead_days, nights
 from nightledger.operators.frames import union_all
 from nightledger.operators.intervals import overlap_join
+from nightledger.operators.joins import splittable_join
 from nightledger.reports.facts import REPORT_DAY, active_bookings, paid_payments, typed_rooms
-from nightledger.schema import TABLES
+from nightledger.schema import TABLES, Table
 from nightledger.sources.tables import Source, literal_rows, read_table
 
 # A bill is plausible between these multiples of the base price of its nights.
 PLAUSIBLE_BILL = (Decimal("0.95"), Decimal("1.15"))
 
 
+def _row_constraints(table: Table) -> Iterator[tuple[str, str, str]]:
+    """Column, kind and the SQL condition for a breach, for all that one row can get wrong."""
+    for field in table.fields:
+        name, value = field.name, f"`{field.name}`"
+        if field.required:
+            yield name, "required", f"{value} IS NULL"
+        if field.max_length:
+            yield name, "length", f"length({value}) > {field.max_length}"
+        if field.minimum is not None:
+            too_high = "false" if field.maximum is None else f"{value} > {field.maximum}"
+            yield name, "range", f"{value} < {field.minimum} OR {too_high}"
+        if field.allowed:
+            yield name, "domain", f"{value} NOT IN ({', '.join(map(repr, field.allowed))})"
+        if field.follows:
+            yield name, "date_order", f"datediff({value}, {field.follows}) < {field.min_days}"
+
+
+def _row_violations(table: Table, rows: DataFrame) -> DataFrame:
+    counts = [
+        f"'{column}', '{kind}', count_if({breach})"
+        for column, kind, breach in _row_constraints(table)
+    ]
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"stack({len(counts)}, {', '.join(counts)}) AS (column_name, rule_kind, violations)",
+    )
+
+
+def _repeats(table: Table, rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name",
+        f"'{column}' AS column_name",
+        "'unique' AS rule_kind",
+        f"count({column}) - count(DISTINCT {column}) AS violations",
+    )
+
+
+def stored_constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """How many stored rows break each declared constraint other than the foreign keys.
+
+    Parquet enforces none of them, so this is the gate for tables that did not come through the
+    load. For ``unique``, every row but the first with a value counts.
+    """
+    findings = []
+    for name, table in TABLES.items():
+        rows = read_table(spark, source, name)
+        findings.append(_row_violations(table, rows))
+        findings += [_repeats(table, rows, column) for column in table.unique_columns]
+    return union_all(findings)
+
+
 def stored_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, how many rows and distinct ids name no parent.
 
@@ -167,6 +219,31 @@ def double_booked_stays(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _look_alikes(rows: DataFrame, key: str, alike_in: list[str]) -> DataFrame:
+    """The rows that equal one with a lower ``key``, with the lowest such as ``original_KEY``."""
+    original = f"original_{key}"
+    originals = (
+        rows.groupBy(alike_in)
+        .agg(F.min(key).alias(original), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    repeats = splittable_join(rows, originals, alike_in, also=F.col(key) > F.col(original))
+    return repeats.select(key, original, *alike_in)
+
+
+def resubmitted_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """Standing bookings that repeat an earlier one's guest, room and dates under a new id."""
+    stay = ["guest_id", "room_id", "check_in_date", "check_out_date"]
+    return _look_alikes(active_bookings(spark, source), "booking_id", stay)
+
+
+def double_charged_payments(spark: SparkSession, source: Source) -> DataFrame:
+    """Paid, positive amounts that repeat an earlier payment's booking, day, sum and method."""
+    charges = read_table(spark, source, "payments").where(is_paid() & (F.col("amount") > 0))
+    charge = ["booking_id", "payment_date", "amount", "payment_method"]
+    return _look_alikes(charges, "payment_id", charge)
+
+
 def room_status_drift(spark: SparkSession, source: Source, night: date = REPORT_DAY) -> DataFrame:
     """Rooms whose stored status disagrees with the booking calendar on ``night``."""
     in_house = (

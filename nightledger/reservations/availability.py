@@ -29,9 +29,10 @@ def request_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("room_id", *HELD)
         .agg(F.count("*").alias("bookings"), F.min("booking_id").alias("booking_id"))
     )
-    totals = F.sum("bookings").alias("conflict_count"), F.min("booking_id").alias("first_conflict_id")
+    count = F.sum("bookings").alias("conflict_count")
+    first = F.min("booking_id").alias("first_conflict_id")
     return (
-        with_overlap_totals(calls, held, "room_id", ASKED, HELD, *totals)
+        with_overlap_totals(calls, held, "room_id", ASKED, HELD, count, first)
         .select("request_seq", "room_id", "conflict_count", "first_conflict_id")
         .fillna(0, ["conflict_count"])
     )

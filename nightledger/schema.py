@@ -49,6 +49,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def unique_columns(self) -> list[str]:
+        return [self.key, *(field.name for field in self.fields if field.unique)]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]

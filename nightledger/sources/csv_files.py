@@ -45,9 +45,12 @@ def read_csv(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | str,
-    line_end: str = LINE_END,
+    line_end: str | None = LINE_END,
 ) -> DataFrame:
-    """Read trusted CSV files. A header or value that does not fit ``schema`` is an error."""
+    """Read trusted CSV files. A header or value that does not fit ``schema`` is an error.
+
+    Without a ``line_end`` each file's own is detected, and read as LF inside values.
+    """
     return spark.read.csv(
         path,
         schema=schema,

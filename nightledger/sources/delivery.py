@@ -53,7 +53,8 @@ def _problem(text: Column, declared: Column) -> Column:
 def _broken_rule(text: Column, declared: Column) -> Column:
     """The kind of row rule that a ``text`` which fits its type breaks, if any."""
     number = text.try_cast(MONEY)
-    earliest = F.date_add(parse_value(field_text(declared["follows"]), "date"), declared["min_days"])
+    preceding_date = parse_value(field_text(declared["follows"]), "date")
+    earliest = F.date_add(preceding_date, declared["min_days"])
     return (
         F.when((declared["minimum"] > number) | (declared["maximum"] < number), "range")
         .when(~F.array_contains(declared["allowed"], text), "domain")

@@ -110,7 +110,7 @@ class TableStore(Mapping[str, DataFrame]):
         draft.publish(batch_id)
 
     def start_from(self, tables: Mapping[str, DataFrame]) -> None:
-        """Give tables their contents until first published. Their first change writes them whole."""
+        """Give unpublished tables their contents. Their first change writes them whole."""
         self._initial.update(tables)
 
     def compact(self) -> None:

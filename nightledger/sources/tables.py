@@ -8,7 +8,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.schema import TABLES, ddl_of
+from nightledger.schema import FEEDS, TABLES, ddl_of
+from nightledger.sources.files import Folder
 
 # A folder holding ``NAME.parquet`` for each table, or the DataFrames themselves by name.
 Source = str | Mapping[str, DataFrame]
@@ -30,8 +31,12 @@ def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Make the nine stored tables available to ``spark.sql`` under their own names."""
-    for name in TABLES:
+    """Make the tables and feeds that ``source`` holds available to ``spark.sql`` by name."""
+    names = source
+    if not isinstance(source, Mapping):
+        files = Folder(spark, source)
+        names = [name for name in (*TABLES, *FEEDS) if files.has(f"{name}.parquet")]
+    for name in names:
         read_table(spark, source, name).createOrReplaceTempView(name)
 
 

@@ -44,11 +44,11 @@ def cancellation_rate_stream(
     A changed booking is taken off the counts as it was and added as it is now, so the other
     bookings are never counted again.
     """
-    stored = read_table(spark, source, "bookings").select("booking_id", "hotel_id", "booking_status")
+    stored = read_table(spark, source, "bookings")
     store = open_store(spark, output, "cancellation-rates")
     store.start_from(
         {
-            "booking_states": unchanged(stored),
+            "booking_states": unchanged(stored.select("booking_id", "hotel_id", "booking_status")),
             "cancellation_rates": with_cancellation_rate(cancellation_counts(stored)),
         }
     )
@@ -142,9 +142,7 @@ def quick_cancellations_stream(
     watched = (
         read_stream(spark, source, "booking_changes")
         .where(is_confirmation() | is_cancellation())
-        .select(
-            "seq", "op", "booking_id", "guest_id", "hotel_id", "old_status", "new_status", "changed_at"
-        )
+        .drop("room_id", "booking_date", "check_in_date", "check_out_date", "num_guests")
     )
     run_stream(watched, store, apply, every)
     return store["alerts"]

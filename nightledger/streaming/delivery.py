@@ -25,7 +25,8 @@ def import_bookings_stream(
 
     def apply(judged: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         good = typed_rows(judged, BOOKINGS, "line_id")
-        earliest = merge_latest(store.get("bookings"), good, ["booking_id"], F.bitwise_not("line_id"))
+        earliness = F.bitwise_not("line_id")
+        earliest = merge_latest(store.get("bookings"), good, ["booking_id"], earliness)
         bad = judged.where(F.col("fault").isNotNull()).selectExpr(
             "line_id", "table_name", "file_name", "csv_line", "fault AS reason"
         )

@@ -37,7 +37,8 @@ def cancel_bookings_stream(
     store = open_store(spark, output, "front-desk")
     desk = FrontDesk(source, store, [CANCEL], maintained=["bookings", "payments"])
     run_stream(read_stream(spark, source, "booking_requests"), store, desk.serve, every)
-    return store["refunds"].select("payment_id", "booking_id", "hotel_id", "amount", "payment_method")
+    ledger = store["refunds"]
+    return ledger.select("payment_id", "booking_id", "hotel_id", "amount", "payment_method")
 
 
 def reservation_calls_stream(

@@ -30,7 +30,7 @@ _ARROW_TYPES = {
 }
 ODD_TEXTS = [
     *("", " ", " padded ", '"', '""', 'say "hi", twice', "back\\", '\\"', "007", "#1", "NULL"),
-    *("a\nb", "a\r\nb", "a\rb", "\n", "Zoë 😀", "﻿mark", "\t", "a b"),
+    *("a\nb", "a\r\nb", "a\rb", "\n", "Zoë 😀", "\ufeffmark", "\t", "a\u2028b"),
 ]
 _JUNK_VALUES = [
     *(" 3 ", "+4", "-1", "0", "6", "1.0", "1.", ".5", "1e2", "$5", "٣", "3\n", "\t3", "-0.004"),
@@ -124,7 +124,7 @@ def _stored_tables(dice: _Dice, bookings: int) -> dict[str, list]:
             90,
             lambda: (
                 pick("Ana Vale", " Bo  Reed ", "李 明"),
-                pick(None, "", " ", *(f"{form}{dice.randint(1, 25)}@x.example " for form in "aAÄä")),
+                pick(None, "", " ", *(f"{a}{dice.randint(1, 25)}@x.example " for a in "aAÄä")),
                 pick(None, "none", "000", f"+0 {dice.randint(1, 20)}", f"0-{dice.randint(1, 20)}"),
                 pick(None, "Aston"),
                 pick(None, "North"),

@@ -14,7 +14,13 @@ from nightledger.sources.store import TableStore
 from nightledger.streaming.front_desk import book_rooms_stream, reservation_calls_stream
 from tests.awkward_data import write_awkward_tables, write_tables
 from tests.one_by_one import SequentialDesk
-from tests.support import all_tables, assert_same_desk, in_any_order, rows_of, stop_before_publishing
+from tests.support import (
+    all_tables,
+    assert_same_desk,
+    in_any_order,
+    rows_of,
+    stop_before_publishing,
+)
 
 NOON = datetime(2026, 1, 5, 12)
 PRICE = Decimal("500.00")

@@ -23,8 +23,11 @@ JOBS = [
     guests.duplicate_guest_groups,
     stored.business_rule_violations,
     stored.double_booked_stays,
+    stored.double_charged_payments,
     stored.payment_amount_audit,
+    stored.resubmitted_bookings,
     stored.room_status_drift,
+    stored.stored_constraint_audit,
     stored.stored_reference_audit,
     availability.request_conflicts,
     availability.room_availability_search,

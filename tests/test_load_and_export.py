@@ -51,7 +51,8 @@ def test_csv_form(spark, tmp_path):
 
 
 def test_any_text_survives_csv_in_any_position(spark, tmp_path):
-    rows = spark.createDataFrame([(t, t, t) for t in [*ODD_TEXTS, None]], "a string, b string, c string")
+    texts = [(text, text, text) for text in [*ODD_TEXTS, None]]
+    rows = spark.createDataFrame(texts, "a string, b string, c string")
     write_csv(rows, str(tmp_path / "out"))
     assert rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
 
@@ -97,7 +98,8 @@ def test_a_load_is_consistent_and_repeatable(spark, awkward_tables, empty_tables
         assert 0 < len(keys) == len(set(keys))
     audit = stored_reference_audit(spark, TableStore(spark, str(tmp_path)))
     assert audit.where("orphan_rows > 0").isEmpty()
-    delivered = {tuple(line.values())[:3]: line["csv_line"] for line in records(awkward_tables, "import_lines")}
+    lines = records(awkward_tables, "import_lines")
+    delivered = {tuple(line.values())[:3]: line["csv_line"] for line in lines}
     assert all(delivered[row[:3]] == row[3] for row in loaded["quarantine"])
     assert len({row[4] for row in loaded["quarantine"]}) == 7
 

@@ -29,7 +29,8 @@ def realistic_tables(request):
 
 def test_every_later_booking_gets_a_probability(spark, tables):
     scored = rows_of(cancellation_risk(spark, tables))
-    later = "SELECT booking_id, booking_status = 'cancelled' FROM bookings WHERE year(check_in_date) > 2024"
+    later = """SELECT booking_id, booking_status = 'cancelled'
+        FROM bookings WHERE year(check_in_date) > 2024"""
     assert [row[:2] for row in scored] == in_any_order(run_sql(tables, later))
     assert all(0 < probability < 1 for *_, probability in scored)
 
@@ -40,7 +41,8 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, realistic_tables):
     area_under_curve = (probability.rank()[label].mean() - (label.sum() + 1) / 2) / (~label).sum()
     [(usual,)] = run_sql(
         realistic_tables,
-        "SELECT avg((booking_status = 'cancelled')::INT) FROM bookings WHERE year(check_in_date) < 2025",
+        "SELECT avg((booking_status = 'cancelled')::INT) FROM bookings"
+        " WHERE year(check_in_date) < 2025",
     )
 
     def log_loss(guess):
@@ -150,7 +152,8 @@ def test_segments_are_compact(spark, realistic_tables):
 
 def visits(folder, condition):
     found = defaultdict(set)
-    for guest, hotel in run_sql(folder, f"SELECT guest_id, hotel_id FROM {KNOWN_STAYS} WHERE {condition}"):
+    stays = f"SELECT guest_id, hotel_id FROM {KNOWN_STAYS} WHERE {condition}"
+    for guest, hotel in run_sql(folder, stays):
         found[guest].add(hotel)
     return found
 

@@ -55,7 +55,8 @@ def test_rank_with_ties_that_span_slices(lopsided):
 def test_tiles_equal_ntile(lopsided, count, tiles):
     rows, order = lopsided.where(F.col("id") < count), [F.desc("score"), "id"]
     plain = F.ntile(tiles).over(Window.orderBy(*order))
-    assert rows_of(ordered.with_tile(rows, order, tiles, "tile")) == rows_of(rows.select("*", plain))
+    tiled = ordered.with_tile(rows, order, tiles, "tile")
+    assert rows_of(tiled) == rows_of(rows.select("*", plain))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

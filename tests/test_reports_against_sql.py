@@ -2,8 +2,9 @@
 
 import pytest
 
+from nightledger.definitions import sql_definition
 from nightledger.reports import demand, guests, occupancy, payments, pricing, revenue, service
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 REPORTS = [
     demand.average_stay_by_hotel,
@@ -48,3 +49,9 @@ REPORTS = [
 @pytest.mark.parametrize("report", REPORTS)
 def test_report_matches_its_definition(spark, tables, report):
     assert_matches_sql(report(spark, tables), report.__name__, tables)
+
+
+def test_idle_gaps_are_right_all_the_way_down(spark, awkward_tables):
+    unlimited = sql_definition("longest_idle_gaps").replace("LIMIT 20", "")
+    gaps = occupancy.longest_idle_gaps(spark, awkward_tables, top=1000).collect()
+    assert list(map(tuple, gaps)) == run_sql(awkward_tables, unlimited)

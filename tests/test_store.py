@@ -54,7 +54,8 @@ def test_nothing_is_published_if_one_table_fails(store, frame):
     failing = frame(("x", 1)).selectExpr("string(raise_error('no disk')) AS label")
     with pytest.raises(Exception, match="no disk"):
         store.publish({"good": Replace(frame(("after", 1))), "bad": Replace(failing)})
-    assert {name: rows_of(rows) for name, rows in reopened(store).items()} == {"good": [("before", 1)]}
+    assert list(reopened(store)) == ["good"]
+    assert rows_of(reopened(store)["good"]) == [("before", 1)]
 
 
 def test_a_draft_is_invisible_and_readers_keep_their_version(store, frame):
