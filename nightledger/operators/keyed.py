@@ -1,24 +1,10 @@
-"""Folding a batch of rows into a keyed table.
-
-The table may be vastly larger than the batch, so it is always narrowed to the batch's keys
-first. For a small batch that is a scan with a broadcast, and the table is never shuffled.
-"""
+"""Choosing between the versions of rows that share a key."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.joins import matching
-
-
-def unseen(batch: DataFrame, table: DataFrame | None, keys: list[str]) -> DataFrame:
-    """The distinct rows of ``batch`` whose keys are not in ``table``, if there is one yet."""
-    rows = batch.distinct()
-    if table is None:
-        return rows
-    return rows.join(matching(table, batch, keys), keys, "left_anti").select(batch.columns)
-
 
 def overlay(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """``table`` with the rows of ``batch`` added, in place of any that have the same ``keys``."""
@@ -38,20 +24,3 @@ def latest_per_key(rows: DataFrame, keys: list[str], version: Column | str) -> D
         .select(*keys, "_latest.*")
         .select(rows.columns)
     )
-
-
-def merge_latest(
-    table: DataFrame | None, batch: DataFrame, keys: list[str], version: Column | str
-) -> DataFrame:
-    """For each key in ``batch``, the row with the highest ``version`` there or in ``table``."""
-    if table is not None:
-        batch = batch.unionByName(matching(table, batch, keys))
-    return latest_per_key(batch, keys, version)
-
-
-def merge_sums(table: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """For each key in ``batch``, the sums of its other columns, added to those in ``table``."""
-    sums = [F.sum(name).cast(kind).alias(name) for name, kind in batch.dtypes if name not in keys]
-    if table is not None:
-        batch = batch.unionByName(matching(table, batch, keys).select(batch.columns))
-    return batch.groupBy(keys).agg(*sums)

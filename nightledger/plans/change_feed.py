@@ -9,21 +9,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.reservations.changes import (
+    as_bookings,
     latest_room_statuses,
     unchanged,
-    updated_bookings,
     updated_rooms,
 )
-from nightledger.sources.store import Upsert, open_store
+from nightledger.sources.merge import merge_latest
+from nightledger.sources.store import Change, TableStore, Upsert, open_store
 from nightledger.sources.tables import Source, read_table
 
 
+def room_changes(store: TableStore, statuses: DataFrame) -> dict[str, Change]:
+    """The change to the store's rooms that brings them up to the given latest ``statuses``."""
+    rooms = store.lookup("rooms", statuses.select("room_id"))
+    return {"rooms": Upsert(updated_rooms(rooms, statuses), ["room_id"])}
+
+
 def sync_room_status(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set each room's status by the last confirmation or cancellation that names it."""
     store = open_store(spark, output, "room-status")
     store.start_from({"rooms": unchanged(read_table(spark, source, "rooms"))})
     statuses = latest_room_statuses(read_table(spark, source, "booking_changes"))
-    store.publish({"rooms": Upsert(updated_rooms(store["rooms"], statuses), ["room_id"])})
+    store.publish(room_changes(store, statuses))
     return store["rooms"].select("room_id", "status", "last_seq")
 
 
@@ -33,6 +40,7 @@ def merge_booking_changes(
     """Bring the bookings table up to date with the feed and return all of it."""
     store = open_store(spark, output, "bookings")
     store.start_from({"bookings": unchanged(read_table(spark, source, "bookings"))})
-    updated = updated_bookings(store["bookings"], read_table(spark, source, "booking_changes"))
+    changed = as_bookings(read_table(spark, source, "booking_changes"))
+    updated = merge_latest(store, "bookings", changed, ["booking_id"], "last_seq")
     store.publish({"bookings": Upsert(updated, ["booking_id"])})
     return store["bookings"]

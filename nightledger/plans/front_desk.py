@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.money import money, money_or_zero
 from nightledger.operators.frames import union_all
 from nightledger.operators.joins import matching
-from nightledger.operators.keyed import overlay, unseen
+from nightledger.operators.keyed import overlay
 from nightledger.reservations.admission import ACCEPTED, decide_book_calls
 from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
 from nightledger.reservations.cancellation import (
@@ -32,6 +32,7 @@ from nightledger.reservations.cancellation import (
 )
 from nightledger.reservations.changes import latest_room_statuses
 from nightledger.schema import BOOKINGS, PAYMENTS, ROOMS
+from nightledger.sources.merge import unseen
 from nightledger.sources.scratch import Scratch, materialize, scratch_space
 from nightledger.sources.store import Append, Change, TableStore, Upsert, open_store
 from nightledger.sources.tables import Source, read_table
@@ -64,17 +65,16 @@ class FrontDesk:
         source: Source,
         store: TableStore,
         call_types: Sequence[str] = (BOOK, CANCEL),
-        maintained: Sequence[str] = ("bookings", "payments", "rooms"),
+        tables: Sequence[str] = ("bookings", "payments", "rooms", "guests", "hotels"),
     ) -> None:
         self.store = store
-        self._source = source
         self._call_types = call_types
-        store.start_from({name: read_table(store.spark, source, name) for name in maintained})
+        store.start_from({name: read_table(store.spark, source, name) for name in tables})
 
     def serve(self, calls: DataFrame, scratch: Scratch) -> dict[str, Change]:
         """The changes to publish for those ``calls`` that have not been served before."""
         calls = calls_of_type(calls, *self._call_types)
-        calls = materialize(unseen(calls, self.store.get("call_log"), ["request_seq"]))
+        calls = materialize(unseen(self.store, "call_log", calls, ["request_seq"]))
         cancels = calls_of_type(calls, CANCEL) if CANCEL in self._call_types else None
         booked = self._book(calls, cancels, scratch) if BOOK in self._call_types else None
         if cancels is None:
@@ -84,18 +84,17 @@ class FrontDesk:
         return {**self._table_changes(effects), "refunds": Append(undone.payments)}
 
     def _book(self, calls: DataFrame, cancels: DataFrame | None, scratch: Scratch) -> _Effects:
-        tables = {name: self.store[name] for name in ("bookings", "payments", "rooms")}
-        for name in ("guests", "hotels"):
-            tables[name] = read_table(self.store.spark, self._source, name)
-        decided = scratch.stage(decide_book_calls(calls_of_type(calls, BOOK), cancels, tables))
+        books = calls_of_type(calls, BOOK)
+        decided = scratch.stage(decide_book_calls(books, cancels, self.store.lookup))
         accepted = decided.where(F.col("outcome") == ACCEPTED)
         bookings = _new_bookings(accepted)
         log = decided.withColumn("amount_refunded", money(F.lit(0)))
         return _Effects(log, _as_changes(bookings, "INSERT"), bookings, _new_payments(accepted))
 
     def _cancel(self, cancels: DataFrame, booked: _Effects | None, scratch: Scratch) -> _Effects:
-        bookings = self.store["bookings"].withColumn("request_seq", F.lit(None).cast("bigint"))
-        payments = self.store["payments"]
+        named = cancels.select("booking_id")
+        bookings = self.store.lookup("bookings", named).withColumn("request_seq", F.lit(None))
+        payments = self.store.lookup("payments", named)
         if booked:
             bookings = union_all([bookings, booked.bookings])
             payments = union_all([payments, booked.payments])
@@ -112,8 +111,8 @@ class FrontDesk:
             "booking_changes": Append(effects.changes),
         }
         if "rooms" in self.store:
-            statuses = latest_room_statuses(effects.changes)
-            rooms = self.store["rooms"].drop("status").join(statuses, "room_id")
+            named = self.store.lookup("rooms", effects.changes.select("room_id"))
+            rooms = named.drop("status").join(latest_room_statuses(effects.changes), "room_id")
             changes["rooms"] = Upsert(rooms.select(ROOMS.columns), [ROOMS.key])
         return changes
 

@@ -9,7 +9,6 @@ from nightledger.functions.dates import month_of
 from nightledger.functions.money import money, money_or_zero
 from nightledger.functions.stays import nights
 from nightledger.operators.joins import matching
-from nightledger.operators.keyed import merge_sums, unseen
 from nightledger.reports.facts import (
     paid_payments,
     paid_per_booking,
@@ -17,6 +16,7 @@ from nightledger.reports.facts import (
     typed_rooms,
 )
 from nightledger.reservations.calls import CANCEL, calls_of_type
+from nightledger.sources.merge import merge_sums, unseen
 from nightledger.sources.scratch import scratch_space
 from nightledger.sources.store import Append, Replace, Upsert, open_store
 from nightledger.sources.tables import Source, read_table
@@ -88,10 +88,9 @@ def refresh_revenue_after_refunds(
         first_edition = earned.select(*month, revenue, zero, revenue).toDF(*month, *figures)
         store.publish({"monthly_revenue": Replace(first_edition)})
 
-    named = calls_of_type(read_table(spark, source, "booking_requests"), CANCEL)
-    cancelled = unseen(
-        named.select("booking_id").dropna(), store.get("refunded_bookings"), ["booking_id"]
-    )
+    calls = read_table(spark, source, "booking_requests")
+    named = calls_of_type(calls, CANCEL).select("booking_id").dropna()
+    cancelled = unseen(store, "refunded_bookings", named, ["booking_id"])
     affected = {
         name: matching(read_table(spark, source, name), cancelled, ["booking_id"])
         for name in ("bookings", "payments")
@@ -99,7 +98,7 @@ def refresh_revenue_after_refunds(
     with scratch_space(spark) as scratch:
         refunded = scratch.stage(revenue_per_month(paid_payments(spark, affected)))
         corrections = refunded.select(*month, zero, revenue, -revenue).toDF(*month, *figures)
-        corrected = merge_sums(store["monthly_revenue"], corrections, month)
+        corrected = merge_sums(store, "monthly_revenue", corrections, month)
         store.publish(
             {"monthly_revenue": Upsert(corrected, month), "refunded_bookings": Append(cancelled)}
         )

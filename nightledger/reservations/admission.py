@@ -14,7 +14,7 @@ Calls compete for two things: the nights of a room, and booking ids, which link
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.stays import is_cancelled
 from nightledger.operators.frames import union_all
 from nightledger.operators.intervals import with_overlap_totals
-from nightledger.operators.joins import matching, splittable_join, with_match
+from nightledger.operators.joins import splittable_join, with_match
 from nightledger.operators.ordered import ordered_groups, running_min
 from nightledger.operators.sweep import ROWS_PER_SWEEP, night_slots, split_earliest, sweep_groups
 from nightledger.reservations.calls import ASKED, HELD, with_asked_nights
@@ -31,6 +31,9 @@ from nightledger.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 
+# Gives the rows of the named table that match a DataFrame in that DataFrame's columns.
+Lookup = Callable[[str, DataFrame], DataFrame]
+
 _ARGUMENTS = (
     "booking_id",
     "guest_id",
@@ -42,7 +45,7 @@ _ARGUMENTS = (
     "amount",
 )
 # The argument to look up among each table's keys. A new booking's id also keys its payment.
-_LOOKUPS = {
+_KEY_ARGUMENTS = {
     "bookings": "booking_id",
     "payments": "booking_id",
     "guests": "guest_id",
@@ -59,7 +62,7 @@ _ADMITTED, _BLOCKED, _REFUSED, _UNDECIDED = range(4)
 def decide_book_calls(
     books: DataFrame,
     cancels: DataFrame | None,
-    tables: Mapping[str, DataFrame],
+    lookup: Lookup,
     rows_per_sweep: int = ROWS_PER_SWEEP,
 ) -> DataFrame:
     """Add each distinct book call's ``outcome``, given the cancel calls served among them.
@@ -68,7 +71,7 @@ def decide_book_calls(
     ``invalid`` (dates, amount or party size), ``duplicate`` (the id is taken), ``unknown``
     (guest, hotel or room) and ``accepted``.
     """
-    screened = materialize(_screen(books, cancels, tables))
+    screened = materialize(_screen(books, cancels, lookup))
     contenders = screened.where("NOT missing AND NOT room_taken").withColumn(
         "eligible", F.expr("NOT (invalid OR id_stored OR unknown)")
     )
@@ -92,9 +95,9 @@ def decide_book_calls(
     )
 
 
-def _stored_stays(books: DataFrame, cancels: DataFrame | None, bookings: DataFrame) -> DataFrame:
+def _stored_stays(books: DataFrame, cancels: DataFrame | None, lookup: Lookup) -> DataFrame:
     """Per room asked for and pair of dates, the call until which stored bookings hold it."""
-    stays = matching(bookings.where(~is_cancelled()), books, ["room_id"])
+    stays = lookup("bookings", books.select("room_id")).where(~is_cancelled())
     released_at = F.lit(_NEVER)
     if cancels is not None:
         first_cancels = cancels.groupBy("booking_id").agg(F.min("request_seq").alias("cancel_seq"))
@@ -103,32 +106,32 @@ def _stored_stays(books: DataFrame, cancels: DataFrame | None, bookings: DataFra
     return stays.groupBy("room_id", *HELD).agg(F.max(released_at).alias("held_until"))
 
 
-def _stored_ids(books: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per call, a flag ``in_TABLE`` for each of the ``_LOOKUPS``, all found by a single join."""
-    lookups = list(enumerate(_LOOKUPS.items()))
-    pairs = ", ".join(f"{number}, {argument}" for number, (_, argument) in lookups)
-    keys = union_all(
-        tables[name].selectExpr(f"{number} AS lookup", f"{TABLES[name].key} AS id")
-        for number, (name, _) in lookups
-    )
+def _stored_ids(books: DataFrame, lookup: Lookup) -> DataFrame:
+    """Per call, a flag ``in_TABLE`` for each table of ``_KEY_ARGUMENTS``."""
+    found, pairs, flags = [], [], []
+    for number, (table, argument) in enumerate(_KEY_ARGUMENTS.items()):
+        key = TABLES[table].key
+        rows = lookup(table, books.select(F.col(argument).alias(key)))
+        found.append(rows.selectExpr(f"{number} AS table_no", f"{key} AS id"))
+        pairs.append(f"{number}, {argument}")
+        flags.append(F.expr(f"bool_or(table_no = {number}) AS in_{table}"))
+    asked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (table_no, id)"
     return (
-        books.selectExpr("request_seq", f"stack({len(lookups)}, {pairs}) AS (lookup, id)")
-        .join(keys, ["lookup", "id"])
+        books.selectExpr("request_seq", asked)
+        .join(union_all(found), ["table_no", "id"])
         .groupBy("request_seq")
-        .agg(*(F.expr(f"bool_or(lookup = {number}) AS in_{name}") for number, (name, _) in lookups))
+        .agg(*flags)
     )
 
 
-def _screen(
-    books: DataFrame, cancels: DataFrame | None, tables: Mapping[str, DataFrame]
-) -> DataFrame:
+def _screen(books: DataFrame, cancels: DataFrame | None, lookup: Lookup) -> DataFrame:
     """Add the flags ``missing``, ``room_taken``, ``invalid``, ``id_stored`` and ``unknown``."""
-    held = _stored_stays(books, cancels, tables["bookings"])
+    held = _stored_stays(books, cancels, lookup)
     longest_hold = F.max("held_until").alias("held_until")
     any_null = " OR ".join(f"{argument} IS NULL" for argument in _ARGUMENTS)
     return (
         with_overlap_totals(with_asked_nights(books), held, "room_id", ASKED, HELD, longest_hold)
-        .join(_stored_ids(books, tables), "request_seq", "left")
+        .join(_stored_ids(books, lookup), "request_seq", "left")
         .selectExpr(
             *books.columns,
             *ASKED,

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.stays import is_cancellation, is_confirmation
-from nightledger.operators.keyed import merge_latest
 from nightledger.operators.ordered import next_row, ordered_groups, previous_row, running_max
+from nightledger.schema import BOOKINGS
 from nightledger.sources.tables import Source, read_table
 
 
@@ -20,14 +20,10 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows.withColumn("last_seq", F.lit(None).cast("bigint"))
 
 
-def updated_bookings(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current row of every booking that ``changes`` name, in the columns of ``bookings``.
-
-    It comes from the change with the highest ``seq``, whether that is an insert or an update,
-    unless the booking's ``last_seq`` shows that a later one has been applied already.
-    """
+def as_bookings(changes: DataFrame) -> DataFrame:
+    """The booking that each change leaves, be it an insert or an update, with its ``last_seq``."""
     rows = changes.withColumnsRenamed({"new_status": "booking_status", "seq": "last_seq"})
-    return merge_latest(bookings, rows.select(bookings.columns), ["booking_id"], "last_seq")
+    return rows.select(*BOOKINGS.columns, "last_seq")
 
 
 def latest_room_statuses(changes: DataFrame) -> DataFrame:

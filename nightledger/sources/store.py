@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import concurrently
+from nightledger.operators.joins import matching
 from nightledger.operators.keyed import latest_per_key, overlay
 from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.files import Folder
@@ -103,6 +104,16 @@ class TableStore(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._listings | self._initial)
 
+    def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows of a table that match ``wanted`` in its columns, which no update may change.
+
+        The files are narrowed first and their versions merged afterwards, so looking up a few
+        rows shuffles neither the table nor its accumulated updates.
+        """
+        if name not in self._listings:
+            return matching(self._initial[name], wanted, wanted.columns)
+        return self._scan(self._listings[name], self._listings[name].folders, wanted)
+
     def publish(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes side by side and make them visible together."""
         draft = Draft(self)
@@ -142,16 +153,20 @@ class TableStore(Mapping[str, DataFrame]):
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=absent)
 
-    def _scan(self, listing: _Listing, folders: list[str]) -> DataFrame:
+    def _scan(
+        self, listing: _Listing, folders: list[str], wanted: DataFrame | None = None
+    ) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if listing.format == "csv":
-            return read_csv(self.spark, paths, listing.ddl)
-        rows = self.spark.read.schema(listing.ddl).parquet(*paths)
-        if listing.key and len(folders) > 1:
-            # A table's paths differ first in their version number, so they sort by age.
-            dated = rows.withColumn("_path", F.col("_metadata.file_path"))
-            return latest_per_key(dated, listing.key, "_path").select(rows.columns)
-        return rows
+            stored = read_csv(self.spark, paths, listing.ddl)
+        else:
+            stored = self.spark.read.schema(listing.ddl).parquet(*paths)
+        has_versions = listing.key and len(folders) > 1
+        # A table's paths differ first in their version number, so they sort by age.
+        rows = stored.withColumn("_path", F.col("_metadata.file_path")) if has_versions else stored
+        if wanted is not None:
+            rows = matching(rows, wanted, wanted.columns)
+        return latest_per_key(rows, listing.key, "_path").drop("_path") if has_versions else rows
 
     def _read(self, listing: _Listing) -> DataFrame:
         first, *later = listing.folders

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.stays import is_cancellation, is_confirmation
-from nightledger.operators.joins import matching
-from nightledger.operators.keyed import merge_sums, unseen
+from nightledger.operators.keyed import latest_per_key
+from nightledger.plans.change_feed import room_changes
 from nightledger.reports.demand import cancellation_counts, with_cancellation_rate
-from nightledger.reservations.changes import (
-    latest_room_statuses,
-    unchanged,
-    updated_bookings,
-    updated_rooms,
-)
+from nightledger.reservations.changes import as_bookings, latest_room_statuses, unchanged
+from nightledger.sources.merge import merge_sums, unseen
 from nightledger.sources.scratch import Scratch, materialize
 from nightledger.sources.store import Append, Change, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream, read_table
@@ -27,12 +23,8 @@ def sync_room_status_stream(
     """Keep each room's status at what its last confirmation or cancellation says."""
     store = open_store(spark, output, "room-status")
     store.start_from({"rooms": unchanged(read_table(spark, source, "rooms"))})
-
-    def apply(statuses: DataFrame, _scratch: Scratch) -> dict[str, Change]:
-        return {"rooms": Upsert(updated_rooms(store["rooms"], statuses), ["room_id"])}
-
-    changes = read_stream(spark, source, "booking_changes")
-    run_stream(latest_room_statuses(changes), store, apply, every)
+    statuses = latest_room_statuses(read_stream(spark, source, "booking_changes"))
+    run_stream(statuses, store, lambda batch, _scratch: room_changes(store, batch), every)
     return store["rooms"].select("room_id", "status", "last_seq")
 
 
@@ -53,15 +45,15 @@ def cancellation_rate_stream(
         }
     )
 
-    def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
-        before = materialize(matching(store["booking_states"], changes, ["booking_id"]))
-        after = materialize(updated_bookings(before, changes))
+    def apply(changes: DataFrame, scratch: Scratch) -> dict[str, Change]:
+        before = materialize(store.lookup("booking_states", changes.select("booking_id")))
+        versions = before.union(as_bookings(changes).select(before.columns))
+        after = materialize(latest_per_key(versions, ["booking_id"], "last_seq"))
         retracted = cancellation_counts(before).selectExpr(
             "hotel_id", "-total_bookings", "-cancelled_bookings"
         )
-        counts = merge_sums(
-            store["cancellation_rates"], cancellation_counts(after).union(retracted), ["hotel_id"]
-        )
+        corrections = scratch.stage(cancellation_counts(after).union(retracted))
+        counts = merge_sums(store, "cancellation_rates", corrections, ["hotel_id"])
         return {
             "booking_states": Upsert(after, ["booking_id"]),
             "cancellation_rates": Upsert(with_cancellation_rate(counts), ["hotel_id"]),
@@ -89,8 +81,8 @@ def daily_activity_stream(
     store = open_store(spark, output, "daily-activity")
 
     def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
-        new = materialize(unseen(changes, store.get("counted_changes"), ["seq"]))
-        counts = merge_sums(store.get("daily_activity"), _daily_activity(new), day)
+        new = materialize(unseen(store, "counted_changes", changes, ["seq"]))
+        counts = merge_sums(store, "daily_activity", _daily_activity(new), day)
         return {"counted_changes": Append(new.select("seq")), "daily_activity": Upsert(counts, day)}
 
     run_stream(read_stream(spark, source, "booking_changes"), store, apply, every)
@@ -131,12 +123,11 @@ def quick_cancellations_stream(
     store = open_store(spark, output, "quick-cancellations")
 
     def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
-        earlier = store.get("watched_changes")
-        new = materialize(unseen(changes, earlier, ["seq"]))
+        new = materialize(unseen(store, "watched_changes", changes, ["seq"]))
         candidates = new.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            partners = matching(earlier, changes, ["booking_id"]).withColumn("is_new", F.lit(False))
-            candidates = candidates.unionByName(partners)
+        if "watched_changes" in store:
+            earlier = store.lookup("watched_changes", changes.select("booking_id"))
+            candidates = candidates.unionByName(earlier.withColumn("is_new", F.lit(False)))
         return {"watched_changes": Append(new), "alerts": Append(_quick_cancellations(candidates))}
 
     watched = (

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.operators.keyed import merge_latest
 from nightledger.schema import BOOKINGS
 from nightledger.sources.delivery import judge_lines, typed_rows
+from nightledger.sources.merge import merge_latest
 from nightledger.sources.scratch import Scratch
 from nightledger.sources.store import Append, Change, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream
@@ -26,7 +26,7 @@ def import_bookings_stream(
     def apply(judged: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         good = typed_rows(judged, BOOKINGS, "line_id")
         earliness = F.bitwise_not("line_id")
-        earliest = merge_latest(store.get("bookings"), good, ["booking_id"], earliness)
+        earliest = merge_latest(store, "bookings", good, ["booking_id"], earliness)
         bad = judged.where(F.col("fault").isNotNull()).selectExpr(
             "line_id", "table_name", "file_name", "csv_line", "fault AS reason"
         )

@@ -35,7 +35,7 @@ def cancel_bookings_stream(
 ) -> DataFrame:
     """Cancel bookings as calls arrive, in any order, and return the ledger of refunds."""
     store = open_store(spark, output, "front-desk")
-    desk = FrontDesk(source, store, [CANCEL], maintained=["bookings", "payments"])
+    desk = FrontDesk(source, store, [CANCEL], tables=["bookings", "payments"])
     run_stream(read_stream(spark, source, "booking_requests"), store, desk.serve, every)
     ledger = store["refunds"]
     return ledger.select("payment_id", "booking_id", "hotel_id", "amount", "payment_method")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.functions.stays import is_paid
-from nightledger.operators.keyed import merge_sums
 from nightledger.reports.facts import revenue_per_month
+from nightledger.sources.merge import merge_sums
 from nightledger.sources.scratch import Scratch
 from nightledger.sources.store import Change, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream, read_table
@@ -23,7 +23,7 @@ def monthly_revenue_stream(
 
     def apply(payments: DataFrame, scratch: Scratch) -> dict[str, Change]:
         added = scratch.stage(revenue_per_month(payments.join(bookings, "booking_id")))
-        totals = merge_sums(store.get("monthly_revenue"), added, month)
+        totals = merge_sums(store, "monthly_revenue", added, month)
         return {"monthly_revenue": Upsert(totals, month)}
 
     paid = read_stream(spark, source, "payments").where(is_paid())

@@ -10,7 +10,7 @@ from nightledger.plans import front_desk
 from nightledger.plans.change_feed import merge_booking_changes
 from nightledger.reservations.admission import decide_book_calls
 from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
-from nightledger.sources.store import TableStore
+from nightledger.sources.store import TableStore, open_store
 from nightledger.streaming.front_desk import book_rooms_stream, reservation_calls_stream
 from tests.awkward_data import write_awkward_tables, write_tables
 from tests.one_by_one import SequentialDesk
@@ -50,10 +50,11 @@ def picked(log, *columns):
 
 
 def assert_decided_in_order(spark, folder, call_types, **options):
-    source = all_tables(spark, folder)
-    calls = source["booking_requests"].distinct()
+    store = open_store(spark, None, "admission")
+    store.start_from(all_tables(spark, folder))
+    calls = store["booking_requests"].distinct()
     cancels = calls_of_type(calls, CANCEL) if CANCEL in call_types else None
-    decided = decide_book_calls(calls_of_type(calls, BOOK), cancels, source, **options)
+    decided = decide_book_calls(calls_of_type(calls, BOOK), cancels, store.lookup, **options)
     expected = [c for c in SequentialDesk(folder, *call_types).log if c["call_type"] == BOOK]
     columns = ["request_seq", "outcome"]
     assert rows_of(decided.select(columns)) == picked(expected, *columns)

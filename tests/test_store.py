@@ -6,7 +6,7 @@ import pytest
 from nightledger.sources import store as store_module
 from nightledger.sources.scratch import scratch_space, shared_folder
 from nightledger.sources.store import Append, Draft, Replace, TableStore, Upsert
-from tests.support import rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -37,6 +37,20 @@ def test_changes_accumulate_and_small_folders_are_merged(store, frame, monkeypat
         assert rows_of(seen["state"]) == sorted((label, key) for key, label in state.items())
         assert rows_of(seen["log"]) == log
         assert len(seen.folders("state")) <= 3
+        assert rows_of(seen.lookup("state", frame(row).select("key"))) == [row]
+
+
+def test_a_small_lookup_does_not_join_the_table_to_its_updates(spark, store):
+    def labelled(label):
+        return spark.range(20_000).selectExpr(f"'{label}' AS label", "id AS key")
+
+    store.publish({"state": Replace(labelled("old"))})
+    store.publish({"state": Upsert(labelled("new"), ["key"])})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        found = store.lookup("state", spark.range(7, 8).toDF("key"))
+        assert "SortMergeJoin" in plan_of(store["state"])
+        assert "SortMergeJoin" not in plan_of(found)
+        assert rows_of(found) == [("new", 7)]
 
 
 def test_compaction_keeps_the_rows_and_leaves_old_folders_alone(store, frame):
