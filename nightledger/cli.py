@@ -18,6 +18,7 @@ from nightledger.sources.delivery_files import read_delivery
 from nightledger.sources.files import Folder
 from nightledger.sources.store import TableStore
 from nightledger.sources.tables import Source, register_views
+from nightledger.sources.warehouse import read_warehouse
 
 # How the parameters of a job are read from the command line, by their annotation.
 _PARSERS = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
@@ -43,12 +44,13 @@ _SOURCES: dict[str, Callable[[SparkSession, str], Source]] = {
     "csv": _csv_tables,
     "delivery": lambda spark, folder: {"import_lines": read_delivery(spark, folder)},
     "store": TableStore,
+    "warehouse": read_warehouse,
 }
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("source", help="the folder that holds the input")
+    shared.add_argument("source", help="the folder or catalog database that holds the input")
     shared.add_argument("--format", choices=_SOURCES, default="parquet", help="what it holds")
     shared.add_argument("--save-csv", metavar="FOLDER", help="write the result to a new folder")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")

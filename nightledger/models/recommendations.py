@@ -20,13 +20,8 @@ from nightledger.reports.facts import active_bookings
 from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import Source, read_table
 
-
-def _list_of(favourite: str) -> Column:
-    return F.struct(F.lit(False).alias("is_fallback"), F.col(favourite).alias("favourite"))
-
-
-def _most_visited_list() -> Column:
-    return F.struct(F.lit(True).alias("is_fallback"), F.lit(0).cast("bigint").alias("favourite"))
+# Places on the fallback list count from here, behind every place on a favourite's own list.
+_FALLBACK_FROM = 2**62
 
 
 def _visits(spark: SparkSession, source: Source, history_ends: date) -> DataFrame:
@@ -41,24 +36,22 @@ def _visits(spark: SparkSession, source: Source, history_ends: date) -> DataFram
     )
 
 
-def _ranked_lists(visits: DataFrame, guests: DataFrame) -> DataFrame:
-    """``list, hotel_id, place``: all lists in full, each with its best hotel in place 1."""
-    elsewhere = F.col("hotel_id") != F.col("favourite")
-    votes = [
-        (_most_visited_list(), F.col("hotel_id")),
-        (_list_of("favourite"), F.when(elsewhere, F.col("hotel_id"))),
-        (_list_of("hotel_id"), F.when(elsewhere, F.col("favourite"))),
-    ]
-    ballot = F.array(*(F.struct(on.alias("list"), vote.alias("hotel_id")) for on, vote in votes))
-    tallies = (
+def _ranked(votes: DataFrame, counted_from: int) -> DataFrame:
+    """Turn votes into each favourite's full list, with its best hotel in ``place`` 1."""
+    tallies = votes.groupBy("favourite", "hotel_id").count()
+    lists = ordered_groups(tallies, "favourite", [-F.col("count"), "hotel_id"])
+    return lists.measure(place=position()).rows.withColumn("counted_from", F.lit(counted_from))
+
+
+def _lists(visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """The list of every favourite, and the single fallback list, filed under favourite 0."""
+    links = (
         splittable_join(visits, guests, ["guest_id"])
-        .select(F.inline(ballot))
-        .where(F.col("hotel_id").isNotNull())
-        .groupBy("list", "hotel_id")
-        .count()
+        .where("hotel_id != favourite")
+        .selectExpr("stack(2, favourite, hotel_id, hotel_id, favourite) AS (favourite, hotel_id)")
     )
-    lists = ordered_groups(tallies, "list", [-F.col("count"), "hotel_id"])
-    return lists.measure(place=position()).rows.drop("count")
+    everyone = visits.withColumn("favourite", F.lit(0))
+    return _ranked(links, 0).unionByName(_ranked(everyone, _FALLBACK_FROM))
 
 
 def _page(place: str) -> Column:
@@ -79,15 +72,17 @@ def hotel_recommendations(
         F.max(F.struct("stays", "last_stay", "hotel_id"))["hotel_id"].alias("favourite"),
         (F.count("*") + top).alias("depth"),
     )
+    two_lists = f"stack(2, favourite, 0L, 0L, {_FALLBACK_FROM}L) AS (favourite, counted_from)"
+    pages = _lists(visits, guests).withColumn("page", _page("place"))
     best_first = Window.partitionBy("guest_id").orderBy("found_at")
     return (
-        guests.withColumn("list", F.explode(F.array(_list_of("favourite"), _most_visited_list())))
+        guests.selectExpr("guest_id", "depth", two_lists)
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
-        .join(_ranked_lists(visits, guests).withColumn("page", _page("place")), ["list", "page"])
+        .join(pages, ["favourite", "counted_from", "page"])
         .where("place <= depth")
         .join(visits, ["guest_id", "hotel_id"], "left_anti")
         .groupBy("guest_id", "hotel_id")
-        .agg(F.min(F.struct("list.is_fallback", "place")).alias("found_at"))
+        .agg(F.min(F.col("counted_from") + F.col("place")).alias("found_at"))
         .withColumn("suggestion_rank", F.row_number().over(best_first))
         .where(F.col("suggestion_rank") <= top)
         .select("guest_id", F.col("suggestion_rank").cast("bigint"), "hotel_id")

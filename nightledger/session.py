@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -27,11 +26,11 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
-    conf = SparkConf().setIfMissing("spark.app.name", "nightledger")
+    """Start a session with the recommended settings, overridden by ``settings``.
+
+    Leave ``master`` out under ``spark-submit``, which supplies it.
+    """
+    builder = SparkSession.builder.appName("nightledger")
     if master:
-        conf.setMaster(master)
-    for name, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()

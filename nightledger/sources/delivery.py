@@ -55,11 +55,13 @@ def _broken_rule(text: Column, declared: Column) -> Column:
     number = text.try_cast(MONEY)
     preceding_date = parse_value(field_text(declared["follows"]), "date")
     earliest = F.date_add(preceding_date, declared["min_days"])
-    return (
-        F.when((declared["minimum"] > number) | (declared["maximum"] < number), "range")
-        .when(~F.array_contains(declared["allowed"], text), "domain")
-        .when(earliest > text.try_cast("date"), "date_order")
-    )
+    out_of_range = (number < declared["minimum"]) | (declared["maximum"] < number)
+    checks = [
+        ("minimum", F.when(out_of_range, "range")),
+        ("allowed", F.when(~F.array_contains(declared["allowed"], text), "domain")),
+        ("follows", F.when(text.try_cast("date") < earliest, "date_order")),
+    ]
+    return F.coalesce(*(F.when(declared[rule].isNotNull(), check) for rule, check in checks))
 
 
 def field_text(name: Column | str, default: Column | None = None) -> Column:

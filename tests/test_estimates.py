@@ -15,13 +15,7 @@ def assert_near_percentile(estimate, point, values, tolerance):
 
 
 def test_distinct_guests(spark, tables):
-    exact = """
-        SELECT ['hotel', 'state', 'all'][1 + bit_count(grouping(state, hotel_id))],
-            state, hotel_id, count(*), count(DISTINCT guest_id)
-        FROM bookings JOIN hotels USING (hotel_id)
-        WHERE booking_status != 'cancelled'
-        GROUP BY ROLLUP (state, hotel_id)
-        HAVING count(*) > 0"""
+    exact = sql_definition("exact_distinct_guests")
     estimated = rows_of(estimates.approx_distinct_guests(spark, tables))
     for estimate, truth in zip(estimated, in_any_order(run_sql(tables, exact)), strict=True):
         assert estimate[:4] == truth[:4]
@@ -38,10 +32,7 @@ def test_spend_cutoffs(spark, tables):
 
 
 def test_payment_delay_percentiles(spark, tables):
-    exact = """
-        SELECT hotel_id, list(payment_date - booking_date)
-        FROM payments JOIN bookings USING (booking_id) JOIN hotels USING (hotel_id)
-        GROUP BY hotel_id"""
+    exact = sql_definition("all_payment_delays")
     delays = dict(run_sql(tables, exact))
     estimated = rows_of(estimates.approx_payment_delay_percentiles(spark, tables))
     assert [row[:3] for row in estimated] == [

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.definitions import sql_definition
 from nightledger.models.cancellation import cancellation_risk
 from nightledger.models.complaints import complaint_themes
 from nightledger.models.forecast import arrivals_forecast
@@ -16,10 +17,11 @@ from nightledger.models.ratings import expected_stay_rating
 from nightledger.models.recommendations import hotel_recommendations
 from nightledger.models.segments import guest_segments
 from tests.awkward_data import write_tables
-from tests.support import all_tables, in_any_order, rows_of, run_sql
+from tests.support import all_tables, rows_of, run_sql
 
-STAYS = "(FROM bookings WHERE booking_status != 'cancelled')"
-KNOWN_STAYS = f"{STAYS} JOIN guests USING (guest_id) JOIN hotels USING (hotel_id)"
+
+def defined(folder, name):
+    return run_sql(folder, sql_definition(name))
 
 
 @pytest.fixture(params=["sample_tables", "large_sample_tables"])
@@ -29,9 +31,8 @@ def realistic_tables(request):
 
 def test_every_later_booking_gets_a_probability(spark, tables):
     scored = rows_of(cancellation_risk(spark, tables))
-    later = """SELECT booking_id, booking_status = 'cancelled'
-        FROM bookings WHERE year(check_in_date) > 2024"""
-    assert [row[:2] for row in scored] == in_any_order(run_sql(tables, later))
+    later = [row[:2] for row in defined(tables, "cancellation_labels") if not row[2]]
+    assert [row[:2] for row in scored] == sorted(later)
     assert all(0 < probability < 1 for *_, probability in scored)
 
 
@@ -39,11 +40,7 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, realistic_tables):
     scored = cancellation_risk(spark, realistic_tables).toPandas()
     label, probability = scored.cancelled, scored.cancel_probability
     area_under_curve = (probability.rank()[label].mean() - (label.sum() + 1) / 2) / (~label).sum()
-    [(usual,)] = run_sql(
-        realistic_tables,
-        "SELECT avg((booking_status = 'cancelled')::INT) FROM bookings"
-        " WHERE year(check_in_date) < 2025",
-    )
+    usual = np.mean([row[1] for row in defined(realistic_tables, "cancellation_labels") if row[2]])
 
     def log_loss(guess):
         return -np.log(np.where(label, guess, 1 - guess)).mean()
@@ -64,20 +61,14 @@ def test_cancellation_risk_ignores_the_statuses_it_predicts(spark, sample_tables
 
 def test_every_later_completed_stay_gets_a_rating(spark, tables):
     predicted = rows_of(expected_stay_rating(spark, tables))
-    stays = """SELECT booking_id, count(rating) FROM bookings LEFT JOIN reviews USING (booking_id)
-        WHERE booking_status = 'completed' AND year(check_out_date) > 2024 GROUP BY ALL"""
-    assert [row[:2] for row in predicted] == in_any_order(run_sql(tables, stays))
+    assert [row[:2] for row in predicted] == sorted(defined(tables, "stays_to_rate"))
     assert all(1 <= rating <= 5 for *_, rating in predicted)
 
 
 def test_predicted_ratings_beat_the_mean(spark, realistic_tables):
     source = all_tables(spark, realistic_tables)
     held_out = expected_stay_rating(spark, source).join(source["reviews"], "booking_id").toPandas()
-    [(mean,)] = run_sql(
-        realistic_tables,
-        "SELECT avg(rating) FROM reviews JOIN bookings USING (booking_id)"
-        " WHERE year(check_out_date) < 2025",
-    )
+    [(mean,)] = defined(realistic_tables, "mean_past_rating")
 
     def error(guess):
         return math.sqrt(((held_out.rating - guess) ** 2).mean())
@@ -94,9 +85,7 @@ def test_predicted_ratings_ignore_the_reviews_they_predict(spark, sample_tables)
 
 
 def monthly_arrivals(folder):
-    counts = f"""SELECT hotel_id, date_trunc('month', check_in_date)::DATE, count(*)
-        FROM {STAYS} JOIN hotels USING (hotel_id) GROUP BY ALL"""
-    return Counter({(hotel, month): count for hotel, month, count in run_sql(folder, counts)})
+    return Counter({row[:2]: row[2] for row in defined(folder, "monthly_arrivals")})
 
 
 def test_every_hotel_with_a_history_gets_twelve_forecasts(spark, tables):
@@ -127,14 +116,8 @@ def test_forecast_ignores_the_year_it_predicts(spark, sample_tables):
 
 
 def test_segments_come_with_each_guests_habits(spark, tables):
-    habits = f"""SELECT guest_id, count(*), coalesce(sum(paid), 0),
-            avg(check_out_date - check_in_date), avg(check_in_date - booking_date)
-        FROM {STAYS} JOIN guests USING (guest_id)
-        LEFT JOIN (SELECT booking_id, sum(amount) AS paid FROM payments
-            WHERE payment_status = 'paid' GROUP BY ALL) USING (booking_id)
-        GROUP BY ALL"""
     guests = rows_of(guest_segments(spark, tables))
-    expected = np.array(in_any_order(run_sql(tables, habits)), float)
+    expected = np.array(sorted(defined(tables, "guest_habits")), float)
     np.testing.assert_allclose(np.array([row[:5] for row in guests], float), expected)
     assert {row[5] for row in guests} <= {1, 2, 3, 4}
 
@@ -150,21 +133,18 @@ def test_segments_are_compact(spark, realistic_tables):
     assert means[:, 1].argmax() == 0
 
 
-def visits(folder, condition):
-    found = defaultdict(set)
-    stays = f"SELECT guest_id, hotel_id FROM {KNOWN_STAYS} WHERE {condition}"
-    for guest, hotel in run_sql(folder, stays):
-        found[guest].add(hotel)
-    return found
+def visits(folder):
+    """Each guest's hotels in the history, their favourite among those, and their later ones."""
+    visited, favourite, later = defaultdict(set), {}, defaultdict(set)
+    for guest, hotel, is_history in defined(folder, "hotel_visits"):
+        (visited if is_history else later)[guest].add(hotel)
+        if is_history:
+            favourite[guest] = hotel
+    return visited, favourite, later
 
 
 def test_recommendations_equal_ranking_every_hotel(spark, tables):
-    visited = visits(tables, "year(check_in_date) < 2025")
-    favourites = f"""SELECT guest_id, last(hotel_id ORDER BY stays, latest, hotel_id) FROM (
-            SELECT guest_id, hotel_id, count(*) AS stays, max(check_in_date) AS latest
-            FROM {KNOWN_STAYS} WHERE year(check_in_date) < 2025 GROUP BY ALL
-        ) GROUP BY ALL"""
-    favourite = dict(run_sql(tables, favourites))
+    visited, favourite, _ = visits(tables)
     popularity = Counter(hotel for hotels in visited.values() for hotel in hotels)
     links = Counter(frozenset([favourite[g], h]) for g, hotels in visited.items() for h in hotels)
 
@@ -183,8 +163,7 @@ def test_recommendations_equal_ranking_every_hotel(spark, tables):
 
 
 def test_recommendations_beat_popularity(spark, large_sample_tables):
-    visited = visits(large_sample_tables, "year(check_in_date) < 2025")
-    later = visits(large_sample_tables, "year(check_in_date) >= 2025")
+    visited, _, later = visits(large_sample_tables)
     popularity = Counter(hotel for hotels in visited.values() for hotel in hotels)
     popular = sorted(popularity, key=lambda hotel: (-popularity[hotel], hotel))
     baseline = sum(

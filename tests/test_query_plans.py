@@ -6,7 +6,8 @@ import pytest
 
 from nightledger.catalog import JOBS
 from nightledger.reports import demand, guests, revenue, service
-from tests.support import plan_of, settings
+from nightledger.sources.warehouse import read_warehouse, write_warehouse
+from tests.support import assert_matches_sql, plan_of, settings
 
 # These end in grand totals, which gather one partial aggregate per task.
 GRAND_TOTALS = {"approx_spend_cutoffs", "stored_constraint_audit"}
@@ -38,6 +39,15 @@ def test_two_years_are_compared_in_one_scan(plan):
     assert plan(revenue.yearly_revenue_decline).count("EqualTo(payment_status,paid)") == 1
 
 
+def test_bucketed_tables_join_without_a_shuffle(spark, plan, awkward_tables, tmp_path):
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
+    write_warehouse(spark, awkward_tables, "bucketed", buckets=4)
+    report = revenue.revenue_by_hotel(spark, read_warehouse(spark, "bucketed"))
+    assert "hashpartitioning(booking_id" in plan(revenue.revenue_by_hotel)
+    assert "hashpartitioning(booking_id" not in plan_of(report)
+    assert_matches_sql(report, "revenue_by_hotel", awkward_tables)
+
+
 def test_top_lists_are_cut_before_any_shuffle(plan):
     assert "TakeOrderedAndProject" in plan(service.completed_stays_without_review)
     assert re.search(r"dense_rank\(.*\), 5, Partial", plan(guests.top_spenders_by_country))
