@@ -85,7 +85,7 @@ class FrontDesk:
 
     def _book(self, calls: DataFrame, cancels: DataFrame | None, scratch: Scratch) -> _Effects:
         books = calls_of_type(calls, BOOK)
-        decided = scratch.stage(decide_book_calls(books, cancels, self.store.lookup))
+        decided = scratch.stage(decide_book_calls(books, cancels, self.store))
         accepted = decided.where(F.col("outcome") == ACCEPTED)
         bookings = _new_bookings(accepted)
         log = decided.withColumn("amount_refunded", money(F.lit(0)))

@@ -14,7 +14,7 @@ Calls compete for two things: the nights of a room, and booking ids, which link
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,10 @@ from nightledger.operators.sweep import ROWS_PER_SWEEP, night_slots, split_earli
 from nightledger.reservations.calls import ASKED, HELD, with_asked_nights
 from nightledger.schema import TABLES
 from nightledger.sources.scratch import materialize
+from nightledger.sources.store import TableStore
 
 ACCEPTED = "accepted"
 
-# Gives the rows of the named table that match a DataFrame in that DataFrame's columns.
-Lookup = Callable[[str, DataFrame], DataFrame]
-
 _ARGUMENTS = (
     "booking_id",
     "guest_id",
@@ -62,7 +60,7 @@ _ADMITTED, _BLOCKED, _REFUSED, _UNDECIDED = range(4)
 def decide_book_calls(
     books: DataFrame,
     cancels: DataFrame | None,
-    lookup: Lookup,
+    tables: TableStore,
     rows_per_sweep: int = ROWS_PER_SWEEP,
 ) -> DataFrame:
     """Add each distinct book call's ``outcome``, given the cancel calls served among them.
@@ -71,7 +69,7 @@ def decide_book_calls(
     ``invalid`` (dates, amount or party size), ``duplicate`` (the id is taken), ``unknown``
     (guest, hotel or room) and ``accepted``.
     """
-    screened = materialize(_screen(books, cancels, lookup))
+    screened = materialize(_screen(books, cancels, tables))
     contenders = screened.where("NOT missing AND NOT room_taken").withColumn(
         "eligible", F.expr("NOT (invalid OR id_stored OR unknown)")
     )
@@ -95,9 +93,18 @@ def decide_book_calls(
     )
 
 
-def _stored_stays(books: DataFrame, cancels: DataFrame | None, lookup: Lookup) -> DataFrame:
-    """Per room asked for and pair of dates, the call until which stored bookings hold it."""
-    stays = lookup("bookings", books.select("room_id")).where(~is_cancelled())
+def _stored_stays(books: DataFrame, cancels: DataFrame | None, tables: TableStore) -> DataFrame:
+    """Per room and pair of dates, the call until which stored bookings hold it.
+
+    Most of the history lies outside the period that a room is asked for, and is dropped first.
+    """
+    periods = books.groupBy("room_id").agg(
+        F.min("asked_from").alias("asked_from"), F.max("asked_until").alias("asked_until")
+    )
+    in_period = F.expr("check_in_date < asked_until AND asked_from < check_out_date")
+    stays = tables.narrowed(
+        "bookings", lambda rows: splittable_join(rows, periods, ["room_id"], "left_semi", in_period)
+    ).where(~is_cancelled())
     released_at = F.lit(_NEVER)
     if cancels is not None:
         first_cancels = cancels.groupBy("booking_id").agg(F.min("request_seq").alias("cancel_seq"))
@@ -106,12 +113,12 @@ def _stored_stays(books: DataFrame, cancels: DataFrame | None, lookup: Lookup) -
     return stays.groupBy("room_id", *HELD).agg(F.max(released_at).alias("held_until"))
 
 
-def _stored_ids(books: DataFrame, lookup: Lookup) -> DataFrame:
+def _stored_ids(books: DataFrame, tables: TableStore) -> DataFrame:
     """Per call, a flag ``in_TABLE`` for each table of ``_KEY_ARGUMENTS``."""
     found, pairs, flags = [], [], []
     for number, (table, argument) in enumerate(_KEY_ARGUMENTS.items()):
         key = TABLES[table].key
-        rows = lookup(table, books.select(F.col(argument).alias(key)))
+        rows = tables.lookup(table, books.select(F.col(argument).alias(key)))
         found.append(rows.selectExpr(f"{number} AS table_no", f"{key} AS id"))
         pairs.append(f"{number}, {argument}")
         flags.append(F.expr(f"bool_or(table_no = {number}) AS in_{table}"))
@@ -124,14 +131,15 @@ def _stored_ids(books: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
-def _screen(books: DataFrame, cancels: DataFrame | None, lookup: Lookup) -> DataFrame:
+def _screen(books: DataFrame, cancels: DataFrame | None, tables: TableStore) -> DataFrame:
     """Add the flags ``missing``, ``room_taken``, ``invalid``, ``id_stored`` and ``unknown``."""
-    held = _stored_stays(books, cancels, lookup)
+    calls = with_asked_nights(books)
+    held = _stored_stays(calls, cancels, tables)
     longest_hold = F.max("held_until").alias("held_until")
     any_null = " OR ".join(f"{argument} IS NULL" for argument in _ARGUMENTS)
     return (
-        with_overlap_totals(with_asked_nights(books), held, "room_id", ASKED, HELD, longest_hold)
-        .join(_stored_ids(books, lookup), "request_seq", "left")
+        with_overlap_totals(calls, held, "room_id", ASKED, HELD, longest_hold)
+        .join(_stored_ids(books, tables), "request_seq", "left")
         .selectExpr(
             *books.columns,
             *ASKED,

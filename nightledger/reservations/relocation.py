@@ -146,12 +146,15 @@ def _rehouse(displaced: DataFrame, calendars: DataFrame, rows_per_sweep: int) ->
 
 
 def _first_fit(rows: list) -> Iterator[int | None]:
-    """Give each seeker the wing's lowest free room. The rooms' own stays come before them."""
+    """Give each seeker the wing's lowest free room. The rooms' own stays come before them.
+
+    A set of rooms is an integer with a bit per room, so all rooms are tried at once.
+    """
     room_ids = sorted({row.room_id for row in rows if row.booking_id is None})
-    bit_of = {room_id: 1 << place for place, room_id in enumerate(room_ids)}
-    rooms_taken = defaultdict(int)
+    place_of = {room_id: place for place, room_id in enumerate(room_ids)}
+    all_rooms, rooms_taken = (1 << len(room_ids)) - 1, defaultdict(int)
     for row, slots in zip(rows, _slots(rows)):
-        free = bit_of[row.room_id] if row.booking_id is None else (1 << len(room_ids)) - 1
+        free = 1 << place_of[row.room_id] if row.booking_id is None else all_rooms
         for slot in slots:
             free &= ~rooms_taken[slot]
         lowest = free & -free

@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
@@ -60,6 +60,7 @@ class Upsert:
 
 
 Change = Replace | Append | Upsert
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -105,14 +106,18 @@ class TableStore(Mapping[str, DataFrame]):
         return len(self._listings | self._initial)
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
-        """The rows of a table that match ``wanted`` in its columns, which no update may change.
+        """The rows of a table that match ``wanted`` in its columns; see :meth:`narrowed`."""
+        return self.narrowed(name, lambda rows: matching(rows, wanted, wanted.columns))
 
-        The files are narrowed first and their versions merged afterwards, so looking up a few
-        rows shuffles neither the table nor its accumulated updates.
+    def narrowed(self, name: str, narrow: Narrowing) -> DataFrame:
+        """The rows of a table that ``narrow`` keeps, judging by columns that no update changes.
+
+        The files are narrowed first and their versions merged afterwards, so finding a few rows
+        shuffles neither the table nor its accumulated updates.
         """
         if name not in self._listings:
-            return matching(self._initial[name], wanted, wanted.columns)
-        return self._scan(self._listings[name], self._listings[name].folders, wanted)
+            return narrow(self._initial[name])
+        return self._scan(self._listings[name], self._listings[name].folders, narrow)
 
     def publish(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes side by side and make them visible together."""
@@ -134,11 +139,12 @@ class TableStore(Mapping[str, DataFrame]):
         return [f"{self.path}/{folder}" for folder in self._listings[name].folders]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that this version does not use, for a retention job to expire."""
+        """Folders that neither this version nor a later one uses, for retention to expire."""
         found = {
             f"{self.path}/{table}/{name}"
             for table in self._listings
             for name in self._folder.names(f"{table}/*")
+            if name < f"{self.version + 1:010d}"
         }
         return sorted(found.difference(*map(self.folders, self._listings)))
 
@@ -154,19 +160,18 @@ class TableStore(Mapping[str, DataFrame]):
         return bisect_left(range(1, beyond), True, key=absent)
 
     def _scan(
-        self, listing: _Listing, folders: list[str], wanted: DataFrame | None = None
+        self, listing: _Listing, folders: list[str], narrow: Narrowing = lambda rows: rows
     ) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if listing.format == "csv":
             stored = read_csv(self.spark, paths, listing.ddl)
         else:
             stored = self.spark.read.schema(listing.ddl).parquet(*paths)
-        has_versions = listing.key and len(folders) > 1
+        if not listing.key or len(folders) == 1:
+            return narrow(stored)
         # A table's paths differ first in their version number, so they sort by age.
-        rows = stored.withColumn("_path", F.col("_metadata.file_path")) if has_versions else stored
-        if wanted is not None:
-            rows = matching(rows, wanted, wanted.columns)
-        return latest_per_key(rows, listing.key, "_path").drop("_path") if has_versions else rows
+        versions = narrow(stored.withColumn("_path", F.col("_metadata.file_path")))
+        return latest_per_key(versions, listing.key, "_path").drop("_path")
 
     def _read(self, listing: _Listing) -> DataFrame:
         first, *later = listing.folders

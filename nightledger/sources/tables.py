@@ -14,6 +14,9 @@ from nightledger.sources.files import Folder
 # A folder holding ``NAME.parquet`` for each table, or the DataFrames themselves by name.
 Source = str | Mapping[str, DataFrame]
 
+# A stream works off a backlog in micro-batches of this size, so a stop loses little progress.
+BATCH_BYTES = 64 * 2**30
+
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A stored table or a whole feed, with its declared schema."""
@@ -22,12 +25,17 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.schema(ddl_of(name)).parquet(f"{source}/{name}.parquet")
 
 
-def read_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+def read_stream(
+    spark: SparkSession, source: Source, name: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """A feed as a stream: the files landing in its folder, or the mapping's own stream."""
     if isinstance(source, Mapping):
         return source[name]
+    reader = spark.readStream.schema(ddl_of(name))
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses a plain path to a single file, but takes a glob that matches one.
-    return spark.readStream.schema(ddl_of(name)).parquet(f"{source}/{{{name}}}.parquet")
+    return reader.parquet(f"{source}/{{{name}}}.parquet")
 
 
 def register_views(spark: SparkSession, source: Source) -> None:

@@ -20,12 +20,18 @@ from nightledger.sources.tables import Source, read_stream
 from nightledger.streaming.runner import run_stream
 
 
+def _serve_stream(desk: FrontDesk, source: Source, every: str | None) -> None:
+    # Files that have piled up need not be in serving order, so they form a single micro-batch.
+    calls = read_stream(desk.store.spark, source, "booking_requests", batch_bytes=None)
+    run_stream(calls, desk.store, desk.serve, every)
+
+
 def book_rooms_stream(
     spark: SparkSession, source: Source, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Admit or reject book calls, remembering the nights and ids taken. Decisions are final."""
     desk = FrontDesk(source, open_store(spark, output, "front-desk"), [BOOK])
-    run_stream(read_stream(spark, source, "booking_requests"), desk.store, desk.serve, every)
+    _serve_stream(desk, source, every)
     accepted = (F.col("outcome") == ACCEPTED).alias("accepted")
     return desk.store["call_log"].select("request_seq", "booking_id", "room_id", accepted)
 
@@ -36,7 +42,7 @@ def cancel_bookings_stream(
     """Cancel bookings as calls arrive, in any order, and return the ledger of refunds."""
     store = open_store(spark, output, "front-desk")
     desk = FrontDesk(source, store, [CANCEL], tables=["bookings", "payments"])
-    run_stream(read_stream(spark, source, "booking_requests"), store, desk.serve, every)
+    _serve_stream(desk, source, every)
     ledger = store["refunds"]
     return ledger.select("payment_id", "booking_id", "hotel_id", "amount", "payment_method")
 
@@ -47,7 +53,7 @@ def reservation_calls_stream(
     """Serve book and cancel calls, and return each room's status, bookings and takings."""
     store = open_store(spark, output, "front-desk")
     desk = FrontDesk(source, store)
-    run_stream(read_stream(spark, source, "booking_requests"), store, desk.serve, every)
+    _serve_stream(desk, source, every)
     per_room = (
         store["bookings"]
         .join(paid_per_booking(store["payments"]), "booking_id", "left")

@@ -13,9 +13,12 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from nightledger.sources.files import Folder
 from nightledger.sources.scratch import Scratch, scratch_space
 from nightledger.sources.store import Change, TableStore
 
+_PROGRESS = "_stream"
+
 
 def run_stream(
     stream: DataFrame,
@@ -28,6 +31,9 @@ def run_stream(
     Returns once all input that was available at the start is processed. With an interval such as
     ``every="1 minute"`` it keeps going until the query is stopped. A store follows one stream.
     """
+    if store.last_batch_id >= 0 and not Folder(store.spark, store.path).has(_PROGRESS):
+        # Spark would number the micro-batches from 0 again, and new ones would be skipped.
+        raise RuntimeError(f"{store.path} follows a stream, but its {_PROGRESS} folder is missing")
 
     def publish(batch: DataFrame, batch_id: int | None) -> None:
         with scratch_space(store.spark) as scratch:
@@ -39,7 +45,7 @@ def run_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.path}/_stream")
+        .option("checkpointLocation", f"{store.path}/{_PROGRESS}")
         .foreachBatch(publish)
         .trigger(**trigger)
         .start()

@@ -62,11 +62,11 @@ def write_tables(folder: Path, **rows: Sequence[Sequence]) -> str:
     return str(folder)
 
 
-def write_awkward_tables(folder: Path, seed: int, stored_bookings: int = 400) -> str:
+def write_awkward_tables(folder: Path, seed: int) -> str:
     dice = _Dice(seed)
     return write_tables(
         folder,
-        **_stored_tables(dice, stored_bookings),
+        **_stored_tables(dice),
         booking_requests=dice.with_repeats([_call(dice, 3 * n) for n in range(500)]),
         booking_changes=dice.with_repeats([_change(dice, 7 * n) for n in range(400)]),
         import_lines=_delivery(dice),
@@ -106,7 +106,7 @@ class _Dice(random.Random):
         return rows
 
 
-def _stored_tables(dice: _Dice, bookings: int) -> dict[str, list]:
+def _stored_tables(dice: _Dice) -> dict[str, list]:
     pick, skewed_id = dice.pick, dice.skewed_id
     makers = {
         "hotels": (
@@ -157,7 +157,7 @@ def _stored_tables(dice: _Dice, bookings: int) -> dict[str, list]:
             ),
         ),
         "bookings": (
-            bookings,
+            400,
             lambda: (
                 skewed_id(90),
                 skewed_id(12),

@@ -1,5 +1,6 @@
 """Parallel serving gives the same outcomes and tables as serving the calls one by one."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from nightledger.reservations.admission import decide_book_calls
 from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
 from nightledger.sources.store import TableStore, open_store
 from nightledger.streaming.front_desk import book_rooms_stream, reservation_calls_stream
-from tests.awkward_data import write_awkward_tables, write_tables
+from tests.awkward_data import write_tables
 from tests.one_by_one import SequentialDesk
 from tests.support import (
     all_tables,
@@ -54,7 +55,7 @@ def assert_decided_in_order(spark, folder, call_types, **options):
     store.start_from(all_tables(spark, folder))
     calls = store["booking_requests"].distinct()
     cancels = calls_of_type(calls, CANCEL) if CANCEL in call_types else None
-    decided = decide_book_calls(calls_of_type(calls, BOOK), cancels, store.lookup, **options)
+    decided = decide_book_calls(calls_of_type(calls, BOOK), cancels, store, **options)
     expected = [c for c in SequentialDesk(folder, *call_types).log if c["call_type"] == BOOK]
     columns = ["request_seq", "outcome"]
     assert rows_of(decided.select(columns)) == picked(expected, *columns)
@@ -171,10 +172,20 @@ def test_one_id_booked_and_cancelled_all_over_the_hotel(spark, tmp_path, many_pa
     assert_decided_in_order(spark, small_hotel(tmp_path, calls), [BOOK, CANCEL])
 
 
-@pytest.mark.parametrize(("seed", "call_types"), [(2, [BOOK]), (3, [BOOK, CANCEL])])
-def test_busy_rooms_served_in_portions_give_the_same_outcomes(spark, tmp_path, seed, call_types):
-    folder = write_awkward_tables(tmp_path, seed, stored_bookings=15)
-    assert_decided_in_order(spark, folder, call_types, rows_per_sweep=24)
+@pytest.mark.parametrize("call_types", [[BOOK], [BOOK, CANCEL]])
+def test_busy_rooms_served_in_portions_give_the_same_outcomes(spark, tmp_path, call_types):
+    # A hundred interleaved scrambles, each over a few rooms, ids and nights of its own.
+    dice, calls = random.Random(5), []
+    for scramble in range(100):
+        rooms, ids, days = dice.randint(1, 3), dice.randint(3, 25), dice.randint(2, 12)
+        cancel_share = dice.choice([0, 0.2, 0.5])
+        for _ in range(30):
+            booking_id = 100 * scramble + dice.randrange(ids)
+            room_id = 3 * scramble + dice.randrange(rooms)
+            call = book(booking_id, room_id, dice.randrange(days), dice.choice([1, 2, 3, 5, 0]))
+            calls.append(cancel(booking_id) if dice.random() < cancel_share else call)
+    dice.shuffle(calls)
+    assert_decided_in_order(spark, small_hotel(tmp_path, calls), call_types, rows_per_sweep=6)
 
 
 def test_a_stopped_job_publishes_nothing_and_a_restart_finishes_it(spark, awkward_tables, tmp_path):

@@ -77,6 +77,7 @@ def test_a_draft_is_invisible_and_readers_keep_their_version(store, frame):
     reader, draft = reopened(store), Draft(store)
     draft.write("state", Replace(frame(("second", 1))))
     assert rows_of(reopened(store)["state"]) == [("first", 1)]
+    assert reader.superseded_folders() == []
     draft.publish()
     assert rows_of(reopened(store)["state"]) == [("second", 1)]
     assert rows_of(reader["state"]) == [("first", 1)]

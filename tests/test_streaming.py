@@ -1,5 +1,7 @@
 """Streams give the same result in several micro-batches, with stops in between, as in one."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -89,6 +91,34 @@ def test_a_feed_folder_without_files_gives_an_empty_table(spark, tmp_path):
     assert change_feed.daily_activity_stream(spark, str(tmp_path)).collect() == []
 
 
+def test_a_store_that_lost_its_stream_progress_is_refused(spark, awkward_tables, tmp_path):
+    TableStore(spark, str(tmp_path)).publish({}, batch_id=5)
+    with pytest.raises(RuntimeError, match="missing"):
+        change_feed.daily_activity_stream(spark, awkward_tables, str(tmp_path))
+
+
+def test_a_running_stream_publishes_files_as_they_land(spark, awkward_tables, tmp_path):
+    landing, output = tmp_path / "booking_changes.parquet", str(tmp_path / "output")
+    landing.mkdir()
+    deadline = time.monotonic() + 120
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(
+            change_feed.daily_activity_stream, spark, str(tmp_path), output, "200 milliseconds"
+        )
+        try:
+            for number, rows in enumerate(unordered_portions(awkward_tables, "booking_changes")):
+                pq.write_table(rows, landing / "_incomplete")
+                (landing / "_incomplete").rename(landing / f"{number}.parquet")
+                while TableStore(spark, output).last_batch_id < number:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_matches_sql(job.result(), "daily_activity_stream", awkward_tables)
+
+
 def test_a_feed_may_be_a_folder_of_files(spark, awkward_tables, tmp_path):
     changes = all_tables(spark, awkward_tables)["booking_changes"]
     changes.repartition(3).write.parquet(str(tmp_path / "booking_changes.parquet"))
