@@ -17,7 +17,7 @@ from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.delivery_files import read_delivery
 from nightledger.sources.files import Folder
 from nightledger.sources.store import TableStore
-from nightledger.sources.tables import Source, register_views
+from nightledger.sources.tables import Source, read_tables, register_views
 from nightledger.sources.warehouse import read_warehouse
 
 # How the parameters of a job are read from the command line, by their annotation.
@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("source", help="the folder or catalog database that holds the input")
     shared.add_argument("--format", choices=_SOURCES, default="parquet", help="what it holds")
+    shared.add_argument("--updates", metavar="STORE", help="a store whose tables take precedence")
     shared.add_argument("--save-csv", metavar="FOLDER", help="write the result to a new folder")
     shared.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
@@ -83,6 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_csv, rows = (options.pop(name) for name in ("job", "save_csv", "rows"))
     spark = SparkSession.getActiveSession() or build_session()
     source = _SOURCES[options.pop("format")](spark, options.pop("source"))
+    if updates := options.pop("updates"):
+        source = {**read_tables(spark, source), **TableStore(spark, updates)}
     result = job(spark, source, **options)
     if save_csv:
         write_csv(result, save_csv)

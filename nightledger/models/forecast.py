@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,8 +13,9 @@ from nightledger.reports.facts import REPORT_YEAR, active_bookings, with_hotel
 from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import Source
 
-# The weight of a year of history relative to the year after it.
+# The weight of a year of history relative to the year after it, and the age at which it has none.
 _MEMORY = 0.8
+_MEMORY_YEARS = 20
 # The weight of the two adjacent months in the estimate of a month's season.
 _NEIGHBOUR_WEIGHT = 0.75
 # Imaginary arrivals that follow the platform's seasons, to steady a short history.
@@ -89,9 +91,10 @@ def arrivals_forecast(spark: SparkSession, source: Source, year: int = REPORT_YE
     months = materialize(_hotel_months(spark, source, year))
     platform = _fit_platform(months.where("month < 0"))
 
-    def over_past_years(term) -> Column:
+    def over_past_years(term: Callable[[Column], Column]) -> Column:
         """Sum ``term(years_ago)`` over the years in which the hotel was open in this month."""
-        years = F.sequence(F.lit(0), F.expr("int((calendar_month - opened) div 12)"))
+        years_open = F.expr("int((calendar_month - opened) div 12)")
+        years = F.sequence(F.lit(0), F.least(years_open, F.lit(_MEMORY_YEARS)))
         return F.aggregate(
             F.array_remove(years, 0),
             F.lit(0.0),

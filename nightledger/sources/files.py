@@ -52,13 +52,19 @@ class Folder:
         finally:
             stream.close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a file. An existing one is never replaced."""
+        if self.has(new_name):
+            raise FileExistsError(f"{self._child(new_name)} exists already")
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {self._child(name)} to {new_name}")
+
     def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole, by renaming. An existing one is never replaced."""
-        pending = self._child(f"_pending-{uuid.uuid4().hex}")
-        stream = self._files.create(pending, False)
+        """Make a new file appear whole, by writing it under another name first."""
+        pending = f"{name}.pending-{uuid.uuid4().hex}"
+        stream = self._files.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(pending, self._child(name)):
-            raise FileExistsError(f"{self._child(name)} was written by someone else")
+        self.rename(pending, name)

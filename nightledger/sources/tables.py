@@ -38,14 +38,19 @@ def read_stream(
     return reader.parquet(f"{source}/{{{name}}}.parquet")
 
 
+def read_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """All tables and feeds that ``source`` holds, as a mapping to combine with other tables."""
+    if isinstance(source, Mapping):
+        return dict(source)
+    files = Folder(spark, source)
+    present = [name for name in (*TABLES, *FEEDS) if files.has(f"{name}.parquet")]
+    return {name: read_table(spark, source, name) for name in present}
+
+
 def register_views(spark: SparkSession, source: Source) -> None:
     """Make the tables and feeds that ``source`` holds available to ``spark.sql`` by name."""
-    names = source
-    if not isinstance(source, Mapping):
-        files = Folder(spark, source)
-        names = [name for name in (*TABLES, *FEEDS) if files.has(f"{name}.parquet")]
-    for name in names:
-        read_table(spark, source, name).createOrReplaceTempView(name)
+    for name, rows in read_tables(spark, source).items():
+        rows.createOrReplaceTempView(name)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], ddl: str) -> DataFrame:

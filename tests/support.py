@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.definitions import sql_definition
 from nightledger.schema import FEEDS, TABLES
 from nightledger.sources.store import Draft, TableStore
-from nightledger.sources.tables import read_table
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -33,10 +32,6 @@ def run_sql(folder: str, statement: str) -> list[tuple]:
     return connect(folder).sql(statement).fetchall()
 
 
-def all_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, folder, name) for name in [*TABLES, *FEEDS]}
-
-
 def records(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 

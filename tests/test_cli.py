@@ -42,7 +42,7 @@ def test_load_files_then_report_and_query(csv_folder, tmp_path, capsys):
     store, saved = str(tmp_path / "store"), tmp_path / "revenue"
     main(["load_csv_tables", csv_folder, "--format", "delivery", "--output", store])
     main(["revenue_by_hotel", store, "--format", "store", "--save-csv", str(saved)])
-    [part] = saved.glob("part-*")
+    [part] = saved.glob("*.csv")
     assert part.read_bytes() == b'hotel_id,name,total_revenue\r\n1,"Alder, Inn",293.70\r\n'
 
     statement = "SELECT csv_line, reason FROM quarantine"
@@ -56,6 +56,18 @@ def test_report_with_a_parameter_straight_from_csv(csv_folder, capsys):
     assert "|0.82" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_queries_see_what_the_front_desk_published(awkward_tables, tmp_path, capsys):
+    main(["cancel_bookings", awkward_tables, "--output", str(tmp_path)])
+    still_paid = """SELECT count(*) = 0 AS none_left FROM payments WHERE payment_status = 'paid'
+        AND booking_id IN (SELECT booking_id FROM bookings JOIN booking_requests USING (booking_id)
+            WHERE call_type = 'cancel')"""
+    main(["sql", awkward_tables, "--statement", still_paid])
+    assert "|false" in capsys.readouterr().out
+    main(["sql", awkward_tables, "--statement", still_paid, "--updates", str(tmp_path)])
+    assert "|true" in capsys.readouterr().out
+
+
 def test_records_are_found_across_file_splits_and_after_a_stray_quote(
     spark, tmp_path, many_partitions
 ):

@@ -12,11 +12,11 @@ from nightledger.plans.change_feed import merge_booking_changes
 from nightledger.reservations.admission import decide_book_calls
 from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
 from nightledger.sources.store import TableStore, open_store
+from nightledger.sources.tables import read_tables
 from nightledger.streaming.front_desk import book_rooms_stream, reservation_calls_stream
 from tests.awkward_data import write_tables
 from tests.one_by_one import SequentialDesk
 from tests.support import (
-    all_tables,
     assert_same_desk,
     in_any_order,
     rows_of,
@@ -52,7 +52,7 @@ def picked(log, *columns):
 
 def assert_decided_in_order(spark, folder, call_types, **options):
     store = open_store(spark, None, "admission")
-    store.start_from(all_tables(spark, folder))
+    store.start_from(read_tables(spark, folder))
     calls = store["booking_requests"].distinct()
     cancels = calls_of_type(calls, CANCEL) if CANCEL in call_types else None
     decided = decide_book_calls(calls_of_type(calls, BOOK), cancels, store, **options)
@@ -189,7 +189,7 @@ def test_busy_rooms_served_in_portions_give_the_same_outcomes(spark, tmp_path, c
 
 
 def test_a_stopped_job_publishes_nothing_and_a_restart_finishes_it(spark, awkward_tables, tmp_path):
-    source, output = all_tables(spark, awkward_tables), str(tmp_path)
+    source, output = read_tables(spark, awkward_tables), str(tmp_path)
     early = source["booking_requests"].where(F.col("request_seq") < 700)
     before = front_desk.serve_all_calls(
         spark, {**source, "booking_requests": early}, output, BOOK, CANCEL
@@ -204,6 +204,6 @@ def test_a_stopped_job_publishes_nothing_and_a_restart_finishes_it(spark, awkwar
 
 def test_emitted_changes_rebuild_the_bookings(spark, awkward_tables):
     store = front_desk.serve_all_calls(spark, awkward_tables, None, BOOK, CANCEL)
-    follower = {**all_tables(spark, awkward_tables), "booking_changes": store["booking_changes"]}
+    follower = {**read_tables(spark, awkward_tables), "booking_changes": store["booking_changes"]}
     rebuilt = merge_booking_changes(spark, follower).drop("last_seq")
     assert rows_of(rebuilt) == rows_of(store["bookings"])

@@ -14,9 +14,9 @@ from nightledger.reports.suite import REPORTS
 from nightledger.schema import TABLES
 from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.store import TableStore
+from nightledger.sources.tables import read_tables
 from tests.awkward_data import ODD_TEXTS
 from tests.support import (
-    all_tables,
     assert_matches_sql,
     final_plan,
     records,
@@ -33,7 +33,7 @@ def contents(spark, output):
 def csv_records(folder):
     """The headers and the records of a CSV folder, read without Spark."""
     headers, found = set(), []
-    for part in sorted(Path(folder).glob("part-*")):
+    for part in sorted(Path(folder).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             rows = list(csv.reader(lines, strict=True))
         headers.update(map(tuple, rows[:1]))
@@ -44,7 +44,7 @@ def csv_records(folder):
 def test_csv_form(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " x "), (4, 'a,"b"'), (5, "a\nb"), (6, "c\\")]
     write_csv(spark.createDataFrame(rows, "n int, text string").coalesce(1), str(tmp_path / "out"))
-    [part] = (tmp_path / "out").glob("part-*")
+    [part] = (tmp_path / "out").glob("*.csv")
     assert part.read_bytes() == (
         b'n,text\r\n1,\r\n2,""\r\n3, x \r\n4,"a,""b"""\r\n5,"a\nb"\r\n6,c\\\r\n'
     )
@@ -132,7 +132,7 @@ def test_only_accepted_files_are_staged(spark, sample_tables, tmp_path):
 
 @pytest.mark.parametrize("job", [change_feed.merge_booking_changes, change_feed.sync_room_status])
 def test_the_feed_may_be_applied_newest_first_and_again(spark, awkward_tables, tmp_path, job):
-    source = all_tables(spark, awkward_tables)
+    source = read_tables(spark, awkward_tables)
     for portion in ("seq >= 2000", "seq < 1000", "seq < 2000", "seq < 1000"):
         changes = source["booking_changes"].where(portion)
         result = job(spark, {**source, "booking_changes": changes}, str(tmp_path))
@@ -140,7 +140,7 @@ def test_the_feed_may_be_applied_newest_first_and_again(spark, awkward_tables, t
 
 
 def test_refunds_are_subtracted_once(spark, awkward_tables, tmp_path):
-    source = all_tables(spark, awkward_tables)
+    source = read_tables(spark, awkward_tables)
     for portion in ("request_seq > 900", "true", "true"):
         calls = source["booking_requests"].where(portion)
         result = marts.refresh_revenue_after_refunds(

@@ -16,8 +16,9 @@ from nightledger.models.forecast import arrivals_forecast
 from nightledger.models.ratings import expected_stay_rating
 from nightledger.models.recommendations import hotel_recommendations
 from nightledger.models.segments import guest_segments
+from nightledger.sources.tables import read_tables
 from tests.awkward_data import write_tables
-from tests.support import all_tables, rows_of, run_sql
+from tests.support import rows_of, run_sql
 
 
 def defined(folder, name):
@@ -50,7 +51,7 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, realistic_tables):
 
 
 def test_cancellation_risk_ignores_the_statuses_it_predicts(spark, sample_tables):
-    bookings = all_tables(spark, sample_tables)["bookings"]
+    bookings = read_tables(spark, sample_tables)["bookings"]
     status = F.when(F.year("check_in_date") > 2024, "cancelled").otherwise(F.col("booking_status"))
     before, after = (
         rows_of(cancellation_risk(spark, {"bookings": rows}).drop("cancelled"))
@@ -66,7 +67,7 @@ def test_every_later_completed_stay_gets_a_rating(spark, tables):
 
 
 def test_predicted_ratings_beat_the_mean(spark, realistic_tables):
-    source = all_tables(spark, realistic_tables)
+    source = read_tables(spark, realistic_tables)
     held_out = expected_stay_rating(spark, source).join(source["reviews"], "booking_id").toPandas()
     [(mean,)] = defined(realistic_tables, "mean_past_rating")
 
@@ -77,7 +78,7 @@ def test_predicted_ratings_beat_the_mean(spark, realistic_tables):
 
 
 def test_predicted_ratings_ignore_the_reviews_they_predict(spark, sample_tables):
-    source = all_tables(spark, sample_tables)
+    source = read_tables(spark, sample_tables)
     before = expected_stay_rating(spark, source)
     others = source["reviews"].join(before, "booking_id", "left_anti")
     after = expected_stay_rating(spark, {**source, "reviews": others})
@@ -106,7 +107,7 @@ def test_forecast_beats_repeating_last_year(spark, realistic_tables):
 
 
 def test_forecast_ignores_the_year_it_predicts(spark, sample_tables):
-    source = all_tables(spark, sample_tables)
+    source = read_tables(spark, sample_tables)
     past_only = {**source, "bookings": source["bookings"].where(F.year("check_in_date") < 2025)}
     before, after = (
         rows_of(arrivals_forecast(spark, given).drop("actual_arrivals"))

@@ -9,10 +9,10 @@ import pytest
 
 from nightledger.schema import ddl_of
 from nightledger.sources.store import TableStore
+from nightledger.sources.tables import read_tables
 from nightledger.streaming import change_feed, delivery, front_desk, revenue
 from tests.one_by_one import SequentialDesk
 from tests.support import (
-    all_tables,
     assert_matches_sql,
     assert_same_desk,
     stop_after_publishing,
@@ -25,7 +25,7 @@ def run_with_stops(spark, job, folder, feed, portions, work: Path):
     landing, output = work / "landing", str(work / "output")
     landing.mkdir()
     stream = spark.readStream.schema(ddl_of(feed)).option("maxFilesPerTrigger", 1)
-    source = {**all_tables(spark, folder), feed: stream.parquet(str(landing))}
+    source = {**read_tables(spark, folder), feed: stream.parquet(str(landing))}
 
     pq.write_table(portions[0], landing / "0.parquet")
     job(spark, source, output)
@@ -120,7 +120,7 @@ def test_a_running_stream_publishes_files_as_they_land(spark, awkward_tables, tm
 
 
 def test_a_feed_may_be_a_folder_of_files(spark, awkward_tables, tmp_path):
-    changes = all_tables(spark, awkward_tables)["booking_changes"]
+    changes = read_tables(spark, awkward_tables)["booking_changes"]
     changes.repartition(3).write.parquet(str(tmp_path / "booking_changes.parquet"))
     result = change_feed.daily_activity_stream(spark, str(tmp_path))
     assert_matches_sql(result, "daily_activity_stream", awkward_tables)
