@@ -66,20 +66,23 @@ def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
     return rows.where(reason.isNotNull()).select("line_id", "reason")
 
 
-def _write_tables(lines: DataFrame, draft: Draft) -> None:
-    """Write the tables, parents first, and the quarantine of all lines left out."""
+def _sort_out(lines: DataFrame, draft: Draft, write_tables: bool) -> None:
+    """Check the tables, parents first, and write the quarantine of all lines left out."""
+    loaded, refusals = {}, {}
     with scratch_space(draft.spark) as scratch:
         judged = scratch.stage(judge_lines(lines), partition_by="table_name")
 
         def load(name: str) -> DataFrame:
             rows = typed_rows(judged, TABLES[name], "line_id")
-            refused = scratch.stage(_refusals(rows, TABLES[name], draft))
-            draft.write(name, Replace(rows.join(refused, "line_id", "left_anti").drop("line_id")))
-            return refused
+            refusals[name] = scratch.stage(_refusals(rows, TABLES[name], loaded))
+            accepted = rows.join(refusals[name], "line_id", "left_anti").drop("line_id")
+            if not write_tables:
+                return accepted
+            draft.write(name, Replace(accepted))
+            return draft[name]
 
-        refusals = {}
         for wave in _load_waves():
-            refusals.update(concurrently(draft.spark, load, wave))
+            loaded.update(concurrently(draft.spark, load, wave))
         quarantine = (
             judged.join(union_all(refusals.values()), "line_id", "left")
             .withColumn("reason", F.coalesce("fault", "reason"))
@@ -120,7 +123,7 @@ def load_delivery(lines: DataFrame, draft: Draft) -> DataFrame:
     ``duplicate_key`` and ``duplicate_email``. Of repeated values the earliest line stays, and
     the children of a rejected line are orphans.
     """
-    _write_tables(lines, draft)
+    _sort_out(lines, draft, write_tables=True)
     return _verified_counts(lines, draft)
 
 
@@ -135,9 +138,9 @@ def load_csv_tables(spark: SparkSession, source: Source, output: str | None = No
 def load_rejected_lines(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Run the load and list its quarantine: the lines that the sender has to repair, and why."""
-    draft = Draft(open_store(spark, output, "load"))
-    load_delivery(read_table(spark, source, "import_lines"), draft)
+    """A dry run of the load, publishing only its quarantine: the lines to repair, and why."""
+    draft = Draft(open_store(spark, output, "quarantine"))
+    _sort_out(read_table(spark, source, "import_lines"), draft, write_tables=False)
     draft.publish()
     return draft["quarantine"].select("line_id", "table_name", "reason")
 

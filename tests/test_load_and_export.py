@@ -110,6 +110,12 @@ def test_a_load_is_consistent_and_repeatable(spark, awkward_tables, empty_tables
     assert contents(spark, tmp_path) == loaded
 
 
+def test_a_dry_run_replaces_only_the_quarantine(spark, awkward_tables, empty_tables, tmp_path):
+    assert not load.load_rejected_lines(spark, awkward_tables, str(tmp_path)).isEmpty()
+    load.load_rejected_lines(spark, empty_tables, str(tmp_path))
+    assert contents(spark, tmp_path) == {"quarantine": []}
+
+
 def test_a_load_that_loses_rows_is_not_published(spark, awkward_tables, tmp_path):
     typed_rows = load.typed_rows
 

@@ -45,6 +45,13 @@ def test_sliced_measures_equal_plain_windows(lopsided):
     assert rows_of(sliced.rows) == rows_of(lopsided.select("*", *(f.over(window) for f in plain)))
 
 
+def test_no_task_numbers_a_whole_large_group(lopsided):
+    numbered = ordered.ordered_groups(lopsided, "key", ["id"]).measure(number=ordered.position())
+    per_task = numbered.rows.groupBy("key", F.spark_partition_id()).count().collect()
+    shares = [count for key, _, count in per_task if key == 50]
+    assert max(shares) < 0.7 * sum(shares)
+
+
 def test_rank_with_ties_that_span_slices(lopsided):
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("score")))
     ranked = ordered.with_rank(lopsided, "key", "score", "id", "rank")
