@@ -81,53 +81,66 @@ def _with_neighbours(name: str) -> Column:
     return F.col(name) + _NEIGHBOUR_WEIGHT * (before + after)
 
 
-def arrivals_forecast(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
-    """Forecast each hotel's arrivals per month of ``year`` from the years before it alone.
+def _over_the_year(value: Column | str) -> Column:
+    """A hotel's total over its twelve rows, added up in a fixed order to be repeatable."""
+    all_months = Window.partitionBy("hotel_id").orderBy("calendar_month").rowsBetween(-11, 11)
+    return F.sum(value).over(all_months)
+
+
+def _over_past_years(term: Callable[[Column], Column]) -> Column:
+    """The fading sum of ``term(years_ago)`` over the years the hotel was open in this month."""
+    years_open = F.expr("int((calendar_month - opened) div 12)")
+    years = F.sequence(F.lit(0), F.least(years_open, F.lit(_MEMORY_YEARS)))
+    return F.aggregate(
+        F.array_remove(years, 0),
+        F.lit(0.0),
+        lambda total, ago: total + F.pow(F.lit(_MEMORY), ago - 1) * term(ago),
+    )
 
-    Per calendar month, ``observed`` arrivals are set against the ``exposure``: what a hotel of
-    level 1 would have had while this one was open. Their ratio over the year is the hotel's
-    level, and around each month its own season. Recent years count more.
-    """
-    months = materialize(_hotel_months(spark, source, year))
-    platform = _fit_platform(months.where("month < 0"))
 
-    def over_past_years(term: Callable[[Column], Column]) -> Column:
-        """Sum ``term(years_ago)`` over the years in which the hotel was open in this month."""
-        years_open = F.expr("int((calendar_month - opened) div 12)")
-        years = F.sequence(F.lit(0), F.least(years_open, F.lit(_MEMORY_YEARS)))
-        return F.aggregate(
-            F.array_remove(years, 0),
-            F.lit(0.0),
-            lambda total, ago: total + F.pow(F.lit(_MEMORY), ago - 1) * term(ago),
-        )
+def _calendar_months(months: DataFrame, platform: _Platform) -> DataFrame:
+    """Twelve rows per hotel, with the arrivals ``observed`` in that month of past years.
+
+    ``exposure`` is what a hotel of level 1 would have had in the same months.
+    """
 
     def arrivals(years_ago: Column | int) -> Column:
         return F.coalesce(F.col("by_month")[F.col("calendar_month") - 12 * years_ago], F.lit(0))
 
-    hotel = Window.partitionBy("hotel_id").orderBy("calendar_month").rowsBetween(-11, 11)
     usual_season = F.lit(platform.seasons)[F.col("calendar_month")]
-    level = F.sum("observed").over(hotel) / F.sum("exposure").over(hotel)
-    own_season = (_with_neighbours("observed") + _PRIOR_ARRIVALS) / (
-        _with_neighbours("exposure") * level + _PRIOR_ARRIVALS
-    )
-    silent_years = F.expr("(calendar_month - last_seen - 1) div 12")
-    has_closed = F.sum(F.col("forecast") * silent_years).over(hotel) > _MISSED_ARRIVALS
     return (
-        months.groupBy("hotel_id")
-        .agg(
-            F.min("opened").alias("opened"),
-            F.max("last_seen").alias("last_seen"),
-            F.map_from_entries(F.collect_list(F.struct("month", "arrivals"))).alias("by_month"),
-        )
+        months.groupBy("hotel_id", "opened", "last_seen")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "arrivals"))).alias("by_month"))
         .withColumn("calendar_month", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .withColumns(
             {
-                "observed": over_past_years(arrivals),
-                "exposure": usual_season * over_past_years(lambda ago: platform.growth**-ago),
+                "usual_season": usual_season,
+                "observed": _over_past_years(arrivals),
+                "exposure": usual_season * _over_past_years(lambda ago: platform.growth**-ago),
                 "actual_arrivals": arrivals(0),
             }
         )
-        .withColumn("forecast", level * usual_season * own_season)
+    )
+
+
+def arrivals_forecast(spark: SparkSession, source: Source, year: int = REPORT_YEAR) -> DataFrame:
+    """Forecast each hotel's arrivals per month of ``year`` from the years before it alone.
+
+    Past arrivals are set against what the platform's seasons and growth would predict. Their
+    ratio over the year is the hotel's level, and around each month its own season.
+    """
+    months = materialize(_hotel_months(spark, source, year))
+    platform = _fit_platform(months.where("month < 0"))
+
+    level = _over_the_year("observed") / _over_the_year("exposure")
+    own_season = (_with_neighbours("observed") + _PRIOR_ARRIVALS) / (
+        _with_neighbours("exposure") * level + _PRIOR_ARRIVALS
+    )
+    silent_years = F.expr("(calendar_month - last_seen - 1) div 12")
+    has_closed = _over_the_year(F.col("forecast") * silent_years) > _MISSED_ARRIVALS
+    return (
+        _calendar_months(months, platform)
+        .withColumn("forecast", level * F.col("usual_season") * own_season)
         .select(
             "hotel_id",
             F.make_date(F.lit(year), F.col("calendar_month") + 1, F.lit(1)).alias("arrival_month"),
