@@ -8,6 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.sources.scratch import materialize
+
+BROADCAST_BYTES = 32 * 2**20
+
 
 def splittable_join(
     left: DataFrame,
@@ -43,3 +47,13 @@ def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add the flag ``name``: whether a row's values occur in the duplicate-free ``keys``."""
     flagged = splittable_join(rows, keys.withColumn(name, F.lit(True)), keys.columns, "left")
     return flagged.withColumn(name, F.col(name).isNotNull())
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int = 16) -> DataFrame:
+    """Compute ``rows`` once and measure them; mark them for a broadcast only if they fit.
+
+    This spares the other side of a join its shuffle. Larger ``rows`` are joined the usual way.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -56,7 +56,7 @@ class Scratch:
         place when it is joined to rows that turned out to be few.
         """
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
