@@ -40,6 +40,8 @@ _SIGNS_PER_INDEX = 2
 # The tasks' partial tables are summed in this many slabs of rows.
 _SLABS = 256
 _TOKENS_PER_STEP = 2**14
+# Repetition shows as likeness between vectors up to this many tokens apart.
+_ECHO_SPAN = 2
 _CALIBRATION_EVERY = 5
 _TRAINING_STEPS = 2000
 _ROWS_PER_STEP = 128
@@ -66,22 +68,23 @@ class WordVectors:
     table: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the mean and spread of its vectors and how alike neighbouring ones are."""
+        """Per text, the mean and spread of its vectors and how alike nearby ones are."""
         rows, bounds = _tokens(texts, len(self.table))
         sums = np.zeros((2, len(texts), self.table.shape[1]))
-        neighbours = np.zeros(len(texts))
+        echoes = np.zeros((len(texts), _ECHO_SPAN))
         ones = np.ones(_TOKENS_PER_STEP, np.float32)
         for text, (start, end) in enumerate(pairwise(bounds.tolist())):
             for first in range(start, end, _TOKENS_PER_STEP):
-                vectors = self.table.take(rows[first : min(first + _TOKENS_PER_STEP + 1, end)], 0)
-                neighbours[text] += np.vdot(vectors[1:], vectors[:-1])
+                vectors = self.table.take(rows[first:end][: _TOKENS_PER_STEP + _ECHO_SPAN], 0)
+                for lag in range(1, _ECHO_SPAN + 1):
+                    echoes[text, lag - 1] += np.vdot(vectors[lag:], vectors[:-lag])
                 own = vectors[:_TOKENS_PER_STEP]
                 sums[0, text] += ones[: len(own)] @ own
                 sums[1, text] += ones[: len(own)] @ np.square(own, out=own)
-        counts = np.maximum(np.diff(bounds), 1)
-        mean, squares = sums / counts[:, None]
+        counts = np.maximum(np.diff(bounds), 1)[:, None]
+        mean, squares = sums / counts
         spread = np.sqrt(np.maximum(squares - mean**2, 0))
-        return np.column_stack([mean, spread, np.linalg.norm(mean, axis=1), neighbours / counts])
+        return np.column_stack([mean, spread, np.linalg.norm(mean, axis=1), echoes / counts])
 
 
 def _index_vectors(rows: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:

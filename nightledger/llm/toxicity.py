@@ -10,7 +10,7 @@ logistic function of its words' highest margins.
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -156,11 +156,12 @@ def _first_words(counts: DataFrame, priority: Column) -> list[str]:
     return [row.word for row in first.collect()]
 
 
-def _disguises(word: str) -> list[str]:
-    """Spellings of ``word`` with a character doubled or another one slipped in."""
+def _disguises(word: str) -> Iterator[str]:
+    """Spellings of ``word`` with a letter drawn out, or with one or two digits slipped in."""
     draw = random.Random(word)
-    cuts = (1 + nth * (len(word) - 1) // _DISGUISES for nth in range(_DISGUISES))
-    return [word[:cut] + draw.choice(word[cut - 1] + "0123") + word[cut:] for cut in cuts]
+    for nth in range(_DISGUISES):
+        cut = 1 + nth * (len(word) - 1) // _DISGUISES
+        yield word[:cut] + draw.choice(word[cut - 1] + "0123") * (1 + nth % 2) + word[cut:]
 
 
 def _fit_machine(witnesses: dict[str, int], clean: list[str], landmarks: int) -> WordMachine:
