@@ -157,9 +157,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFram
         )
     )
     sides = F.array_distinct("fillings.original"), F.array_distinct("fillings.found")
+    is_consistent = F.least(*map(F.size, sides)) >= rules.min_consistency * F.size("fillings")
     changes = F.filter("fillings", lambda slot: slot.original != slot.found)
     return (
-        occurrences.where(F.least(*map(F.size, sides)) >= rules.min_consistency * F.size("fillings"))
+        occurrences.where(is_consistent)
         .groupBy(*_ROW, "item")
         .agg(
             F.size(_distinct_values("covered")).alias("matched_tokens"),

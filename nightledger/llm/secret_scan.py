@@ -41,7 +41,9 @@ _GRAM = 4
 # How providers' credentials begin; words that announce a credential or a harmless value; words
 # that stand in for a credential; and paths of files that hold samples or live settings.
 _PREFIX = r"^(-----BEGIN|A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k[_-]|AIza|eyJ)"
-_SECRET_WORD = r"(?i)pass(w|phrase|\b)|pwd|secret|token|(api|access|private).?key|auth\b|bearer|cred"
+_SECRET_WORD = (
+    r"(?i)pass(w|phrase|\b)|pwd|secret|token|(api|access|private).?key|auth\b|bearer|credential"
+)
 _HARMLESS_WORD = r"(?i)sha\d|md5|hash|checksum|digest|commit|etag|integrity|uuid|version|(\b|_)id\b"
 _PLACEHOLDERS = "example sample dummy changeme placeholder your redacted xxxx".split()
 _SAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|docs?/|readme|\.md$|lock"

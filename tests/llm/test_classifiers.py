@@ -39,7 +39,8 @@ def test_kernel_equals_enumerating_all_subsequences():
     assert landmarks.kernel(words) == pytest.approx(expected, abs=1e-5)
     coefficients = np.linspace(-1, 1, len(words))
     margins = kernel.WordMachine(*landmarks.folded(coefficients), 0.5).margin_function()
-    assert margins(pa.array(words)).to_numpy() == pytest.approx(expected @ coefficients + 0.5, abs=1e-5)
+    summed = expected @ coefficients + 0.5
+    assert margins(pa.array(words)).to_numpy() == pytest.approx(summed, abs=1e-5)
 
 
 def test_sample_is_bounded_and_weighted(spark):
@@ -67,7 +68,8 @@ def toxicity(spark):
 
 def test_disguised_insults_are_caught(spark, toxicity):
     draw = random.Random(8)
-    spellings = ["IDIOT!", "i d i o t", "i.d.i.o.t", "mo-ron", "moroon", "patxhetic", "worth_le55ss"]
+    spellings = ["IDIOT!", "i d i o t", "i.d.i.o.t", "mo-ron"]
+    spellings += ["moroon", "patxhetic", "worth_le55ss"]
     texts = [f"{prose(draw, 8)} {spelling} {prose(draw, 8)}" for spelling in spellings]
     assert min(scores_of(spark, toxicity, [*texts, f"{prose(draw, 50_000)} idiot moron"])) > 0.7
 

@@ -41,7 +41,8 @@ def test_edited_texts_stay_nearer_than_unrelated_ones(spark):
         rows += [(3 * number + nth, " ".join(words)) for nth, words in enumerate(versions)]
     docs = documents(spark, rows)
     prints = fingerprint_documents(docs, build_lexicon(docs))
-    own, edited, other = (F.max(F.when(F.col("doc_id") % 3 == n, prints.fingerprint)) for n in range(3))
+    nth = F.col("doc_id") % 3
+    own, edited, other = (F.max(F.when(nth == n, F.col("fingerprint"))) for n in range(3))
     families = prints.groupBy(F.floor(F.col("doc_id") / 3))
     near = families.agg(*(likeness(own, version) for version in (own, edited, other))).collect()
     assert all(same == 1 > changed > unrelated for _, same, changed, unrelated in near)

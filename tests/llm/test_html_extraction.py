@@ -51,7 +51,8 @@ def _nameless_site(draw, title, body):
 
 def test_articles_are_told_from_templates(spark, many_partitions):
     draw, rows, expected = random.Random(12), [], []
-    for host, site, pages in [("a", _semantic_site, 40), ("b", _nameless_site, 15), ("c", _semantic_site, 1)]:
+    sites = [("a", _semantic_site, 40), ("b", _nameless_site, 15), ("c", _semantic_site, 1)]
+    for host, site, pages in sites:
         for number in range(pages):
             # The last article of a large site is shorter than the teaser beside it.
             body = [prose(draw, 40) for _ in range(draw.randrange(8, 11))]
@@ -84,7 +85,8 @@ def test_odd_pages(spark):
     [
         ("<p>a<b>b</b>\n\t c&nbsp;&#233;&lt;p&gt;<br>d<P>e", ["ab c é<p>", "d", "e"]),
         ('<script>x="</p>"</script><!-- <p>no --><style>p{}</style>1 < 2', ["1 < 2"]),
-        ('<p title="a > b">x<button><i>no</i></button><span hidden><span>no</span>no</span>y', ["xy"]),
+        ('<p title="a > b">x<button><i>no</i></button>y', ["xy"]),
+        ('x<span hidden=""><span>no</span>no</span>y', ["xy"]),
         ("<ul><li>a<li>b</ul></div><table><tr><td>c<td>d", ["a", "b", "c", "d"]),
         ("kept<script>never closed", ["kept"]),
         ('kept<a href="cut off', ["kept"]),

@@ -17,7 +17,7 @@ from tests.support import in_any_order, records
 def _lowest_capacity(sizes, shards):
     ends = best = list(accumulate(sizes, initial=0))
     for _ in range(shards - 1):
-        best = [min(max(best[a], end - ends[a]) for a in range(b + 1)) for b, end in enumerate(ends)]
+        best = [min(max(best[a], to - ends[a]) for a in range(b + 1)) for b, to in enumerate(ends)]
     return best[-1]
 
 
