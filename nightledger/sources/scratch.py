@@ -37,8 +37,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    kept = rows.checkpoint()
+    plan = kept._jdf.queryExecution().logical()
+    if plan.stats().sizeInBytes() < 2**63:
+        return kept
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop the
+    # number of digits would double with every pass until planning stalls, so the estimate goes.
+    fresh = spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 @dataclass(frozen=True)
