@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,31 +20,36 @@ _LEAD_KNOTS = (0, 30, 90, 150)
 _PRIOR_WEIGHT = 6.0
 
 
-def _with_profile(bookings: DataFrame) -> DataFrame:
-    """Add ``lead``, ``nights`` and ``party``, each held to the range in which it matters."""
+def _profiles(bookings: DataFrame, history_ends: date) -> DataFrame:
+    """What the model needs of each booking."""
+    return bookings.select(
+        "booking_id",
+        "hotel_id",
+        "guest_id",
+        lead_days().alias("lead"),
+        nights().alias("nights"),
+        F.col("num_guests").alias("party"),
+        is_cancelled().alias("cancelled"),
+        (F.col("check_in_date") < history_ends).alias("is_history"),
+    )
 
-    def clamp(value: Column, lowest: int, highest: int) -> Column:
-        return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest)).cast("int")
 
-    return bookings.withColumns(
-        {
-            "lead": clamp(lead_days(), 0, 365),
-            "nights": clamp(nights(), 1, 30),
-            "party": clamp(F.col("num_guests"), 1, 10),
-        }
-    )
+def _signed_log(name: str) -> Column:
+    return F.signum(name) * F.log1p(F.abs(F.col(name).cast("double")))
 
 
 def _fit_log_odds(history: DataFrame) -> Column:
     """Fit a logistic regression on the booking's profile and return it as an expression.
 
-    One pass counts the history per profile and outcome. That leaves at most 366 * 30 * 10 * 2
-    weighted rows to iterate over, which are put in a fixed order to make the fit repeatable.
+    One pass counts the history per profile and outcome, and the fit iterates over those weighted
+    cells. Logarithms keep extreme bookings from dominating it. The weights are rounded, so the
+    order in which tasks finish does not show in the result.
     """
+    lead = _signed_log("lead")
     features = [
-        *(F.greatest(F.col("lead") - knot, F.lit(0)) / 100 for knot in _LEAD_KNOTS),
-        F.log("nights"),
-        F.col("party").cast("double"),
+        *(F.greatest(lead - math.log1p(knot), F.lit(0.0)) for knot in _LEAD_KNOTS),
+        _signed_log("nights"),
+        _signed_log("party"),
     ]
     cell = ["lead", "nights", "party", "cancelled"]
     # One imaginary booking of each outcome keeps the fit finite on a one-sided or empty history.
@@ -56,8 +62,6 @@ def _fit_log_odds(history: DataFrame) -> Column:
         history.groupBy(cell)
         .count()
         .unionByName(prior)
-        .repartition(1)
-        .sortWithinPartitions(*cell, "count")
         .select(
             array_to_vector(F.array(*features)).alias("features"),
             F.col("cancelled").cast("double").alias("label"),
@@ -65,8 +69,8 @@ def _fit_log_odds(history: DataFrame) -> Column:
         )
     )
     model = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(cells)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+    intercept, *weights = (round(float(w), 5) for w in (model.intercept, *model.coefficients))
+    return sum((feature * weight for feature, weight in zip(features, weights)), F.lit(intercept))
 
 
 def cancellation_risk(
@@ -77,10 +81,8 @@ def cancellation_risk(
     The log-odds are a regression on lead time, length of stay and party size, plus an offset
     for the hotel and one for the guest, each a damped Newton step on what is left unexplained.
     """
-    bookings = _with_profile(read_table(spark, source, "bookings")).withColumn(
-        "cancelled", is_cancelled()
-    )
-    is_history = F.col("check_in_date") < history_ends
+    bookings = materialize(_profiles(read_table(spark, source, "bookings"), history_ends))
+    is_history = F.col("is_history")
     bookings = bookings.withColumn("log_odds", _fit_log_odds(bookings.where(is_history)))
 
     probability = 1 / (1 + F.exp(-F.col("log_odds")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,9 +14,8 @@ from nightledger.reports.facts import REPORT_YEAR, active_bookings, with_hotel
 from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import Source
 
-# The weight of a year of history relative to the year after it, and the age at which it has none.
+# The weight of a year of history relative to the year after it.
 _MEMORY = 0.8
-_MEMORY_YEARS = 20
 # The weight of the two adjacent months in the estimate of a month's season.
 _NEIGHBOUR_WEIGHT = 0.75
 # Imaginary arrivals that follow the platform's seasons, to steady a short history.
@@ -88,25 +88,28 @@ def _over_the_year(value: Column | str) -> Column:
 
 
 def _over_past_years(term: Callable[[Column], Column]) -> Column:
-    """The fading sum of ``term(years_ago)`` over the years the hotel was open in this month."""
+    """The sum of ``term(years_ago)`` over the years the hotel was open in this month."""
     years_open = F.expr("int((calendar_month - opened) div 12)")
-    years = F.sequence(F.lit(0), F.least(years_open, F.lit(_MEMORY_YEARS)))
-    return F.aggregate(
-        F.array_remove(years, 0),
-        F.lit(0.0),
-        lambda total, ago: total + F.pow(F.lit(_MEMORY), ago - 1) * term(ago),
-    )
+    years = F.array_remove(F.sequence(F.lit(0), years_open), 0)
+    return F.aggregate(years, F.lit(0.0), lambda total, ago: total + term(ago))
 
 
 def _calendar_months(months: DataFrame, platform: _Platform) -> DataFrame:
     """Twelve rows per hotel, with the arrivals ``observed`` in that month of past years.
 
-    ``exposure`` is what a hotel of level 1 would have had in the same months.
+    ``exposure`` is what a hotel of level ``unit`` would have had in the same months. Its terms
+    are formed as logarithms and scaled by the largest, so no length of history overflows them.
     """
 
     def arrivals(years_ago: Column | int) -> Column:
         return F.coalesce(F.col("by_month")[F.col("calendar_month") - 12 * years_ago], F.lit(0))
 
+    log_fading = math.log(_MEMORY / platform.growth)
+    log_unit = F.least(F.col("opened") / 12 * log_fading, F.lit(0.0))
+
+    def exposure(years_ago: Column) -> Column:
+        return F.exp(years_ago * log_fading + log_unit) / _MEMORY
+
     usual_season = F.lit(platform.seasons)[F.col("calendar_month")]
     return (
         months.groupBy("hotel_id", "opened", "last_seen")
@@ -115,8 +118,9 @@ def _calendar_months(months: DataFrame, platform: _Platform) -> DataFrame:
         .withColumns(
             {
                 "usual_season": usual_season,
-                "observed": _over_past_years(arrivals),
-                "exposure": usual_season * _over_past_years(lambda ago: platform.growth**-ago),
+                "observed": _over_past_years(lambda ago: _MEMORY ** (ago - 1) * arrivals(ago)),
+                "exposure": usual_season * _over_past_years(exposure),
+                "unit": F.exp(log_unit),
                 "actual_arrivals": arrivals(0),
             }
         )
@@ -140,7 +144,7 @@ def arrivals_forecast(spark: SparkSession, source: Source, year: int = REPORT_YE
     has_closed = _over_the_year(F.col("forecast") * silent_years) > _MISSED_ARRIVALS
     return (
         _calendar_months(months, platform)
-        .withColumn("forecast", level * F.col("usual_season") * own_season)
+        .withColumn("forecast", level * F.col("unit") * F.col("usual_season") * own_season)
         .select(
             "hotel_id",
             F.make_date(F.lit(year), F.col("calendar_month") + 1, F.lit(1)).alias("arrival_month"),

@@ -22,6 +22,7 @@ from nightledger.sources.tables import Source, read_table
 
 # Places on the fallback list count from here, behind every place on a favourite's own list.
 _FALLBACK_FROM = 2**62
+_FALLBACK_COPIES = 1024
 
 
 def _visits(spark: SparkSession, source: Source, history_ends: date) -> DataFrame:
@@ -59,6 +60,15 @@ def _page(place: str) -> Column:
     return F.length(F.bin(F.greatest(place, F.lit(7)))) - 3
 
 
+def _copies() -> Column:
+    """Every guest reads the fallback list, so its readers are spread over copies of each page.
+
+    Each page is twice as long as the one before and has far fewer readers, hence half the copies.
+    """
+    halved = F.ceil(_FALLBACK_COPIES / F.pow(2, F.col("page"))).cast("int")
+    return F.when(F.col("counted_from") == _FALLBACK_FROM, halved).otherwise(1)
+
+
 def hotel_recommendations(
     spark: SparkSession, source: Source, top: int = 5, history_ends: date = HISTORY_ENDS
 ) -> DataFrame:
@@ -74,11 +84,13 @@ def hotel_recommendations(
     )
     two_lists = f"stack(2, favourite, 0L, 0L, {_FALLBACK_FROM}L) AS (favourite, counted_from)"
     pages = _lists(visits, guests).withColumn("page", _page("place"))
+    pages = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), _copies() - 1)))
     best_first = Window.partitionBy("guest_id").orderBy("found_at")
     return (
         guests.selectExpr("guest_id", "depth", two_lists)
         .withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
-        .join(pages, ["favourite", "counted_from", "page"])
+        .withColumn("copy", F.pmod(F.hash("guest_id"), _copies()))
+        .join(pages, ["favourite", "counted_from", "page", "copy"])
         .where("place <= depth")
         .join(visits, ["guest_id", "hotel_id"], "left_anti")
         .groupBy("guest_id", "hotel_id")

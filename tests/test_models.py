@@ -116,6 +116,22 @@ def test_forecast_ignores_the_year_it_predicts(spark, sample_tables):
     assert before == after
 
 
+def test_arrivals_of_long_ago_still_count(spark, tmp_path):
+    def stay(number, hotel, year):
+        return (number, 1, hotel, 1, *[date(year, 12, 1)] * 2, date(year, 12, 2), 1, "completed")
+
+    # The third hotel's collapse makes the platform shrink, so distant years weigh ever more.
+    stays = [stay(1, 1, 2003), stay(2, 2, 1), stay(3, 3, 2022), stay(4, 3, 2024)]
+    folder = write_tables(
+        tmp_path,
+        hotels=[(hotel, "Inn", "Aston", "North", "USA", 3, 1) for hotel in (1, 2, 3)],
+        bookings=stays + [stay(10 + n, 3, 2023) for n in range(100)],
+    )
+    forecasts = rows_of(arrivals_forecast(spark, folder))
+    assert all(0 <= row[3] < math.inf for row in forecasts)
+    assert all(row[3] > 0 for row in forecasts if row[0] == 1)
+
+
 def test_segments_come_with_each_guests_habits(spark, tables):
     guests = rows_of(guest_segments(spark, tables))
     expected = np.array(sorted(defined(tables, "guest_habits")), float)
@@ -208,3 +224,18 @@ def test_complaint_themes_find_what_troubles_each_hotel(spark, tmp_path):
     assert "leaked" in found[0].keywords and "stale" in found[2].keywords
     assert found[0].lift > 1 > found[1].lift
     assert not any("parking" in row.keywords for row in found)
+
+
+def test_a_rare_complaint_counts_among_thousands_of_commoner_words(spark, tmp_path):
+    # Made-up comments: each of 6,000 invented words is used more often than the one about bedbugs.
+    words = ["".join(letters) for letters in product("bcdfghjkl", repeat=4)][:6000]
+    comments = [(1, 1, " ".join(words[at : at + 50])) for at in range(0, 6000, 50)] * 2
+    comments += [(2, 1, "Bedbugs infested mattress"), (2, 5, "Lovely")]
+    day = date(2025, 3, 1)
+    folder = write_tables(
+        tmp_path,
+        hotels=[(hotel, "Inn", "Aston", "North", "USA", 3, 1) for hotel in (1, 2)],
+        bookings=[(hotel, 1, hotel, 1, day, day, day, 1, "completed") for hotel in (1, 2)],
+        reviews=[(n, h, 1, rating, day, text) for n, (h, rating, text) in enumerate(comments)],
+    )
+    assert complaint_themes(spark, folder).where("hotel_id = 2").count() == 1
