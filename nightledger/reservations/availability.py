@@ -59,8 +59,13 @@ def _offers(periods: DataFrame, searches: DataFrame) -> DataFrame:
         F.max("check_in").alias("last_arrival"),
         F.max("check_out").alias("last_departure"),
     )
+    blocks = searched.groupBy("hotel_id").agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    first, last = block_of("gap_start"), block_of("gap_end")
+    is_searched = (first <= F.element_at("blocks", -1)) & (F.element_at("blocks", 1) <= last)
     return (
-        splittable_join(periods, searched, ["hotel_id"])
+        splittable_join(periods, blocks, ["hotel_id"], also=is_searched)
+        .withColumn("block", F.explode(F.filter("blocks", lambda own: own.between(first, last))))
+        .join(searched, ["hotel_id", "block"])
         .where("gap_start <= last_arrival AND first_arrival < gap_end")
         .groupBy(
             "hotel_id",

@@ -51,9 +51,9 @@ def _slots(stays: list) -> list[range]:
 def _displaced(stays: DataFrame) -> DataFrame:
     """The stays that share a night with an earlier booking which keeps the room.
 
-    Of the bookings with equal dates only the first can keep it, so a room's sweep has one row
-    per distinct pair of dates, however many bookings there are. Dates that clash with no others,
-    which are most, skip the sweep.
+    Of the bookings with equal dates only the first can keep it, so a sweep has one row per
+    distinct pair of dates, however many bookings there are. Each run of overlapping stays is
+    swept by itself, and dates that clash with no others, which are most, skip the sweep.
     """
     dates = ["room_id", *HELD]
     firsts = (
@@ -63,14 +63,20 @@ def _displaced(stays: DataFrame) -> DataFrame:
     )
     by_arrival = Window.partitionBy("room_id").orderBy(*HELD)
     earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
-    clashes = (
-        (F.col("bookings") > 1)
-        | (F.max("check_out_date").over(earlier) > F.col("check_in_date"))
-        | (F.lead("check_in_date").over(by_arrival) < F.col("check_out_date"))
+    continues_run = F.max("check_out_date").over(earlier) > F.col("check_in_date")
+    is_continued = F.lead("check_in_date").over(by_arrival) < F.col("check_out_date")
+    clashing = (
+        firsts.withColumns(
+            {
+                "clashes": (F.col("bookings") > 1) | continues_run | is_continued,
+                "run": F.when(~continues_run.eqNullSafe(True), F.col("check_in_date")),
+            }
+        )
+        .withColumn("run", F.max("run").over(by_arrival))
+        .where("clashes")
     )
-    clashing = firsts.withColumn("clashes", clashes).where("clashes")
     contested = (
-        sweep_groups(clashing, ["room_id"], _SENIORITY, _keepers, "keeper_id")
+        sweep_groups(clashing, ["room_id", "run"], _SENIORITY, _keepers, "keeper_id")
         .where("keeper_id IS NULL OR bookings > 1")
         .select(*dates, "keeper_id")
     )
@@ -143,6 +149,9 @@ def _rehouse(displaced: DataFrame, calendars: DataFrame, rows_per_sweep: int) ->
         seekers = materialize(seekers)
         if seekers.isEmpty():
             return union_all(moves)
+        first_wings = seekers.groupBy(_KIND).agg(F.min("wing").alias("first_wing"))
+        ahead = F.col("wing") >= F.col("first_wing")
+        calendars = materialize(splittable_join(calendars, first_wings, _KIND, "left_semi", ahead))
 
 
 def _first_fit(rows: list) -> Iterator[int | None]:
