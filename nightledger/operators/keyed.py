@@ -1,10 +1,29 @@
-"""Choosing between the versions of rows that share a key."""
+"""Finding rows by key, and choosing between the versions of rows that share one."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_LISTED_KEYS = 100_000
+_MAX_RANGES = 64
+
+
+def near_keys(wanted: DataFrame, key: str) -> Column:
+    """A few ranges of the integer column ``key`` that cover all its values in ``wanted``.
+
+    Unlike a join, such a filter reaches the Parquet statistics. The ranges are cut at the widest
+    gaps. Very many keys would touch most pages anyway, and give a filter that keeps everything.
+    """
+    listed = wanted.select(key).dropna().distinct().take(_MAX_LISTED_KEYS + 1)
+    if not listed or len(listed) > _MAX_LISTED_KEYS:
+        return F.lit(bool(listed))
+    keys = sorted(value for (value,) in listed)
+    gaps = sorted((keys[at] - keys[at - 1], at) for at in range(1, len(keys)))
+    cuts = sorted(at for gap, at in gaps[1 - _MAX_RANGES :] if gap > 1)
+    ranges = ((keys[first], keys[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(keys)]))
+    return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in ranges))
+
 
 def overlay(table: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """``table`` with the rows of ``batch`` added, in place of any that have the same ``keys``."""

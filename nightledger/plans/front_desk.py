@@ -23,8 +23,13 @@ from nightledger.functions.money import money, money_or_zero
 from nightledger.operators.frames import union_all
 from nightledger.operators.joins import matching
 from nightledger.operators.keyed import overlay
-from nightledger.reservations.admission import ACCEPTED, decide_book_calls
-from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
+from nightledger.reservations.admission import (
+    ACCEPTED,
+    PAYMENT_IDS,
+    ROOM_CALENDAR,
+    decide_book_calls,
+)
+from nightledger.reservations.calls import BOOK, CANCEL, HELD, calls_of_type
 from nightledger.reservations.cancellation import (
     cancel_named_bookings,
     cancel_outcomes,
@@ -34,9 +39,15 @@ from nightledger.reservations.changes import latest_room_statuses
 from nightledger.schema import BOOKINGS, PAYMENTS, ROOMS
 from nightledger.sources.merge import unseen
 from nightledger.sources.scratch import Scratch, materialize, scratch_space
-from nightledger.sources.store import Append, Change, TableStore, Upsert, open_store
+from nightledger.sources.store import Append, Change, Replace, TableStore, Upsert, open_store
 from nightledger.sources.tables import Source, read_table
 
+# The table that each slim copy follows, and its columns in the order that it is sorted by.
+_COPIES = {
+    ROOM_CALENDAR: (BOOKINGS, ["room_id", *HELD, "booking_id", "booking_status"]),
+    PAYMENT_IDS: (PAYMENTS, ["payment_id"]),
+}
+
 
 @dataclass(frozen=True)
 class _Effects:
@@ -68,15 +79,33 @@ class FrontDesk:
         tables: Sequence[str] = ("bookings", "payments", "rooms", "guests", "hotels"),
     ) -> None:
         self.store = store
-        self._call_types = call_types
+        self.call_types = call_types
         store.start_from({name: read_table(store.spark, source, name) for name in tables})
 
+    def prepare_for_small_batches(self) -> None:
+        """Publish, once, every table sorted by the key that calls look it up by."""
+        store = self.store
+        store.keep_sorted(
+            bookings="booking_id",
+            payments="booking_id",
+            rooms="room_id",
+            guests="guest_id",
+            hotels="hotel_id",
+            call_log="request_seq",
+            **{name: columns for name, (_, columns) in _COPIES.items()},
+        )
+        if BOOK in self.call_types:
+            for name, (table, columns) in _COPIES.items():
+                store.start_from({name: store[table.name].select(columns)})
+        if store.unpublished:
+            store.publish({name: Replace(store[name]) for name in store.unpublished})
+
     def serve(self, calls: DataFrame, scratch: Scratch) -> dict[str, Change]:
         """The changes to publish for those ``calls`` that have not been served before."""
-        calls = calls_of_type(calls, *self._call_types)
+        calls = calls_of_type(calls, *self.call_types)
         calls = materialize(unseen(self.store, "call_log", calls, ["request_seq"]))
-        cancels = calls_of_type(calls, CANCEL) if CANCEL in self._call_types else None
-        booked = self._book(calls, cancels, scratch) if BOOK in self._call_types else None
+        cancels = calls_of_type(calls, CANCEL) if CANCEL in self.call_types else None
+        booked = self._book(calls, cancels, scratch) if BOOK in self.call_types else None
         if cancels is None:
             return self._table_changes(booked)
         undone = self._cancel(cancels, booked, scratch)
@@ -110,6 +139,9 @@ class FrontDesk:
             "call_log": Append(effects.log),
             "booking_changes": Append(effects.changes),
         }
+        for name, (table, columns) in _COPIES.items():
+            if name in self.store:
+                changes[name] = Upsert(changes[table.name].rows.select(columns), [table.key])
         if "rooms" in self.store:
             named = self.store.lookup("rooms", effects.changes.select("room_id"))
             rooms = named.drop("status").join(latest_room_statuses(effects.changes), "room_id")

@@ -5,11 +5,12 @@ Calls compete for two things: the nights of a room, and booking ids, which link
 1. Whatever does not depend on other book calls is settled by joins: arguments, references,
    stored ids and stored stays. That includes cancel calls, since a booking made at any point
    holds its nights exactly until the next cancel call for its id.
-2. The rest is swept room by room. A call stays undecided if an earlier call in another room may
-   still take its id, and so do the calls waiting for its nights.
-3. Undecided calls are swept again, knowing which ids are gone. The earliest is always decided,
-   and in practice nearly all are. A room with very many calls is served a portion per pass,
-   while joins turn away the later calls that its calendar already rules out.
+2. So are the calls that share neither a night nor an id with any other.
+3. The rest is swept in *lanes*, at first one per room. A call stays undecided if an earlier call
+   in another lane may still take its id, and so do the calls waiting for its nights.
+4. Rooms that the ids of undecided calls connect then share a lane, so every later sweep decides
+   all it is given. A long lane is served a portion per pass, while joins turn away the later
+   calls that its calendars already rule out.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.stays import is_cancelled
+from nightledger.operators.components import connected_components
 from nightledger.operators.frames import union_all
 from nightledger.operators.intervals import with_overlap_totals
 from nightledger.operators.joins import splittable_join, with_match
@@ -31,6 +33,9 @@ from nightledger.sources.scratch import materialize
 from nightledger.sources.store import TableStore
 
 ACCEPTED = "accepted"
+# Slim copies of bookings and payments in another order, which a store may keep for small batches.
+ROOM_CALENDAR = "room_calendar"
+PAYMENT_IDS = "payment_ids"
 
 _ARGUMENTS = (
     "booking_id",
@@ -50,7 +55,7 @@ _KEY_ARGUMENTS = {
     "hotels": "hotel_id",
     "rooms": "room_id",
 }
-_PENDING = ["request_seq", "booking_id", "room_id", *ASKED, "released_at", "eligible"]
+_PENDING = ["request_seq", "booking_id", "room_id", *ASKED, "released_at", "eligible", "lane"]
 _NEVER = 2**63 - 1
 
 # What a sweep finds out about a call. A refused call has free nights, but fails otherwise.
@@ -102,9 +107,13 @@ def _stored_stays(books: DataFrame, cancels: DataFrame | None, tables: TableStor
         F.min("asked_from").alias("asked_from"), F.max("asked_until").alias("asked_until")
     )
     in_period = F.expr("check_in_date < asked_until AND asked_from < check_out_date")
-    stays = tables.narrowed(
-        "bookings", lambda rows: splittable_join(rows, periods, ["room_id"], "left_semi", in_period)
-    ).where(~is_cancelled())
+    calendar = ROOM_CALENDAR if ROOM_CALENDAR in tables else "bookings"
+    nearby = tables.scan_filter(calendar, books.select("room_id"))
+
+    def in_the_way(rows: DataFrame) -> DataFrame:
+        return splittable_join(rows.where(nearby), periods, ["room_id"], "left_semi", in_period)
+
+    stays = tables.narrowed(calendar, in_the_way).where(~is_cancelled())
     released_at = F.lit(_NEVER)
     if cancels is not None:
         first_cancels = cancels.groupBy("booking_id").agg(F.min("request_seq").alias("cancel_seq"))
@@ -118,7 +127,8 @@ def _stored_ids(books: DataFrame, tables: TableStore) -> DataFrame:
     found, pairs, flags = [], [], []
     for number, (table, argument) in enumerate(_KEY_ARGUMENTS.items()):
         key = TABLES[table].key
-        rows = tables.lookup(table, books.select(F.col(argument).alias(key)))
+        by_key = PAYMENT_IDS if table == "payments" and PAYMENT_IDS in tables else table
+        rows = tables.lookup(by_key, books.select(F.col(argument).alias(key)))
         found.append(rows.selectExpr(f"{number} AS table_no", f"{key} AS id"))
         pairs.append(f"{number}, {argument}")
         flags.append(F.expr(f"bool_or(table_no = {number}) AS in_{table}"))
@@ -155,7 +165,8 @@ def _screen(books: DataFrame, cancels: DataFrame | None, tables: TableStore) ->
 
 def _with_release(calls: DataFrame, cancels: DataFrame | None) -> DataFrame:
     """Keep the ``_PENDING`` columns. ``released_at`` is the next cancel call for the same id."""
-    calls = calls.withColumn("released_at", F.lit(_NEVER)).select(_PENDING)
+    unreleased = {"released_at": F.lit(_NEVER), "lane": F.col("room_id")}
+    calls = calls.withColumns(unreleased).select(_PENDING)
     if cancels is None:
         return calls
     releases = cancels.where(F.col("booking_id").isNotNull()).select(
@@ -170,54 +181,78 @@ def _with_release(calls: DataFrame, cancels: DataFrame | None) -> DataFrame:
     )
 
 
-def _serve_in_order(pending: DataFrame, rows_per_sweep: int) -> DataFrame:
+def _uncontested(calls: DataFrame) -> DataFrame:
+    """Give a verdict on the calls that neither depend on another call nor stand in its way."""
+    per_range = calls.groupBy("room_id", *ASKED).agg(F.count("*"), F.bool_or("eligible"))
+    per_range = per_range.toDF("room_id", *HELD, "calls", "claimed")
+    shared_ids = calls.where("eligible").groupBy("booking_id").count().where("count > 1")
+    is_contested = ((F.sum("calls") > 1) & F.bool_or("claimed")).alias("is_contested")
+    verdict = (
+        F.when(F.col("is_contested") | F.col("id_shared"), _UNDECIDED)
+        .when(F.col("eligible"), _ADMITTED)
+        .otherwise(_REFUSED)
+    )
+    return (
+        with_overlap_totals(calls, per_range, "room_id", ASKED, HELD, is_contested)
+        .transform(with_match, shared_ids.select("booking_id"), "id_shared")
+        .select(*_PENDING, verdict.alias("verdict"))
+    )
+
+
+def _in_connected_lanes(pending: DataFrame) -> DataFrame:
+    """Merge the lanes in which eligible calls ask for the same id."""
+    claims = pending.where("eligible").select("booking_id", "lane")
+    lowest = claims.groupBy("booking_id").agg(F.min("lane").alias("lowest"))
+    merged = connected_components(splittable_join(claims, lowest, ["booking_id"]), "lane", "lowest")
+    return (
+        splittable_join(pending, merged.toDF("lane", "merged"), ["lane"], "left")
+        .withColumn("lane", F.coalesce("merged", "lane"))
+        .select(_PENDING)
+    )
+
+
+def _serve_in_order(calls: DataFrame, rows_per_sweep: int) -> DataFrame:
     """Sweep until all calls are decided, and give the verdicts of all passes."""
     is_undecided = F.col("verdict") == _UNDECIDED
-    verdicts = []
+    verdicts = [materialize(_uncontested(calls))]
+    pending, lanes_share_ids = verdicts[0].where(is_undecided).select(_PENDING), True
     while True:
-        due, deferred = split_earliest(pending, ["room_id"], ["request_seq"], rows_per_sweep)
-        swept = _swept(_with_id_claims(due, pending), lane=F.col("room_id"))
+        due, deferred = split_earliest(pending, ["lane"], ["request_seq"], rows_per_sweep)
+        claimed = _with_id_claims(due, pending)
+        swept = materialize(sweep_groups(claimed, ["lane"], ["request_seq"], _sweep, "verdict"))
         verdicts.append(swept)
         admitted, undecided = swept.where(F.col("verdict") == _ADMITTED), swept.where(is_undecided)
         if deferred is not None:
             sifted = materialize(_sift(deferred, admitted, undecided))
             verdicts.append(sifted)
             undecided = union_all([undecided, sifted.where(is_undecided)])
-        pending = (
+        if undecided.isEmpty():
+            return union_all(verdicts)
+        pending = materialize(
             with_match(undecided, admitted.select("booking_id"), "id_taken")
             .withColumn("eligible", F.col("eligible") & ~F.col("id_taken"))
             .select(_PENDING)
         )
-        if undecided.count() <= rows_per_sweep:
-            break
-        pending = materialize(pending)
-
-    # The few calls left share one lane, which settles even long chains across rooms at once.
-    verdicts.append(_swept(pending.withColumn("awaits_id", F.lit(False)), lane=F.lit(0)))
-    return union_all(verdicts)
+        if lanes_share_ids:
+            pending, lanes_share_ids = materialize(_in_connected_lanes(pending)), False
 
 
 def _with_id_claims(due: DataFrame, pending: DataFrame) -> DataFrame:
-    """Add ``awaits_id``: whether an earlier call, maybe for another room, could take the id."""
+    """Add ``awaits_id``: whether an earlier call, maybe in another lane, could take the id."""
     shared_ids = (
         pending.where("eligible")
         .groupBy("booking_id")
         .agg(
             F.min("request_seq").alias("first_claim"),
-            (F.min("room_id") < F.max("room_id")).alias("spans_rooms"),
+            (F.min("lane") < F.max("lane")).alias("spans_lanes"),
         )
-        .where("spans_rooms")
+        .where("spans_lanes")
     )
     return splittable_join(due, shared_ids, ["booking_id"], "left").selectExpr(
         *_PENDING, "(first_claim < request_seq) IS TRUE AS awaits_id"
     )
 
 
-def _swept(calls: DataFrame, lane: Column) -> DataFrame:
-    in_lanes = calls.withColumn("lane", lane)
-    return materialize(sweep_groups(in_lanes, ["lane"], ["request_seq"], _sweep, "verdict"))
-
-
 def _sweep(calls: list) -> Iterator[int]:
     """The verdicts on one lane's calls, which come in serving order."""
     held_until, taken_ids = {}, set()

@@ -10,6 +10,9 @@ that lists the folders of every table::
 Readers follow the latest manifest, so they see all of a job's changes or none, and a job that
 stops half-way leaves nothing visible. Nothing is ever overwritten or deleted. A store has one
 writer at a time; a second one that started from the same version fails to publish.
+
+A table that is read by key can be kept sorted by it. Parquet's own statistics then let a lookup
+skip all pages but those near its keys, so it costs the same however large the table grows.
 """
 
 from __future__ import annotations
@@ -18,21 +21,23 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import concurrently
 from nightledger.operators.joins import matching
-from nightledger.operators.keyed import latest_per_key, overlay
+from nightledger.operators.keyed import latest_per_key, near_keys, overlay
 from nightledger.sources.csv_files import read_csv, write_csv
 from nightledger.sources.files import Folder
 from nightledger.sources.scratch import new_folder
 
-# Once a table has this many folders, the next write merges all but the first into one.
-MAX_FOLDERS = 16
+# This many folders of updates that have been merged equally often are merged into one. A row is
+# thus rewritten only as often as the logarithm of the number of later writes.
+MERGE_FAN_IN = 6
+_SORTED_PAGE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -53,10 +58,14 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """``rows``, at most one per ``key``, are added and supersede the rows with their keys."""
+    """``rows``, at most one per ``key``, are added and supersede the rows with their keys.
+
+    A key leaves the table when its latest row fails the SQL condition ``kept_if``.
+    """
 
     rows: DataFrame
     key: Sequence[str]
+    kept_if: str = "true"
 
 
 Change = Replace | Append | Upsert
@@ -71,12 +80,25 @@ class _Listing:
     format: str
     key: list[str]
     folders: list[str]
+    # How often the rows of each of the last folders have been merged.
+    merges: list[int] = field(default_factory=list)
+    order: list[str] = field(default_factory=list)
+    kept_if: str = "true"
 
 
 def _manifest_name(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _parquet_writer(rows: DataFrame, order: list[str], is_update: bool) -> DataFrameWriter:
+    """A single update is only sorted file by file; its first merge sorts it throughout."""
+    if not order:
+        return rows.write
+    keys = list(map(F.expr, order))
+    in_order = (rows if is_update else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
+    return in_order.write.option("parquet.page.row.count.limit", _SORTED_PAGE_ROWS)
+
+
 class TableStore(Mapping[str, DataFrame]):
     """The tables published in ``path``, as of opening it or of its own latest publication."""
 
@@ -88,6 +110,7 @@ class TableStore(Mapping[str, DataFrame]):
         self.last_batch_id = -1
         self._listings: dict[str, _Listing] = {}
         self._initial: dict[str, DataFrame] = {}
+        self._orders: dict[str, list[str]] = {}
         if self.version:
             manifest = json.loads(self._folder.read_text(_manifest_name(self.version)))
             self.last_batch_id = manifest["last_batch_id"]
@@ -107,7 +130,18 @@ class TableStore(Mapping[str, DataFrame]):
 
     def lookup(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows of a table that match ``wanted`` in its columns; see :meth:`narrowed`."""
-        return self.narrowed(name, lambda rows: matching(rows, wanted, wanted.columns))
+        near = self.scan_filter(name, wanted)
+        return self.narrowed(name, lambda rows: matching(rows.where(near), wanted, wanted.columns))
+
+    def scan_filter(self, name: str, wanted: DataFrame) -> Column:
+        """A condition that all rows matching ``wanted`` meet, and that lets a scan skip pages."""
+        order = self._listings[name].order if name in self._listings else []
+        return near_keys(wanted, order[0]) if order and order[0] in wanted.columns else F.lit(True)
+
+    def keep_sorted(self, **orders: str | Sequence[str]) -> None:
+        """Write the named tables sorted by an integer key, or by several SQL expressions."""
+        for name, order in orders.items():
+            self._orders[name] = [order] if isinstance(order, str) else list(order)
 
     def narrowed(self, name: str, narrow: Narrowing) -> DataFrame:
         """The rows of a table that ``narrow`` keeps, judging by columns that no update changes.
@@ -117,7 +151,8 @@ class TableStore(Mapping[str, DataFrame]):
         """
         if name not in self._listings:
             return narrow(self._initial[name])
-        return self._scan(self._listings[name], self._listings[name].folders, narrow)
+        listing = self._listings[name]
+        return self._scan(listing, listing.folders, narrow).where(listing.kept_if)
 
     def publish(self, changes: Mapping[str, Change], batch_id: int | None = None) -> None:
         """Write the changes side by side and make them visible together."""
@@ -129,6 +164,11 @@ class TableStore(Mapping[str, DataFrame]):
         """Give unpublished tables their contents. Their first change writes them whole."""
         self._initial.update(tables)
 
+    @property
+    def unpublished(self) -> list[str]:
+        """The tables that are still read from where :meth:`start_from` took them."""
+        return [name for name in self._initial if name not in self._listings]
+
     def compact(self) -> None:
         """Rewrite every table that is spread over several folders into a single one."""
         spread = [name for name, listing in self._listings.items() if len(listing.folders) > 1]
@@ -138,6 +178,14 @@ class TableStore(Mapping[str, DataFrame]):
         """Where the files of a table are, for tools that read them directly."""
         return [f"{self.path}/{folder}" for folder in self._listings[name].folders]
 
+    def write_folder_list(self) -> None:
+        """List the current folders, one per line, for readers that do not know the manifests.
+
+        The list is ``current-VERSION.txt``, and the one with the highest version applies.
+        """
+        folders = sorted(name for listing in self._listings.values() for name in listing.folders)
+        self._folder.create_text(f"current-{self.version:010d}.txt", "\n".join([*folders, ""]))
+
     def superseded_folders(self) -> list[str]:
         """Folders that neither this version nor a later one uses, for retention to expire."""
         found = {
@@ -175,31 +223,44 @@ class TableStore(Mapping[str, DataFrame]):
 
     def _read(self, listing: _Listing) -> DataFrame:
         first, *later = listing.folders
-        if not (listing.key and later):
-            return self._scan(listing, listing.folders)
-        return overlay(self._scan(listing, [first]), self._scan(listing, later), listing.key)
+        if listing.key and later:
+            rows = overlay(self._scan(listing, [first]), self._scan(listing, later), listing.key)
+        else:
+            rows = self._scan(listing, listing.folders)
+        return rows.where(listing.kept_if)
 
     def _write(self, name: str, change: Change) -> _Listing:
-        rows, kept = change.rows, []
-        key = list(change.key) if isinstance(change, Upsert) else []
+        rows, current = change.rows, self._listings.get(name)
         layout = change if isinstance(change, Replace) else Replace(rows)
         ddl = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-        if name in self._listings and not isinstance(change, Replace):
-            current = self._listings[name]
-            if (ddl, layout.format) != (current.ddl, current.format):
+        is_same_kind = current is not None and (ddl, layout.format) == (current.ddl, current.format)
+        order = self._orders.get(name, current.order if is_same_kind else [])
+        new = _Listing(ddl, layout.format, key=[], folders=[], order=order)
+        if isinstance(change, Upsert):
+            new = replace(new, key=list(change.key), kept_if=change.kept_if)
+
+        if current and not isinstance(change, Replace):
+            if not is_same_kind:
                 raise ValueError(f"{name} holds {current.format} of ({current.ddl}), not ({ddl})")
-            key, kept = key or current.key, current.folders
-            if len(kept) >= MAX_FOLDERS:
-                rows, kept = overlay(self._scan(current, kept[1:]), rows, key), kept[:1]
+            if not new.key:
+                new = replace(new, key=current.key, kept_if=current.kept_if)
+            merges, level, others = current.merges, 0, MERGE_FAN_IN - 1
+            while merges[-others:] == [level] * others:
+                merges, level = merges[:-others], level + 1
+            kept = len(current.folders) - level * others
+            if level:
+                rows = overlay(self._scan(current, current.folders[kept:]), rows, new.key)
+            new = replace(new, folders=current.folders[:kept], merges=[*merges, level])
         elif name in self._initial and not isinstance(change, Replace):
-            rows = overlay(self._initial[name], rows, key)
+            rows = overlay(self._initial[name], rows, new.key)
 
         folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
         if layout.format == "csv":
             write_csv(rows, f"{self.path}/{folder}")
         else:
-            rows.write.parquet(f"{self.path}/{folder}", partitionBy=layout.partition_by)
-        return _Listing(ddl, layout.format, key, [*kept, folder])
+            writer = _parquet_writer(rows, order, is_update=new.merges[-1:] == [0])
+            writer.parquet(f"{self.path}/{folder}", partitionBy=layout.partition_by)
+        return replace(new, folders=[*new.folders, folder])
 
     def _commit(self, written: Mapping[str, _Listing], batch_id: int | None) -> None:
         listings = {**self._listings, **written}

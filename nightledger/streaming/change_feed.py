@@ -23,6 +23,7 @@ def sync_room_status_stream(
     """Keep each room's status at what its last confirmation or cancellation says."""
     store = open_store(spark, output, "room-status")
     store.start_from({"rooms": unchanged(read_table(spark, source, "rooms"))})
+    store.keep_sorted(rooms="room_id")
     statuses = latest_room_statuses(read_stream(spark, source, "booking_changes"))
     run_stream(statuses, store, lambda batch, _scratch: room_changes(store, batch), every)
     return store["rooms"].select("room_id", "status", "last_seq")
@@ -38,6 +39,7 @@ def cancellation_rate_stream(
     """
     stored = read_table(spark, source, "bookings")
     store = open_store(spark, output, "cancellation-rates")
+    store.keep_sorted(booking_states="booking_id", cancellation_rates="hotel_id")
     store.start_from(
         {
             "booking_states": unchanged(stored.select("booking_id", "hotel_id", "booking_status")),
@@ -54,13 +56,11 @@ def cancellation_rate_stream(
         )
         corrections = scratch.stage(cancellation_counts(after).union(retracted))
         counts = merge_sums(store, "cancellation_rates", corrections, ["hotel_id"])
-        return {
-            "booking_states": Upsert(after, ["booking_id"]),
-            "cancellation_rates": Upsert(with_cancellation_rate(counts), ["hotel_id"]),
-        }
+        rates = Upsert(with_cancellation_rate(counts), ["hotel_id"], kept_if="total_bookings > 0")
+        return {"booking_states": Upsert(after, ["booking_id"]), "cancellation_rates": rates}
 
     run_stream(read_stream(spark, source, "booking_changes"), store, apply, every)
-    return store["cancellation_rates"].where(F.col("total_bookings") > 0)
+    return store["cancellation_rates"]
 
 
 def _daily_activity(changes: DataFrame) -> DataFrame:
@@ -79,6 +79,7 @@ def daily_activity_stream(
     """Count each hotel's changes per day of commit, and those that came over a day late."""
     day = ["hotel_id", "activity_date"]
     store = open_store(spark, output, "daily-activity")
+    store.keep_sorted(counted_changes="seq", daily_activity=day)
 
     def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         new = materialize(unseen(store, "counted_changes", changes, ["seq"]))
@@ -121,9 +122,10 @@ def quick_cancellations_stream(
 ) -> DataFrame:
     """Alert on bookings cancelled within a day of being made, once both changes have arrived."""
     store = open_store(spark, output, "quick-cancellations")
+    store.keep_sorted(watched_changes="booking_id")
 
     def apply(changes: DataFrame, _scratch: Scratch) -> dict[str, Change]:
-        new = materialize(unseen(store, "watched_changes", changes, ["seq"]))
+        new = materialize(unseen(store, "watched_changes", changes, ["booking_id", "seq"]))
         candidates = new.withColumn("is_new", F.lit(True))
         if "watched_changes" in store:
             earlier = store.lookup("watched_changes", changes.select("booking_id"))

@@ -22,6 +22,7 @@ def import_bookings_stream(
     References are not checked, because a booking's guest, hotel or room may land after it.
     """
     store = open_store(spark, output, "booking-import")
+    store.keep_sorted(bookings="booking_id")
 
     def apply(judged: DataFrame, _scratch: Scratch) -> dict[str, Change]:
         good = typed_rows(judged, BOOKINGS, "line_id")

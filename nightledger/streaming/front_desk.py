@@ -16,13 +16,16 @@ from nightledger.reports.facts import paid_per_booking
 from nightledger.reservations.admission import ACCEPTED
 from nightledger.reservations.calls import BOOK, CANCEL
 from nightledger.sources.store import open_store
-from nightledger.sources.tables import Source, read_stream
+from nightledger.sources.tables import BATCH_BYTES, Source, read_stream
 from nightledger.streaming.runner import run_stream
 
 
 def _serve_stream(desk: FrontDesk, source: Source, every: str | None) -> None:
-    # Files that have piled up need not be in serving order, so they form a single micro-batch.
-    calls = read_stream(desk.store.spark, source, "booking_requests", batch_bytes=None)
+    # Files that have piled up need not be in serving order. Where order matters, which is only
+    # for book calls, they form a single micro-batch.
+    batch_bytes = None if BOOK in desk.call_types else BATCH_BYTES
+    calls = read_stream(desk.store.spark, source, "booking_requests", batch_bytes)
+    desk.prepare_for_small_batches()
     run_stream(calls, desk.store, desk.serve, every)
 
 

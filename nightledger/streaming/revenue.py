@@ -8,7 +8,7 @@ from nightledger.functions.stays import is_paid
 from nightledger.reports.facts import revenue_per_month
 from nightledger.sources.merge import merge_sums
 from nightledger.sources.scratch import Scratch
-from nightledger.sources.store import Change, Upsert, open_store
+from nightledger.sources.store import Change, Replace, Upsert, open_store
 from nightledger.sources.tables import Source, read_stream, read_table
 from nightledger.streaming.runner import run_stream
 
@@ -18,10 +18,14 @@ def monthly_revenue_stream(
 ) -> DataFrame:
     """Add each paid payment to its hotel's month, however long ago that month was."""
     month = ["hotel_id", "revenue_month"]
-    bookings = read_table(spark, source, "bookings")
     store = open_store(spark, output, "monthly-revenue")
+    store.keep_sorted(booking_hotels="booking_id", monthly_revenue=month)
+    # Copied at every start, so that a restart picks up the bookings made in the meantime.
+    hotels = read_table(spark, source, "bookings").select("booking_id", "hotel_id")
+    store.publish({"booking_hotels": Replace(hotels)})
 
     def apply(payments: DataFrame, scratch: Scratch) -> dict[str, Change]:
+        bookings = store.lookup("booking_hotels", payments.select("booking_id"))
         added = scratch.stage(revenue_per_month(payments.join(bookings, "booking_id")))
         totals = merge_sums(store, "monthly_revenue", added, month)
         return {"monthly_revenue": Upsert(totals, month)}

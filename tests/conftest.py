@@ -19,6 +19,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # Tests that count the rows read look their stages up afterwards.
+            "spark.ui.retainedStages": "100000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
@@ -56,6 +56,16 @@ def final_plan(frame: DataFrame) -> str:
     return plan_of(frame)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many input rows the stages of ``action`` read, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def assert_matches_sql(result: DataFrame, definition: str, folder: str) -> None:
     """Compare names, types and rows with a SQL definition, and the order if it states one."""
     statement = sql_definition(definition)

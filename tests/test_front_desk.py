@@ -3,12 +3,14 @@
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger.plans import front_desk
 from nightledger.plans.change_feed import merge_booking_changes
+from nightledger.reservations import admission
 from nightledger.reservations.admission import decide_book_calls
 from nightledger.reservations.calls import BOOK, CANCEL, calls_of_type
 from nightledger.sources.store import TableStore, open_store
@@ -165,6 +167,16 @@ def test_a_long_chain_of_ids_and_nights_across_rooms(spark, tmp_path):
     assert_decided_in_order(spark, small_hotel(tmp_path, calls), [BOOK])
 
 
+def test_a_chain_takes_a_pass_per_portion_and_other_calls_are_not_swept(spark, tmp_path):
+    chain = [book(step // 2, (step + 1) // 2, 0) for step in range(60)]
+    apart = [book(1000 + step, 200, 2 * step) for step in range(50)]
+    folder = small_hotel(tmp_path, chain + apart)
+    with mock.patch.object(admission, "sweep_groups", wraps=admission.sweep_groups) as sweep:
+        assert_decided_in_order(spark, folder, [BOOK], rows_per_sweep=6)
+    assert sweep.call_count <= 11
+    assert sweep.call_args_list[0].args[0].where("room_id = 200").isEmpty()
+
+
 def test_one_id_booked_and_cancelled_all_over_the_hotel(spark, tmp_path, many_partitions):
     calls = []
     for step in range(100):

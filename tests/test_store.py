@@ -24,7 +24,7 @@ def reopened(store):
 
 
 def test_changes_accumulate_and_small_folders_are_merged(store, frame, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
     store.start_from({"state": frame(("start", 0), ("start", 9))})
     state, log = {0: "start", 9: "start"}, []
     for step in range(7):
@@ -40,6 +40,19 @@ def test_changes_accumulate_and_small_folders_are_merged(store, frame, monkeypat
         assert rows_of(seen.lookup("state", frame(row).select("key"))) == [row]
 
 
+def test_a_growing_log_is_not_rewritten_again_and_again(spark, store):
+    for step in range(40):
+        store.publish({"log": Append(spark.range(step, step + 1, numPartitions=1))})
+    assert rows_of(store["log"]) == [(step,) for step in range(40)]
+    assert spark.read.parquet(f"{store.path}/log/*").count() < 3 * 40
+
+
+def test_a_key_leaves_the_table_when_its_row_fails_the_condition(store, frame):
+    for rows in [("in", 1), ("in", 2), ("out", 3)], [("out", 2), ("in", 3)]:
+        store.publish({"state": Upsert(frame(*rows), ["key"], kept_if="label = 'in'")})
+    assert rows_of(reopened(store)["state"]) == [("in", 1), ("in", 3)]
+
+
 def test_a_small_lookup_does_not_join_the_table_to_its_updates(spark, store):
     def labelled(label):
         return spark.range(20_000).selectExpr(f"'{label}' AS label", "id AS key")
