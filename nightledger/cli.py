@@ -39,10 +39,19 @@ def _csv_tables(spark: SparkSession, folder: str) -> Source:
     }
 
 
+def _delivery(spark: SparkSession, folder: str) -> Source:
+    """Raw files, with the expected counts in the folder's ``manifest.csv`` if it has one."""
+    manifest = None
+    if Folder(spark, folder).has("manifest.csv"):
+        columns = "path string, expected_rows bigint"
+        manifest = read_csv(spark, f"{folder}/manifest.csv", columns, line_end=None)
+    return {"import_lines": read_delivery(spark, folder, manifest)}
+
+
 _SOURCES: dict[str, Callable[[SparkSession, str], Source]] = {
     "parquet": lambda _spark, folder: folder,
     "csv": _csv_tables,
-    "delivery": lambda spark, folder: {"import_lines": read_delivery(spark, folder)},
+    "delivery": _delivery,
     "store": TableStore,
     "warehouse": read_warehouse,
 }

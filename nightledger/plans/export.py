@@ -1,7 +1,8 @@
 """Publishing tables and reports as CSV, one folder each.
 
 A rerun with the same ``output`` publishes new folders in place of the old ones, all at once.
-``TableStore.folders`` tells where the current ones are.
+``TableStore.folders`` tells where the current ones are, and so does, for any other reader, the
+plain list in the last ``current-*.txt`` file. Earlier folders are never deleted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.frames import concurrently, union_all
 from nightledger.reports.facts import BOOKING_PAYMENTS, booking_payments
-from nightledger.reports.suite import REPORTS, SECTIONS
+from nightledger.reports.suite import PAYMENT_REPORTS, REPORTS, reports_of
 from nightledger.schema import TABLES, Table
 from nightledger.sources.scratch import scratch_space
 from nightledger.sources.store import Draft, Replace, open_store
@@ -23,12 +24,13 @@ Report = Callable[[SparkSession, Source], DataFrame]
 
 
 def write_reports(source: Source, draft: Draft, reports: Sequence[Report] = REPORTS) -> None:
-    """Write each report as sorted CSV. Payments are joined to bookings once for all of them."""
+    """Write each report as sorted CSV. A join that several of them need is made only once."""
     spark = draft.spark
     tables = {name: read_table(spark, source, name) for name in TABLES}
     joined = booking_payments(spark, source).drop("payment_id", "payment_method", "num_guests")
     with scratch_space(spark) as scratch:
-        tables[BOOKING_PAYMENTS] = scratch.stage(joined)
+        if len(PAYMENT_REPORTS.intersection(reports)) > 2:
+            tables[BOOKING_PAYMENTS] = scratch.stage(joined)
         concurrently(
             spark,
             lambda report: draft.write(report.__name__, Replace(report(spark, tables), "csv")),
@@ -40,11 +42,12 @@ def export_report_suite(
     spark: SparkSession, source: Source, output: str | None = None, section: str | None = None
 ) -> DataFrame:
     """Publish all standard reports, or one ``section``, and count the records of each."""
-    reports = SECTIONS[section] if section else REPORTS
+    reports = reports_of(section)
     store = open_store(spark, output, "reports")
     draft = Draft(store)
     write_reports(source, draft, reports)
     draft.publish()
+    store.write_folder_list()
 
     index = [dict(report_no=REPORTS.index(r) + 1, report_name=r.__name__) for r in reports]
     records = union_all(store[name].select(F.lit(name).alias("report_name")) for name in draft)
@@ -65,16 +68,19 @@ def _round_trip_figures(table: Table, original: DataFrame, read_back: DataFrame)
         for field in table.fields
         if field.type == "string"
     )
+    # Rows are compared by digest, so no text is shuffled.
+    digest = "unhex(sha2(to_json(struct(*)), 256)) AS digest"
+    row = [digest, f"{nulls} AS nulls", f"{characters} AS characters"]
     return (
-        original.selectExpr("*", "1 AS sent", "0 AS received")
-        .unionByName(read_back.selectExpr("*", "0 AS sent", "1 AS received"))
-        .groupBy(table.columns)
+        original.selectExpr(*row, "1 AS sent", "0 AS received")
+        .unionByName(read_back.selectExpr(*row, "0 AS sent", "1 AS received"))
+        .groupBy("digest", "nulls", "characters")
         .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
         .selectExpr(
             f"'{table.name}' AS table_name",
             "sum(received) AS row_count",
-            f"sum(received * ({nulls})) AS null_values",
-            f"sum(received * ({characters})) AS text_chars",
+            "sum(received * nulls) AS null_values",
+            "sum(received * characters) AS text_chars",
             "sum(IF(received = 0, sent, 0)) AS differing_rows",
         )
     )
@@ -85,6 +91,7 @@ def export_tables_csv(spark: SparkSession, source: Source, output: str | None =
     originals = {name: read_table(spark, source, name) for name in TABLES}
     store = open_store(spark, output, "csv-export")
     store.publish({name: Replace(rows, "csv") for name, rows in originals.items()})
+    store.write_folder_list()
     return union_all(
         _round_trip_figures(table, originals[name], store[name]) for name, table in TABLES.items()
     ).fillna(0)

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from nightledger.operators.frames import concurrently, union_all
 from nightledger.operators.joins import splittable_join, with_match
 from nightledger.plans.export import write_reports
+from nightledger.reports.revenue import revenue_by_hotel
+from nightledger.reports.suite import reports_of
 from nightledger.schema import TABLES, Table
 from nightledger.sources.delivery import judge_lines, known_lines, typed_rows
+from nightledger.sources.delivery_files import announced_files, read_delivery
 from nightledger.sources.scratch import scratch_space
 from nightledger.sources.store import Draft, Replace, open_store
 from nightledger.sources.tables import Source, literal_rows, read_table
@@ -37,8 +40,8 @@ def _load_waves() -> Iterator[tuple[str, ...]]:
         order.done(*wave)
 
 
-def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:
-    """``line_id, reason`` for the rows that name no loaded parent or repeat a unique value."""
+def _with_reasons(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the ``reason`` to refuse a row that names no loaded parent or repeats a unique value."""
     reason = F.col("reason")
     rows = rows.withColumn("reason", F.lit(None).cast("string"))
     for field in table.foreign_keys:
@@ -63,32 +66,29 @@ def _refusals(rows: DataFrame, table: Table, loaded: Mapping[str, DataFrame]) ->
             .withColumn("reason", F.coalesce(reason, F.when(is_repeat, label)))
             .drop("first_line", "last_line")
         )
-    return rows.where(reason.isNotNull()).select("line_id", "reason")
+    return rows
 
 
 def _sort_out(lines: DataFrame, draft: Draft, write_tables: bool) -> None:
     """Check the tables, parents first, and write the quarantine of all lines left out."""
-    loaded, refusals = {}, {}
+    loaded, checked = {}, {}
+    origin = ["line_id", "table_name", "file_name", "csv_line"]
     with scratch_space(draft.spark) as scratch:
         judged = scratch.stage(judge_lines(lines), partition_by="table_name")
 
         def load(name: str) -> DataFrame:
-            rows = typed_rows(judged, TABLES[name], "line_id")
-            refusals[name] = scratch.stage(_refusals(rows, TABLES[name], loaded))
-            accepted = rows.join(refusals[name], "line_id", "left_anti").drop("line_id")
-            if not write_tables:
-                return accepted
-            draft.write(name, Replace(accepted))
-            return draft[name]
+            table = TABLES[name]
+            rows = typed_rows(judged, table, *origin)
+            checked[name] = scratch.stage(_with_reasons(rows, table, loaded))
+            return checked[name].where(F.col("reason").isNull()).select(table.columns)
 
         for wave in _load_waves():
             loaded.update(concurrently(draft.spark, load, wave))
-        quarantine = (
-            judged.join(union_all(refusals.values()), "line_id", "left")
-            .withColumn("reason", F.coalesce("fault", "reason"))
-            .where(F.col("reason").isNotNull())
-            .select("line_id", "table_name", "file_name", "csv_line", "reason")
-        )
+            if write_tables:
+                draft.write_all({name: Replace(loaded[name]) for name in wave})
+        verdicts = [judged.withColumnRenamed("fault", "reason"), *checked.values()]
+        reasons = union_all(rows.select(*origin, "reason") for rows in verdicts)
+        quarantine = reasons.where(F.col("reason").isNotNull())
         draft.write("quarantine", Replace(quarantine))
 
 
@@ -145,11 +145,60 @@ def load_rejected_lines(
     return draft["quarantine"].select("line_id", "table_name", "reason")
 
 
-def load_and_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Load the delivery, publish it with the standard reports on it, and return the first."""
+def load_files(
+    spark: SparkSession,
+    folder: str,
+    manifest: DataFrame,
+    output: str | None = None,
+    reports: str | None = None,
+) -> DataFrame:
+    """Load a folder of raw CSV files, and check each file's loaded rows against its count.
+
+    ``manifest`` holds the expected counts, as :func:`read_delivery` describes. ``reports`` may
+    name a section of the standard reports, or ``"all"``, to publish with the tables. A file that
+    was announced but holds no record, or never came, is listed with no records read.
+    """
+    draft, file = Draft(open_store(spark, output, "load")), ["table_name", "file_name"]
+    with scratch_space(spark) as scratch:
+        lines = scratch.stage(read_delivery(spark, folder, manifest))
+        load_delivery(lines, draft)
+        tallies = union_all(
+            [
+                announced_files(manifest),
+                lines.select(*file, F.lit(1).alias("read")),
+                draft["quarantine"].select(*file, F.lit(1).alias("rejected")),
+            ]
+        )
+        # The load has checked per table that what was not rejected is what was written.
+        loaded = F.count("read") - F.count("rejected")
+        counts = (
+            known_lines(tallies)
+            .groupBy(file)
+            .agg(
+                F.max("expected_rows").alias("expected_rows"),
+                F.count("read").alias("records_read"),
+                loaded.alias("rows_loaded"),
+                F.count("rejected").alias("rows_rejected"),
+                loaded.eqNullSafe(F.max("expected_rows")).alias("verified"),
+            )
+        )
+        draft.write("file_counts", Replace(counts))
+    if reports:
+        write_reports(draft, draft, reports_of(reports))
+    draft.publish()
+    return draft["file_counts"]
+
+
+def load_and_report(
+    spark: SparkSession, source: Source, output: str | None = None, section: str | None = None
+) -> DataFrame:
+    """Load the delivery and publish it with the standard reports, or with one ``section``.
+
+    The revenue per hotel is always among them, and is returned.
+    """
     draft = Draft(open_store(spark, output, "load"))
     load_delivery(read_table(spark, source, "import_lines"), draft)
-    write_reports(source=draft, draft=draft)
+    write_reports(draft, draft, list(dict.fromkeys([revenue_by_hotel, *reports_of(section)])))
     draft.publish()
     return draft["revenue_by_hotel"].orderBy(F.desc("total_revenue"), "hotel_id")
 

@@ -1,30 +1,74 @@
--- Common tables: the nine tables in load order, and their columns written as
--- NAME:TYPE, then ? if optional, =DEFAULT and >PARENT. A number as type is a text limit.
-declared_tables(load_step, table_name, columns) AS (
+-- Common tables: the nine tables in load order, and one row for each of their columns.
+-- The kind of a text column is its length limit.
+declared_tables(load_step, table_name) AS (
     VALUES
-        (1, 'hotels', ['hotel_id:bigint', 'name:100', 'city:50', 'state:50', 'country:50=USA',
-            'star_rating:smallint?', 'total_rooms:int=0']),
-        (2, 'guests', ['guest_id:bigint', 'full_name:100', 'email:100?', 'phone:20?', 'city:50?',
-            'state:50?', 'country:50?=USA', 'signup_date:date']),
-        (3, 'room_types', ['room_type_id:bigint', 'hotel_id:bigint>hotels', 'type_name:50',
-            'base_price:amount', 'max_occupancy:smallint=2']),
-        (4, 'rooms', ['room_id:bigint', 'hotel_id:bigint>hotels', 'room_type_id:bigint>room_types',
-            'room_number:10', 'floor:smallint?', 'status:20=available']),
-        (5, 'staff', ['staff_id:bigint', 'hotel_id:bigint>hotels', 'name:100', 'role:30',
-            'hire_date:date']),
-        (6, 'seasonal_pricing', ['pricing_id:bigint', 'room_type_id:bigint>room_types',
-            'season_name:30', 'start_date:date', 'end_date:date', 'price_multiplier:factor=1.00']),
-        (7, 'bookings', ['booking_id:bigint', 'guest_id:bigint>guests', 'hotel_id:bigint>hotels',
-            'room_id:bigint>rooms', 'booking_date:date', 'check_in_date:date',
-            'check_out_date:date', 'num_guests:smallint=1', 'booking_status:20=confirmed']),
-        (8, 'payments', ['payment_id:bigint', 'booking_id:bigint>bookings', 'payment_date:date',
-            'amount:amount', 'payment_method:30', 'payment_status:20=paid']),
-        (9, 'reviews', ['review_id:bigint', 'booking_id:bigint>bookings', 'guest_id:bigint>guests',
-            'rating:smallint', 'review_date:date', 'comment:500?=No comment provided'])
-), declared AS (
-    SELECT table_name, split_part(entry, ':', 1) AS column_name, entry = columns[1] AS is_key,
-        regexp_extract(entry, ':(\w+)', 1) AS kind, NOT contains(entry, '?') AS required,
-        nullif(split_part(entry, '=', 2), '') AS fallback,
-        nullif(split_part(entry, '>', 2), '') AS parent
-    FROM (SELECT *, unnest(columns) AS entry FROM declared_tables)
+        (1, 'hotels'),
+        (2, 'guests'),
+        (3, 'room_types'),
+        (4, 'rooms'),
+        (5, 'staff'),
+        (6, 'seasonal_pricing'),
+        (7, 'bookings'),
+        (8, 'payments'),
+        (9, 'reviews')
+), declared(table_name, column_name, is_key, kind, required, fallback, parent) AS (
+    VALUES
+        ('hotels', 'hotel_id', true, 'bigint', true, NULL, NULL),
+        ('hotels', 'name', false, '100', true, NULL, NULL),
+        ('hotels', 'city', false, '50', true, NULL, NULL),
+        ('hotels', 'state', false, '50', true, NULL, NULL),
+        ('hotels', 'country', false, '50', true, 'USA', NULL),
+        ('hotels', 'star_rating', false, 'smallint', false, NULL, NULL),
+        ('hotels', 'total_rooms', false, 'int', true, '0', NULL),
+        ('guests', 'guest_id', true, 'bigint', true, NULL, NULL),
+        ('guests', 'full_name', false, '100', true, NULL, NULL),
+        ('guests', 'email', false, '100', false, NULL, NULL),
+        ('guests', 'phone', false, '20', false, NULL, NULL),
+        ('guests', 'city', false, '50', false, NULL, NULL),
+        ('guests', 'state', false, '50', false, NULL, NULL),
+        ('guests', 'country', false, '50', false, 'USA', NULL),
+        ('guests', 'signup_date', false, 'date', true, NULL, NULL),
+        ('room_types', 'room_type_id', true, 'bigint', true, NULL, NULL),
+        ('room_types', 'hotel_id', false, 'bigint', true, NULL, 'hotels'),
+        ('room_types', 'type_name', false, '50', true, NULL, NULL),
+        ('room_types', 'base_price', false, 'amount', true, NULL, NULL),
+        ('room_types', 'max_occupancy', false, 'smallint', true, '2', NULL),
+        ('rooms', 'room_id', true, 'bigint', true, NULL, NULL),
+        ('rooms', 'hotel_id', false, 'bigint', true, NULL, 'hotels'),
+        ('rooms', 'room_type_id', false, 'bigint', true, NULL, 'room_types'),
+        ('rooms', 'room_number', false, '10', true, NULL, NULL),
+        ('rooms', 'floor', false, 'smallint', false, NULL, NULL),
+        ('rooms', 'status', false, '20', true, 'available', NULL),
+        ('staff', 'staff_id', true, 'bigint', true, NULL, NULL),
+        ('staff', 'hotel_id', false, 'bigint', true, NULL, 'hotels'),
+        ('staff', 'name', false, '100', true, NULL, NULL),
+        ('staff', 'role', false, '30', true, NULL, NULL),
+        ('staff', 'hire_date', false, 'date', true, NULL, NULL),
+        ('seasonal_pricing', 'pricing_id', true, 'bigint', true, NULL, NULL),
+        ('seasonal_pricing', 'room_type_id', false, 'bigint', true, NULL, 'room_types'),
+        ('seasonal_pricing', 'season_name', false, '30', true, NULL, NULL),
+        ('seasonal_pricing', 'start_date', false, 'date', true, NULL, NULL),
+        ('seasonal_pricing', 'end_date', false, 'date', true, NULL, NULL),
+        ('seasonal_pricing', 'price_multiplier', false, 'factor', true, '1.00', NULL),
+        ('bookings', 'booking_id', true, 'bigint', true, NULL, NULL),
+        ('bookings', 'guest_id', false, 'bigint', true, NULL, 'guests'),
+        ('bookings', 'hotel_id', false, 'bigint', true, NULL, 'hotels'),
+        ('bookings', 'room_id', false, 'bigint', true, NULL, 'rooms'),
+        ('bookings', 'booking_date', false, 'date', true, NULL, NULL),
+        ('bookings', 'check_in_date', false, 'date', true, NULL, NULL),
+        ('bookings', 'check_out_date', false, 'date', true, NULL, NULL),
+        ('bookings', 'num_guests', false, 'smallint', true, '1', NULL),
+        ('bookings', 'booking_status', false, '20', true, 'confirmed', NULL),
+        ('payments', 'payment_id', true, 'bigint', true, NULL, NULL),
+        ('payments', 'booking_id', false, 'bigint', true, NULL, 'bookings'),
+        ('payments', 'payment_date', false, 'date', true, NULL, NULL),
+        ('payments', 'amount', false, 'amount', true, NULL, NULL),
+        ('payments', 'payment_method', false, '30', true, NULL, NULL),
+        ('payments', 'payment_status', false, '20', true, 'paid', NULL),
+        ('reviews', 'review_id', true, 'bigint', true, NULL, NULL),
+        ('reviews', 'booking_id', false, 'bigint', true, NULL, 'bookings'),
+        ('reviews', 'guest_id', false, 'bigint', true, NULL, 'guests'),
+        ('reviews', 'rating', false, 'smallint', true, NULL, NULL),
+        ('reviews', 'review_date', false, 'date', true, NULL, NULL),
+        ('reviews', 'comment', false, '500', false, 'No comment provided', NULL)
 )

@@ -36,3 +36,21 @@ SECTIONS = {
 }
 
 REPORTS = tuple(report for section in SECTIONS.values() for report in section)
+
+# The reports that start from payments joined to their bookings.
+PAYMENT_REPORTS = {
+    revenue.revenue_by_hotel,
+    revenue.revenue_by_room_type,
+    revenue.revenue_rank_in_state,
+    revenue.monthly_revenue_growth,
+    guests.top_spenders_by_country,
+    revenue.yearly_revenue_decline,
+    payments.payment_delay_by_hotel,
+    pricing.peak_season_premium,
+    guests.guest_spend_quartiles,
+}
+
+
+def reports_of(section: str | None) -> tuple:
+    """The reports of one section, or every report for ``"all"`` or no section."""
+    return REPORTS if section in (None, "all") else SECTIONS[section]

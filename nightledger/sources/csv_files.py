@@ -30,18 +30,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to a new folder. Sorted rows stay sorted, in the order of the file names.
 
     The lines are assembled here because Spark's CSV writer, once asked for CRLF, also rewrites
-    the line breaks inside values.
+    the line breaks inside values. The files are therefore called ``part-*.txt``.
     """
     header = ",".join(rows.columns)
     record = F.concat_ws(",", *(_encoded(name, data_type) for name, data_type in rows.dtypes))
     lines = rows.select(F.concat_ws(LINE_END, F.when(row_in_partition() == 0, header), record))
     lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
-    folder = Folder(rows.sparkSession, path)
-    if not folder.has_content("part-*"):
+    if not Folder(rows.sparkSession, path).has_content("part-*"):
         header_only = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
         header_only.write.mode("append").text(path, lineSep=LINE_END)
-    for name in folder.names("part-*.txt"):
-        folder.rename(name, f"{name.removesuffix('.txt')}.csv")
 
 
 def read_csv(

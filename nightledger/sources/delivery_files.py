@@ -1,7 +1,12 @@
 """Turning a folder of raw CSV files into a delivery, the input of the checks and the load.
 
-The files are read as splittable text, so even one huge file is read in parallel. Values may
-hold line breaks: a running count of quotes tells which lines belong to one record.
+The files are read as splittable text, so even one huge file is read in parallel. A record ends at
+a line end outside quotes. A quote opens quoting only at the start of a field, so a stray one spoils
+just its own record; quoting that is never closed runs to the end of the file.
+
+Whether a line ends inside quotes is first worked out for both ways it could start. It then either
+*settles* the state, keeps it or *flips* it, and the true state is that of the last settling line,
+flipped as often as lines have flipped it since.
 """
 
 from __future__ import annotations
@@ -9,78 +14,111 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.csv_text import raw_fields
-from nightledger.operators.joins import splittable_join, with_match
-from nightledger.operators.ordered import ordered_groups, position, running_sum
+from nightledger.operators.joins import splittable_join
+from nightledger.operators.ordered import (
+    ordered_groups,
+    position,
+    previous_row,
+    running_max,
+    running_sum,
+)
 from nightledger.schema import TABLES
+from nightledger.sources.files import Folder
 from nightledger.sources.scratch import materialize
+from nightledger.sources.tables import literal_rows
 
-# More line breaks than the longest texts of any table can hold, so the quote must be a stray.
-_MAX_LINES_PER_RECORD = 1000
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
 def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name, number, text`` and, for lines within a pair of quotes, that ``span``."""
-    lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
-        "_metadata.file_name",
+    """``path, number, text``, the line's ``record`` from 0, and whether it ``is_whole``."""
+    location = F.regexp_replace("_metadata.file_path", r"\A[^/]*:(//[^/]*)?", "")
+    entry = F.split(location, "/")[Folder(spark, folder).depth + 1]
+    from_outside = F.col("value").rlike(_ENDS_IN_QUOTES)
+    from_inside = F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES)
+    lines = spark.read.text(
+        folder, lineSep="\n", pathGlobFilter="{*.csv,part-*}", recursiveFileLookup=True
+    ).select(
+        F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.col("_metadata.file_name").alias("part"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("text"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("unbalanced"),
+        (from_outside & ~from_inside).cast("int").alias("flips"),
+        F.when(from_outside == from_inside, from_outside.cast("int")).alias("settles"),
     )
-    span = F.expr("IF(unbalanced = 1 OR quotes % 2 = 1, (quotes + 1) div 2, NULL)")
+    # The last settling line wins by its number, and carries its state in the lowest bit.
+    settled = running_max(F.expr("2 * number + (settles + flipped) % 2"))
+    in_quotes = F.expr("(coalesce(settled, 0) + flipped) % 2")
+    was_in_quotes = F.expr("(coalesce(before.settled, 0) + coalesce(before.flipped, 0)) % 2")
     return materialize(
-        ordered_groups(lines, "file_name", ["file_block_start", "row_id"])
-        .measure(number=position(), quotes=running_sum(F.col("unbalanced")))
-        .rows.select("file_name", "number", "text", span.alias("span"))
+        ordered_groups(lines, "path", ["part", "file_block_start", "row_id"])
+        .measure(number=position(), flipped=running_sum(F.col("flips")))
+        .measure(settled=settled)
+        .measure(ended=running_sum(1 - in_quotes), before=previous_row("settled", "flipped"))
+        .rows.select(
+            "path",
+            "number",
+            "text",
+            (F.col("ended") - 1 + in_quotes).alias("record"),
+            (in_quotes + was_in_quotes == 0).alias("is_whole"),
+        )
     )
 
 
-def _without_line_end(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\r\z", "")
-
-
 def _records(lines: DataFrame) -> DataFrame:
-    """Join each span into one record. If that is not valid CSV, its lines stay on their own."""
-    span = ["file_name", "span"]
-    plausible = (
-        lines.where(F.col("span").isNotNull())
-        .groupBy(span)
-        .count()
-        .where(F.col("count") <= _MAX_LINES_PER_RECORD)
-    )
-    lines = with_match(lines, plausible.select(span), "joins")
-    pieces = F.col("pieces")
-    text = F.concat_ws("\n", pieces["text"])
-    whole = F.array(F.struct(pieces[0]["number"].alias("number"), text.alias("text")))
-    is_valid = raw_fields(_without_line_end(text)).isNotNull()
+    """``path, record, text`` without the line end. Only records of several lines are shuffled."""
+    pieces = F.sort_array(F.collect_list(F.struct("number", "text")))["text"]
     return (
-        lines.where("joins")
-        .groupBy(span)
-        .agg(F.sort_array(F.collect_list(F.struct("number", "text"))).alias("pieces"))
-        .select("file_name", F.inline(F.when(is_valid, whole).otherwise(pieces)))
-        .union(lines.where("NOT joins").select("file_name", "number", "text"))
+        lines.where("NOT is_whole")
+        .groupBy("path", "record")
+        .agg(F.concat_ws("\n", pieces).alias("text"))
+        .union(lines.where("is_whole").select("path", "record", "text"))
+        .withColumn("text", F.regexp_replace("text", r"\r\z", ""))
     )
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files in ``folder`` as ``import_lines``, in the order of their names.
+def _names_by_path() -> dict[str, Column]:
+    table_name = F.regexp_extract("path", rf"\A({'|'.join(TABLES)})(?![a-z])", 1)
+    return {"table_name": table_name, "file_name": F.col("path")}
+
+
+def announced_files(manifest: DataFrame) -> DataFrame:
+    """``path, table_name, file_name, expected_rows``: a manifest with its defaults filled in."""
+    given = manifest.columns
+    omitted = {name: value for name, value in _names_by_path().items() if name not in given}
+    expected = F.col("expected_rows").cast("bigint")
+    return manifest.withColumns(omitted).select("path", "table_name", "file_name", expected)
+
+
+def read_delivery(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
+    """The files in ``folder`` as ``import_lines``, in the order of their names.
+
+    A file is called ``*.csv``, or is a folder of consecutive ``part-*`` pieces. Its first record
+    is its header. It belongs to the table that its name starts with, as ``rooms_002.csv`` does.
 
-    A file belongs to the table that its name starts with, as ``rooms.csv`` or ``rooms_002.csv``
-    do. Its first line is its header.
+    ``manifest`` has one row per announced file, with its ``path`` within the folder and its
+    ``expected_rows``. It may also give a ``table_name`` and ``file_name`` to use instead.
     """
+    if manifest is None:
+        manifest = literal_rows(spark, [], "path string, expected_rows bigint")
     lines = _numbered_lines(spark, folder)
-    header = F.regexp_replace(F.min_by("text", "number"), r"\A\ufeff|\r\z", "")
-    files = lines.groupBy("file_name", F.lit(folder).alias("folder")).agg(
-        header.alias("header_line"), F.count("*").alias("length")
+    header = F.regexp_replace("text", r"\A\x{feff}", "").alias("header_line")
+    files = (
+        lines.groupBy("path", F.lit(folder).alias("folder"))
+        .agg(F.count("*").alias("length"))
+        .join(_records(lines.where("record = 0")).select("path", header), "path")
+        .join(announced_files(manifest), "path", "left")
+        .withColumns({name: F.coalesce(name, value) for name, value in _names_by_path().items()})
     )
-    files = ordered_groups(files, "folder", ["file_name"]).measure(end=running_sum(F.col("length")))
-    table_name = F.regexp_extract("file_name", rf"\A({'|'.join(TABLES)})(?![a-z])", 1)
-    return splittable_join(_records(lines).where("number > 1"), files.rows, ["file_name"]).select(
-        (F.col("end") - F.col("length") + F.col("number")).alias("line_id"),
-        table_name.alias("table_name"),
+    in_order = ordered_groups(files, "folder", ["file_name", "path"])
+    files = in_order.measure(end=running_sum(F.col("length"))).rows
+    return splittable_join(_records(lines.where("record > 0")), files, ["path"]).select(
+        (F.col("end") - F.col("length") + F.col("record")).alias("line_id"),
+        "table_name",
         "file_name",
         "header_line",
-        F.lit(None).cast("bigint").alias("declared_rows"),
-        _without_line_end("text").alias("csv_line"),
+        F.col("expected_rows").alias("declared_rows"),
+        F.col("text").alias("csv_line"),
     )

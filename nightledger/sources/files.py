@@ -34,6 +34,11 @@ class Folder:
     def _matches(self, pattern: str) -> list:
         return list(self._files.globStatus(self._child(pattern)) or [])
 
+    @property
+    def depth(self) -> int:
+        """How many components the folder's absolute path has."""
+        return self._files.makeQualified(self._path).depth()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

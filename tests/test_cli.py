@@ -1,11 +1,15 @@
 """From plain CSV files to answers, as a user would run it."""
 
+from pathlib import Path
+
 import pytest
 
 from nightledger.catalog import JOBS
 from nightledger.cli import main
+from nightledger.plans.load import load_files
 from nightledger.sources.delivery_files import read_delivery
-from tests.support import settings
+from nightledger.sources.store import TableStore
+from tests.support import rows_of, settings
 
 FILES = {
     "hotels.csv": "hotel_id,name,city,state,country,star_rating,total_rooms\r\n"
@@ -42,7 +46,7 @@ def test_load_files_then_report_and_query(csv_folder, tmp_path, capsys):
     store, saved = str(tmp_path / "store"), tmp_path / "revenue"
     main(["load_csv_tables", csv_folder, "--format", "delivery", "--output", store])
     main(["revenue_by_hotel", store, "--format", "store", "--save-csv", str(saved)])
-    [part] = saved.glob("*.csv")
+    [part] = saved.glob("part-*")
     assert part.read_bytes() == b'hotel_id,name,total_revenue\r\n1,"Alder, Inn",293.70\r\n'
 
     statement = "SELECT csv_line, reason FROM quarantine"
@@ -50,6 +54,31 @@ def test_load_files_then_report_and_query(csv_folder, tmp_path, capsys):
     assert "|2,9,2024-01-02,50,cash|orphan|" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_counts_are_taken_from_the_manifest(csv_folder, capsys):
+    Path(csv_folder, "manifest.csv").write_text("path,expected_rows\nhotels.csv,1\nrooms.csv,2\n")
+    main(["verify_row_counts", csv_folder, "--format", "delivery"])
+    [verified] = [line for line in capsys.readouterr().out.splitlines() if "true" in line]
+    assert verified.startswith("|hotels")
+
+
+def test_each_file_is_checked_against_its_count(spark, csv_folder, tmp_path):
+    counts = [("hotels.csv", 1), ("payments_1.csv", 2), ("staff.csv", 4)]
+    manifest = spark.createDataFrame(counts, "path string, expected_rows int")
+    checked = load_files(spark, csv_folder, manifest, str(tmp_path / "store"), reports="basic")
+    assert rows_of(checked) == [
+        ("bookings", "bookings.csv", None, 1, 1, 0, False),
+        ("guests", "guests.csv", None, 1, 1, 0, False),
+        ("hotels", "hotels.csv", 1, 1, 1, 0, True),
+        ("payments", "payments_1.csv", 2, 2, 1, 1, False),
+        ("room_types", "room_types.csv", None, 1, 1, 0, False),
+        ("rooms", "rooms.csv", None, 1, 1, 0, False),
+        ("staff", "staff.csv", 4, 0, 0, 0, False),
+    ]
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert "bookings_by_city" in store and "frequent_guests" not in store
+
+
 @pytest.mark.usefixtures("spark")
 def test_report_with_a_parameter_straight_from_csv(csv_folder, capsys):
     main(["occupancy_rate_by_hotel", csv_folder, "--format", "csv", "--year", "2024"])
@@ -71,9 +100,11 @@ def test_queries_see_what_the_front_desk_published(awkward_tables, tmp_path, cap
 def test_records_are_found_across_file_splits_and_after_a_stray_quote(
     spark, tmp_path, many_partitions
 ):
-    # Made up for the test, including the deliberately unclosed quote.
+    # Made up for the test, including the deliberately stray and unclosed quotes.
     records = [f'{n},"two\r\nor ""three""\n\nlines"' if n % 3 else f"{n},plain" for n in range(300)]
-    records += ['300,"cut off', *(f"{n},after" for n in range(1200))]
+    records[0] = '0,a 32" tv'
+    records += ["", '300,"a\n","b\n"', '301,"{}"'.format("\n" * 1500), '302,"closed"early"']
+    records += ["\r\n".join(['303,"cut off', *(f"{n},after" for n in range(1200))])]
     (tmp_path / "reviews_a.csv").write_bytes("\r\n".join(["\ufeffid,comment", *records]).encode())
     (tmp_path / "rooms.csv").write_bytes(b'room_id\n1"\n2\n3"\n')
     (tmp_path / "roomsy.csv").write_bytes(b"x\ny\n")

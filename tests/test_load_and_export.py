@@ -33,7 +33,7 @@ def contents(spark, output):
 def csv_records(folder):
     """The headers and the records of a CSV folder, read without Spark."""
     headers, found = set(), []
-    for part in sorted(Path(folder).glob("*.csv")):
+    for part in sorted(Path(folder).glob("part-*")):
         with part.open(newline="", encoding="utf-8") as lines:
             rows = list(csv.reader(lines, strict=True))
         headers.update(map(tuple, rows[:1]))
@@ -44,7 +44,7 @@ def csv_records(folder):
 def test_csv_form(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, " x "), (4, 'a,"b"'), (5, "a\nb"), (6, "c\\")]
     write_csv(spark.createDataFrame(rows, "n int, text string").coalesce(1), str(tmp_path / "out"))
-    [part] = (tmp_path / "out").glob("*.csv")
+    [part] = (tmp_path / "out").glob("part-*")
     assert part.read_bytes() == (
         b'n,text\r\n1,\r\n2,""\r\n3, x \r\n4,"a,""b"""\r\n5,"a\nb"\r\n6,c\\\r\n'
     )
@@ -88,6 +88,9 @@ def test_rerunning_one_section_replaces_its_reports(spark, awkward_tables, tmp_p
     )
     assert [row[0] for row in first] == list(range(6, 13))
     assert second == first
+    listed = max(tmp_path.glob("current-*.txt")).read_text().split()
+    on_disk = [(name.split("/")[0], len(csv_records(tmp_path / name)[1])) for name in listed]
+    assert on_disk == sorted(row[1:] for row in first)
 
 
 def test_a_load_is_consistent_and_repeatable(spark, awkward_tables, empty_tables, tmp_path):
