@@ -39,6 +39,11 @@ def test_two_years_are_compared_in_one_scan(plan):
     assert plan(revenue.yearly_revenue_decline).count("EqualTo(payment_status,paid)") == 1
 
 
+def test_the_scorecard_reads_the_bookings_once(plan):
+    scans = re.findall(r"ReadSchema: .*booking_id.*hotel_id", plan(service.hotel_scorecard))
+    assert len(scans) == 1
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, plan, awkward_tables, tmp_path):
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     write_warehouse(spark, awkward_tables, "bucketed", buckets=4)
