@@ -10,9 +10,10 @@ from nightledger.models import (
     recommendations,
     segments,
 )
-from nightledger.plans import change_feed, export, front_desk, load, marts
+from nightledger.plans import change_feed, export, front_desk, load, lookups, marts
 from nightledger.quality import delivery as delivery_checks
 from nightledger.quality import guests as guest_checks
+from nightledger.quality import reconciliation
 from nightledger.quality import stored as stored_checks
 from nightledger.reports import (
     demand,
@@ -90,6 +91,7 @@ JOBS = {
         stored_checks.stored_constraint_audit,
         stored_checks.resubmitted_bookings,
         stored_checks.double_charged_payments,
+        reconciliation.reconcile_report_totals,
     ),
     "reservations": (
         availability.request_conflicts,
@@ -111,6 +113,7 @@ JOBS = {
         load.load_rejected_lines,
         load.load_and_report,
         load.validate_import_files,
+        lookups.front_desk_lookup,
         marts.publish_booking_facts,
         marts.refresh_revenue_after_refunds,
     ),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from nightledger.plans import change_feed, front_desk, load, marts
+from nightledger.plans import change_feed, front_desk, load, lookups, marts
 from nightledger.quality import delivery, guests, stored
 from nightledger.reservations import availability, changes
 from nightledger.streaming import change_feed as change_streams
@@ -39,6 +39,7 @@ JOBS = [
     load.load_csv_tables,
     load.load_rejected_lines,
     load.validate_import_files,
+    lookups.front_desk_lookup,
     marts.publish_booking_facts,
     marts.refresh_revenue_after_refunds,
     cancel_bookings_stream,
