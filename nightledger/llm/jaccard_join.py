@@ -2,8 +2,8 @@
 
 1. Documents with the same shingle set are folded into the one with the lowest id.
 2. These representatives are signed, and the signatures that only one of them has are dropped.
-3. The remaining candidates are put into *blocks* of bounded size, those with a signature in common
-   together where possible. Two blocks that share a signature form a *tile*.
+3. Sets that keep a quorum of signatures are put into *blocks* of bounded size, together with their
+   fellow candidates where possible. Two blocks that share a quorum form a *tile*.
 4. One task per tile measures the true overlaps. It returns each set's number of links and a
    spanning forest, so a family of near copies never turns into a row for each of its pairs.
 5. The forests are merged into connected components, and the folded copies join their set's.
@@ -42,8 +42,8 @@ _DENSE_PAIRS = 1024
 _DENSE_COLUMNS = 2048
 
 
-def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
-    """``doc_id, digest, n_shingles`` of every text, and on request the ``shingles`` too."""
+def _sets(texts: DataFrame, width: int, scheme: PartEnum, with_shingles: bool) -> DataFrame:
+    """``doc_id, digest, n_shingles, quorum`` of every text, and on request its ``shingles``."""
 
     def describe(batches: Batches) -> Batches:
         for batch in text_slices(batches):
@@ -51,19 +51,20 @@ def _sets(texts: DataFrame, width: int, with_shingles: bool) -> DataFrame:
             sizes = np.array([len(shingles) for shingles in sets], np.int64)
             digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
             columns = {"doc_id": batch["doc_id"], "digest": digests, "n_shingles": sizes}
+            columns["quorum"] = scheme.quorum(sizes)
             if with_shingles:
                 columns["shingles"] = blobs(np.concatenate(sets), bounds_of(sizes))
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, digest binary, n_shingles long"
+    schema = "doc_id long, digest binary, n_shingles long, quorum long"
     return texts.mapInArrow(describe, f"{schema}, shingles binary" if with_shingles else schema)
 
 
-def _fold_copies(texts: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+def _fold_copies(texts: DataFrame, width: int, scheme: PartEnum, scratch: Scratch) -> DataFrame:
     """Each document with its set's representative, ``set_id``, and its number of ``copies``."""
     docs = scratch.stage(
-        _sets(texts, width, with_shingles=False)
-        .groupBy("doc_id", "digest", "n_shingles")
+        _sets(texts, width, scheme, with_shingles=False)
+        .groupBy("doc_id", "digest", "n_shingles", "quorum")
         .agg(F.count("*").alias("n_rows"))
     )
     sets = (
@@ -121,26 +122,37 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, buckets:
 
 
 def _blocks(shared: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """``doc_id, digest, copies, block``: candidates grouped by their lowest fellow candidate."""
+    """The candidate sets, each with a ``block`` chosen by its lowest fellow candidate."""
     lowest = shared.groupBy("signature").agg(F.min("doc_id").alias("anchor"))
     anchored = materialize(
         splittable_join(shared, lowest, ["signature"])
         .groupBy("doc_id")
-        .agg(F.min("anchor").alias("anchor"))
+        .agg(F.min("anchor").alias("anchor"), F.count("*").alias("shared"))
         .join(sets, "doc_id")
+        .where(F.col("shared") >= F.col("quorum"))
     )
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT)))
     splits = anchored.groupBy("anchor").agg(F.ceil(weight / block_shingles).alias("splits"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "splits")).alias("block")
-    return splittable_join(anchored, splits, ["anchor"]).select("doc_id", "digest", "copies", block)
+    split = splittable_join(anchored, splits, ["anchor"])
+    return split.select("doc_id", "digest", "copies", "quorum", block)
 
 
 def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``block, other``, both ways round, for blocks with a signature in common, itself included."""
-    block_of = broadcast_if_small(blocks.select("doc_id", "block"))
-    present = shared.join(block_of, "doc_id").select("signature", "block").distinct()
-    others = present.withColumnRenamed("block", "other")
-    return splittable_join(present, others, ["signature"]).select("block", "other").distinct()
+    """``block, other``, both ways round, for blocks that share a quorum, also with themselves."""
+    block_of = broadcast_if_small(blocks.select("doc_id", "block", "quorum"), 24)
+    present = (
+        shared.join(block_of, "doc_id")
+        .groupBy("signature", "block")
+        .agg(F.min("quorum").alias("quorum"))
+    )
+    return (
+        splittable_join(present, present.toDF("signature", "other", "other_quorum"), ["signature"])
+        .groupBy("block", "other")
+        .agg((F.count("*") >= F.min(F.greatest("quorum", "other_quorum"))).alias("is_quorate"))
+        .where("is_quorate")
+        .select("block", "other")
+    )
 
 
 def _postings(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -239,20 +251,20 @@ def jaccard_components(
     represents = F.col("doc_id") == F.col("set_id")
 
     with scratch_space(docs.sparkSession) as scratch:
-        folded = _fold_copies(texts, shingle_words, scratch)
+        folded = _fold_copies(texts, shingle_words, scheme, scratch)
         sets = folded.where(represents)
         copies = folded.groupBy("doc_id").agg(F.bool_or(represents).alias("own")).where("not own")
         originals = texts.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
-        signatures = 2 * scheme.max_differences(sets.agg(F.sum("n_shingles")).first()[0] or 0)
-        buckets = (signatures + sets.count()) // _SIGNATURES_PER_BUCKET + 1
+        signatures = 3 * scheme.max_differences(sets.agg(F.sum("n_shingles")).first()[0] or 0)
+        buckets = (signatures + 4 * sets.count()) // _SIGNATURES_PER_BUCKET + 1
         shared = scratch.stage(_shared_signatures(originals, shingle_words, scheme, buckets))
 
         blocks = scratch.stage(_blocks(shared, sets, block_shingles))
         candidates = texts.join(broadcast_if_small(blocks.select("doc_id")), "doc_id", "left_semi")
         members = (
-            _sets(candidates, shingle_words, with_shingles=True)
+            _sets(candidates, shingle_words, scheme, with_shingles=True)
             .dropDuplicates(["doc_id", "digest"])
-            .join(blocks, ["doc_id", "digest"])
+            .join(blocks.drop("quorum"), ["doc_id", "digest"])
             .transform(splittable_join, broadcast_if_small(_tiles(shared, blocks)), ["block"])
         )
         links = scratch.stage(_verify(members, scheme.threshold))

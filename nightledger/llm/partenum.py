@@ -5,7 +5,8 @@ See Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins" (2006).
 Sets are banded by size. Within a band the shingle domain is hashed into parts, each part into
 three cells, and every two of a part's three cells give one signature: a hash of the set's shingles
 in them. Similar sets differ in few shingles, and there are more than half as many parts as that,
-so some part holds at most one difference and the signature that leaves its cell out is shared.
+so several parts hold at most one difference, and the signature that leaves its cell out is shared.
+Their number is the *quorum*. Texts that merely quote the same passage rarely reach it.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class PartEnum:
-    """Signatures such that sets with a Jaccard similarity of ``threshold`` share one."""
+    """Signatures of which sets with a Jaccard similarity of ``threshold`` share a quorum."""
 
     threshold: Fraction
 
@@ -59,14 +60,24 @@ class PartEnum:
         slack = 1 / self.threshold - 1
         return size * slack.numerator // slack.denominator
 
+    def _lowest_band(self, sizes: np.ndarray) -> np.ndarray:
+        return np.frexp(-(-sizes * self.threshold.numerator // self.threshold.denominator))[1]
+
+    def _band_quorum(self, band):
+        return self.max_differences(np.int64(2) ** band) // 7 + 3
+
+    def quorum(self, sizes: np.ndarray) -> np.ndarray:
+        """How many signatures a set of each size shares with any similar set, at least."""
+        return self._band_quorum(self._lowest_band(sizes))
+
     def signatures(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of all non-empty ``sets``, and the index of the set that each is from.
 
-        Band ``b`` holds the sizes of ``b`` bits. A pair meets in the band of its larger set, so
-        each set is signed in every band from its own up to that of its largest possible partner.
+        Band ``b`` holds the sizes of ``b`` bits. A pair meets in the band of its smaller set, so
+        each set is signed in every band from that of its smallest possible partner to its own.
         """
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
-        lowest, highest = np.frexp(sizes)[1], np.frexp(sizes + self.max_differences(sizes))[1]
+        lowest, highest = self._lowest_band(sizes), np.frexp(sizes)[1]
         signatures, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for band in range(1, highest.max(initial=0) + 1):
             members = np.flatnonzero((lowest <= band) & (band <= highest))
@@ -80,7 +91,7 @@ class PartEnum:
     def _sign_band(
         self, shingles: np.ndarray, sizes: np.ndarray, band: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        parts = 3 * self.max_differences(2**band) // 5 + 1
+        parts = 3 * self.max_differences(2**band) // 5 + 3
         cell = ((shingles >> 32) * np.uint64(parts * _CELLS) >> 32).view(np.int64)
         cell += np.repeat(np.arange(len(sizes)) * parts * _CELLS, sizes)
         sums = np.zeros(len(sizes) * parts * _CELLS, np.uint64)
@@ -95,10 +106,11 @@ class PartEnum:
         covered = per_subset(np.bincount(cell, minlength=len(sums)))
 
         # A part's first difference spoils all its signatures but one, and a second spoils that
-        # too. Any two sets rank their common signatures alike, so each needs only one more than
-        # can be spoiled. That drops the nearly empty signatures, which unrelated sets share.
-        differences = self.max_differences(sizes)
-        needed = differences + (_CELLS - 2) * np.minimum(differences, parts) + 1
+        # too. Any two sets rank their common signatures alike, so each needs only a quorum more
+        # than can be spoiled. That drops the nearly empty signatures, which unrelated sets share.
+        differences = self.max_differences(np.minimum(sizes, 2**band))
+        spoiled = differences + (_CELLS - 2) * np.minimum(differences, parts)
+        needed = spoiled + self._band_quorum(band)
         emptiness = 255 - np.minimum(covered, 255).astype(np.uint8)
         ranked = np.take_along_axis(signatures, np.argsort(emptiness, kind="stable"), axis=1)
         return ranked[np.arange(ranked.shape[1]) < needed[:, None]], needed

@@ -55,7 +55,7 @@ def _families():
 
 
 @pytest.mark.parametrize("percent", [30, 80, 85, 100])
-def test_sets_right_at_the_threshold_share_a_signature(percent):
+def test_sets_right_at_the_threshold_share_a_quorum_of_signatures(percent):
     draw, scheme = np.random.default_rng(percent), PartEnum(Fraction(percent, 100))
     for union in [*range(1, 300), 511, 512, 513, 600, 4000] * 3:
         shingles = draw.integers(0, 2**64, union, np.uint64)
@@ -63,7 +63,8 @@ def test_sets_right_at_the_threshold_share_a_signature(percent):
         ours = draw.choice([0, differences // 2, differences])
         pair = [shingles[ours:], shingles[: union - (differences - ours)]]
         signatures, owners = scheme.signatures(pair)
-        assert set(signatures[owners == 0]) & set(signatures[owners == 1])
+        shared = set(signatures[owners == 0]) & set(signatures[owners == 1])
+        assert len(shared) >= scheme.quorum(np.array(list(map(len, pair)))).max() > 0
 
 
 def test_unrelated_sets_hardly_ever_share_a_signature():
