@@ -157,7 +157,8 @@ def with_tile(rows: DataFrame, order: Sequence[Column | str], tiles: int, name:
     """``NTILE`` over all rows, without moving them to a single partition.
 
     The rows are sorted in parallel and numbered within their partitions. One row count per
-    partition is all it takes to turn those numbers into overall positions.
+    partition is all it takes to turn those numbers into overall positions. The result stays in
+    that ``order``, so it needs no second sort.
     """
     numbered = materialize(
         rows.repartitionByRange(*order)

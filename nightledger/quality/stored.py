@@ -14,7 +14,7 @@ from nightledger.functions.stays import has_nights, is_cancelled, is_paid, lead_
 from nightledger.operators.frames import union_all
 from nightledger.operators.intervals import overlap_join
 from nightledger.operators.joins import splittable_join
-from nightledger.reports.facts import REPORT_DAY, active_bookings, paid_payments, typed_rooms
+from nightledger.reports.facts import REPORT_DAY, active_bookings, typed_rooms
 from nightledger.schema import TABLES, Table
 from nightledger.sources.tables import Source, literal_rows, read_table
 
@@ -131,6 +131,10 @@ def business_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
     bookings, rooms = read_table(spark, source, "bookings"), read_table(spark, source, "rooms")
     room_owners = rooms.select("room_id", F.col("hotel_id").alias("owner_id"))
     reviews = read_table(spark, source, "reviews").withColumnRenamed("guest_id", "author_id")
+    paid = read_table(spark, source, "payments").where(is_paid())
+    # Payments and reviews meet their bookings in one join.
+    attached = union_all([reviews, paid]).withColumn("id", F.coalesce("review_id", "payment_id"))
+    is_review = F.col("review_id").isNotNull()
     hotels = read_table(spark, source, "hotels")
     return union_all(
         [
@@ -143,15 +147,11 @@ def business_rule_violations(spark: SparkSession, source: Source) -> DataFrame:
                 },
             ),
             _breaches(
-                paid_payments(spark, source).where(is_cancelled()),
-                "payment_id",
-                {"cancelled_but_paid": F.lit(True)},
-            ),
-            _breaches(
-                reviews.join(bookings, "booking_id"),
-                "review_id",
+                attached.join(bookings, "booking_id"),
+                "id",
                 {
-                    "review_not_completed": F.col("booking_status") != "completed",
+                    "cancelled_but_paid": ~is_review & is_cancelled(),
+                    "review_not_completed": is_review & (F.col("booking_status") != "completed"),
                     "review_before_check_out": F.col("review_date") < F.col("check_out_date"),
                     "review_by_other_guest": F.col("author_id") != F.col("guest_id"),
                 },

@@ -61,12 +61,11 @@ def _with_quartile(guests: DataFrame, figure: str, name: str) -> DataFrame:
 
 
 def guest_spend_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """All paying guests in four tiers of equal size; tier 1 spends most."""
+    """All paying guests in four tiers of equal size, from the highest spender in tier 1 down."""
     return (
         guest_spend(spark, source)
         .select("guest_id", "full_name", "total_spend")
         .transform(_with_quartile, "total_spend", "spend_quartile")
-        .orderBy(F.desc("total_spend"), "guest_id")
     )
 
 

@@ -118,26 +118,14 @@ def longest_idle_gaps(spark: SparkSession, source: Source, top: int = 20) -> Dat
     """
     day = ["room_id", "check_in_date"]
     stays = active_bookings(spark, source).select(*day, "booking_id", "check_out_date")
-    days = stays.groupBy(*day).agg(
-        F.count("*").alias("arrivals"),
-        F.max("booking_id").alias("last_id"),
-        F.max_by("check_out_date", "booking_id").alias("check_out_date"),
-    )
     next_day = F.lead("check_in_date").over(Window.partitionBy("room_id").orderBy("check_in_date"))
-    across_days = days.select(
-        "room_id",
-        F.col("last_id").alias("booking_id"),
-        "check_out_date",
-        next_day.alias("next_check_in"),
-    ).where(F.col("next_check_in").isNotNull())
-    within_days = (
-        splittable_join(stays, days.where(F.col("arrivals") > 1).select(*day, "last_id"), day)
-        .where(F.col("booking_id") < F.col("last_id"))
-        .withColumnRenamed("check_in_date", "next_check_in")
-        .drop("last_id")
-    )
+    days = stays.groupBy(*day).agg(F.max("booking_id").alias("last_id"))
+    is_last = F.col("booking_id") == F.col("last_id")
+    next_check_in = F.when(is_last, F.col("next_day")).otherwise(F.col("check_in_date"))
     return (
-        across_days.unionByName(within_days)
+        splittable_join(stays, days.withColumn("next_day", next_day), day)
+        .select("room_id", "booking_id", "check_out_date", next_check_in.alias("next_check_in"))
+        .where(F.col("next_check_in").isNotNull())
         .withColumn("idle_days", F.datediff("next_check_in", "check_out_date").cast("bigint"))
         .orderBy(F.desc("idle_days"), "booking_id")
         .limit(top)

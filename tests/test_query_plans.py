@@ -5,7 +5,8 @@ import re
 import pytest
 
 from nightledger.catalog import JOBS
-from nightledger.reports import demand, guests, revenue, service
+from nightledger.quality.stored import business_rule_violations
+from nightledger.reports import demand, guests, occupancy, revenue, service
 from nightledger.sources.warehouse import read_warehouse, write_warehouse
 from tests.support import assert_matches_sql, plan_of, settings
 
@@ -44,6 +45,21 @@ def test_the_scorecard_reads_the_bookings_once(plan):
     assert len(scans) == 1
 
 
+def test_business_rules_read_no_booking_column_twice_but_the_key(plan):
+    scans = re.findall(r"ReadSchema: struct<(booking_id.*)>", plan(business_rule_violations))
+    by_room, by_booking = (set(scan.split(",")) for scan in scans)
+    assert by_room & by_booking == {"booking_id:bigint"}
+
+
+def test_idle_gaps_group_the_arrival_days_once(plan):
+    text = plan(occupancy.longest_idle_gaps)
+    assert (text.count("partial_max("), text.count("ReadSchema")) == (1, 2)
+
+
+def test_spend_quartiles_are_not_sorted_again_after_numbering(plan):
+    assert not re.search(r"\) (Exchange|Sort)", plan(guests.guest_spend_quartiles))
+
+
 def test_bucketed_tables_join_without_a_shuffle(spark, plan, awkward_tables, tmp_path):
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}'")
     write_warehouse(spark, awkward_tables, "bucketed", buckets=4)
