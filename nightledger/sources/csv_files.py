@@ -16,6 +16,8 @@ from nightledger.operators.frames import row_in_partition
 from nightledger.sources.files import Folder
 
 LINE_END = "\r\n"
+# A file with line breaks inside values cannot be split, so one task has to read all of it.
+ROWS_PER_FILE = 1_000_000
 
 
 def _encoded(name: str, data_type: str) -> Column:
@@ -26,7 +28,7 @@ def _encoded(name: str, data_type: str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``rows`` to a new folder. Sorted rows stay sorted, in the order of the file names.
 
     The lines are assembled here because Spark's CSV writer, once asked for CRLF, also rewrites
@@ -34,8 +36,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """
     header = ",".join(rows.columns)
     record = F.concat_ws(",", *(_encoded(name, data_type) for name, data_type in rows.dtypes))
-    lines = rows.select(F.concat_ws(LINE_END, F.when(row_in_partition() == 0, header), record))
-    lines.write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_END)
+    opens_file = row_in_partition() % rows_per_file == 0
+    lines = rows.select(F.concat_ws(LINE_END, F.when(opens_file, header), record))
+    lines.write.option("maxRecordsPerFile", rows_per_file).text(path, lineSep=LINE_END)
     if not Folder(rows.sparkSession, path).has_content("part-*"):
         header_only = rows.sparkSession.range(1, numPartitions=1).select(F.lit(header))
         header_only.write.mode("append").text(path, lineSep=LINE_END)

@@ -57,6 +57,16 @@ def test_any_text_survives_csv_in_any_position(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
 
 
+def test_a_large_partition_is_cut_into_files_with_a_header_each(spark, tmp_path):
+    rows = spark.range(25, numPartitions=2)
+    write_csv(rows, str(tmp_path / "out"), rows_per_file=4)
+    lines = [part.read_text().split() for part in sorted((tmp_path / "out").glob("part-*"))]
+    assert [len(file) - 1 for file in lines] == [4, 4, 4, 4, 4, 4, 1]
+    assert {file[0] for file in lines} == {"id"}
+    assert [int(line) for file in lines for line in file[1:]] == list(range(25))
+    assert rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
+
+
 def test_exported_tables_read_back_unchanged(spark, tables):
     expected = []
     for name in TABLES:
