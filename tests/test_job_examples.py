@@ -86,6 +86,53 @@ def test_guests_of_new_years_eve(spark, example):
     ]
 
 
+def test_missing_values_are_counted_on_well_formed_lines(spark, example):
+    counts = rows_of(delivery.import_missing_values(spark, example))
+    assert [row for row in counts if row[3]] == [
+        ("hotels", "name", 3, 1, 3),
+        ("staff", "hire_date", 1, 1, 7),
+        ("staff", "name", 1, 1, 7),
+        ("staff", "role", 1, 1, 7),
+    ]
+    assert {("hotels", "country", 3, 0, None), ("rooms", "room_id", 0, 0, None)} <= set(counts)
+
+
+def test_only_omitted_columns_take_their_default(spark, tmp_path):
+    hotels = ("hotels", "h.csv", "hotel_id,country", 4)
+    # The last line is deliberately cut off.
+    lines = [(n, *hotels, line) for n, line in enumerate(["1, Peru", "2,", '3,""', "4"], start=1)]
+    filled = delivery.import_default_fill(spark, write_tables(tmp_path, import_lines=lines))
+    assert rows_of(filled.drop("table_name")) == [
+        (1, "country", " Peru", False),
+        (1, "total_rooms", "0", True),
+        (2, "country", None, False),
+        (2, "total_rooms", "0", True),
+        (3, "country", "", False),
+        (3, "total_rooms", "0", True),
+    ]
+
+
+def test_each_kind_of_stored_constraint_is_audited(spark, tmp_path):
+    # The faults in these rows are deliberate.
+    folder = write_tables(
+        tmp_path,
+        hotels=[
+            (1, "x" * 100, "Aston", "North", "USA", 5, 1),
+            (1, "x" * 101, None, "North", "USA", 6, 1),
+            (1, "Alder Inn", "Aston", "North", "USA", None, 1),
+        ],
+        bookings=[(1, 1, 1, 1, MADE, EVE, EVE, 1, "Confirmed")],
+    )
+    assert rows_of(stored.stored_constraint_audit(spark, folder).where("violations > 0")) == [
+        ("bookings", "booking_status", "domain", 1),
+        ("bookings", "check_out_date", "date_order", 1),
+        ("hotels", "city", "required", 1),
+        ("hotels", "hotel_id", "unique", 2),
+        ("hotels", "name", "length", 1),
+        ("hotels", "star_rating", "range", 1),
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "columns", "expected"),
     [
