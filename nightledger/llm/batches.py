@@ -12,6 +12,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.tables import text_or_empty
+
 Batches = Iterator[pa.RecordBatch]
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -23,10 +25,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
-def text_or_empty(column: Column | str = "text") -> Column:
-    return F.coalesce(column, F.lit(""))
-
-
 def map_column(column: Column, start_task: Callable[[], ArrayFunction], result: str) -> Column:
     """Apply a function, built once per task by ``start_task``, to slices of a string column."""
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import text_or_empty
+from nightledger.llm.tables import text_or_empty
 from nightledger.operators.joins import broadcast_if_small
 
 # Cardinal numbers written as words.

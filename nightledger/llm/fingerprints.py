@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import text_or_empty
+from nightledger.llm.tables import text_or_empty
 from nightledger.operators.joins import broadcast_if_small
 
 # Terms in at most a fifth of the documents, and in at least one of 8,000.

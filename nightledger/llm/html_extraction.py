@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import Batches, text_or_empty, text_slices
+from nightledger.llm.batches import Batches, text_slices
 from nightledger.llm.html_tokens import PARAGRAPHS, Element, Page
+from nightledger.llm.tables import text_or_empty
 from nightledger.operators.joins import broadcast_if_small, splittable_join
 from nightledger.sources.scratch import materialize
 

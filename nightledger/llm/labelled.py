@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import Batches, blobs, text_or_empty, text_slices
+from nightledger.llm.batches import Batches, blobs, text_slices
+from nightledger.llm.tables import text_or_empty
 from nightledger.operators.joins import broadcast_if_small
 from nightledger.sources.scratch import materialize
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.llm import quality, toxicity
-from nightledger.llm.batches import text_or_empty
 from nightledger.llm.decontamination import flag_contaminated
 from nightledger.llm.html_extraction import extract_main_text
 from nightledger.llm.jaccard_join import jaccard_components
@@ -20,7 +19,7 @@ from nightledger.llm.secret_scan import (
 )
 from nightledger.llm.sharding import minimax_shards
 from nightledger.llm.starter_findings import starter_findings
-from nightledger.llm.tables import read_corpus_table
+from nightledger.llm.tables import read_corpus_table, text_or_empty
 from nightledger.llm.token_files import read_token_files, write_token_files
 from nightledger.sources.scratch import new_folder
 from nightledger.sources.tables import Source

@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.batches import text_or_empty
+from nightledger.llm.tables import text_or_empty
 from nightledger.sources.scratch import materialize
 
 THRESHOLD = 0.5
