@@ -5,18 +5,23 @@
 3. Sets that keep a quorum of signatures are put into *blocks* of bounded size, together with their
    fellow candidates where possible. Two blocks that share a quorum form a *tile*.
 4. One task per tile measures the true overlaps. It returns each set's number of links and a
-   spanning forest, so a family of near copies never turns into a row for each of its pairs.
+   spanning forest, so a group of near copies never turns into a row for each of its pairs.
 5. The forests are merged into connected components, and the folded copies join their set's.
+
+Counting links takes every tile, and a group of near copies has quadratically many. For components
+alone, the blocks of a large group are first compared in a ring, each with the next. Connected sets
+that fill more than a block are then a *family*, and the tiles within it can add nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.llm.batches import (
@@ -121,33 +126,61 @@ def _shared_signatures(texts: DataFrame, width: int, scheme: PartEnum, buckets:
     return packed.groupBy("bucket").applyInArrow(keep_shared, "signature long, doc_id long")
 
 
-def _blocks(shared: DataFrame, sets: DataFrame, block_shingles: int) -> DataFrame:
-    """The candidate sets, each with a ``block`` chosen by its lowest fellow candidate."""
+def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that keep a quorum, each with its lowest fellow candidate as its ``anchor``."""
     lowest = shared.groupBy("signature").agg(F.min("doc_id").alias("anchor"))
-    anchored = materialize(
+    return materialize(
         splittable_join(shared, lowest, ["signature"])
         .groupBy("doc_id")
         .agg(F.min("anchor").alias("anchor"), F.count("*").alias("shared"))
         .join(sets, "doc_id")
         .where(F.col("shared") >= F.col("quorum"))
+        .withColumn("family", F.lit(None).cast("long"))
     )
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT)))
-    splits = anchored.groupBy("anchor").agg(F.ceil(weight / block_shingles).alias("splits"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "splits")).alias("block")
-    split = splittable_join(anchored, splits, ["anchor"])
-    return split.select("doc_id", "digest", "copies", "quorum", block)
 
 
-def _tiles(shared: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``block, other``, both ways round, for blocks that share a quorum, also with themselves."""
-    block_of = broadcast_if_small(blocks.select("doc_id", "block", "quorum"), 24)
-    present = (
+def _blocks_filled(block_shingles: int) -> Column:
+    return F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_SET_WEIGHT))) / block_shingles)
+
+
+def _blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each family, and each anchor's other sets, into a ring of ``block`` and ``next``."""
+    own_anchor = F.when(F.col("family").isNull(), F.col("anchor"))
+    ringed = candidates.withColumn("ring", F.xxhash64(own_anchor.isNull(), own_anchor, "family"))
+    splits = ringed.groupBy("ring").agg(_blocks_filled(block_shingles).alias("splits"))
+    place = F.pmod(F.xxhash64("doc_id"), "splits")
+    return splittable_join(ringed, splits, ["ring"]).select(
+        "doc_id",
+        "digest",
+        "copies",
+        "quorum",
+        "family",
+        F.xxhash64("ring", place).alias("block"),
+        F.xxhash64("ring", F.pmod(place + 1, "splits")).alias("next"),
+    )
+
+
+def _both_ways(tiles: DataFrame) -> DataFrame:
+    turned = F.struct(F.col("other").alias("block"), F.col("block").alias("other"))
+    return tiles.select(F.inline(F.array(F.struct("block", "other"), turned))).distinct()
+
+
+def _tiles(shared: DataFrame, blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """``block, other`` for blocks that share a quorum, also with themselves, but not a family."""
+    block_of = broadcast_if_small(blocks.select("doc_id", "family", "block", "quorum"), 32)
+    present = scratch.stage(
         shared.join(block_of, "doc_id")
-        .groupBy("signature", "block")
+        .groupBy("signature", "family", "block")
         .agg(F.min("quorum").alias("quorum"))
     )
+    others = present.toDF("signature", "other_family", "other", "other_quorum")
+    # A block first picks the families to meet, so the pairs within its own are never formed.
+    families = others.select("signature", "other_family").distinct()
+    is_later = F.col("family") < F.col("other_family")
+    facing = splittable_join(present, families, ["signature"], also=is_later)
     return (
-        splittable_join(present, present.toDF("signature", "other", "other_quorum"), ["signature"])
+        splittable_join(present.where(F.col("family").isNull()), others, ["signature"])
+        .unionByName(splittable_join(facing, others, ["signature", "other_family"]))
         .groupBy("block", "other")
         .agg((F.count("*") >= F.min(F.greatest("quorum", "other_quorum"))).alias("is_quorate"))
         .where("is_quorate")
@@ -230,15 +263,52 @@ def _verify(members: DataFrame, threshold: Fraction) -> DataFrame:
     return tiles.applyInArrow(verify, "set_id long, root long, links long")
 
 
+def _links(
+    texts: DataFrame, blocks: DataFrame, tiles: DataFrame, width: int, scheme: PartEnum
+) -> DataFrame:
+    """Send the shingles of the sets in ``blocks`` to their ``tiles``, and verify those."""
+    wanted = texts.join(broadcast_if_small(blocks.select("doc_id")), "doc_id", "left_semi")
+    members = (
+        _sets(wanted, width, scheme, with_shingles=True)
+        .dropDuplicates(["doc_id", "digest"])
+        .join(blocks.select("doc_id", "digest", "copies", "block"), ["doc_id", "digest"])
+        .transform(splittable_join, broadcast_if_small(_both_ways(tiles)), ["block"])
+    )
+    return _verify(members, scheme.threshold)
+
+
+def _with_families(
+    candidates: DataFrame, link: Callable[[DataFrame, DataFrame], DataFrame], block_shingles: int
+) -> DataFrame:
+    """Name the ``family`` of the candidates that one turn round their ring finds to be in one."""
+    crowded = materialize(_blocks(candidates, block_shingles).where("block != next"))
+    if crowded.isEmpty():
+        return candidates
+    ring = crowded.select("block", F.col("next").alias("other")).distinct()
+    neighbours = ring.join(ring.select(F.col("block").alias("other")), "other", "left_semi")
+    joined = connected_components(link(crowded, neighbours), "set_id", "root")
+    named = candidates.drop("family").join(joined.toDF("doc_id", "root"), "doc_id", "left")
+    named = named.withColumn("root", F.coalesce("root", "doc_id"))
+    large = named.groupBy("root").agg(_blocks_filled(block_shingles).alias("splits"))
+    families = large.where("splits > 1").select("root", F.col("root").alias("family"))
+    return materialize(splittable_join(named, families, ["root"], "left").drop("root"))
+
+
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 2**19
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 2**19,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links, n_rows`` for every document.
 
     Two documents link if the Jaccard similarity of their shingle sets is at least ``threshold``.
     ``component_id`` is the lowest id reachable by links, and ``n_links`` counts the documents
     linked directly. No link is missed; shingles are compared by their 64-bit hashes. A task
-    holds two blocks of about ``block_shingles`` shingles, whatever the size of a family.
+    holds two blocks of about ``block_shingles`` shingles, however many near copies there are.
+    Without ``count_links`` there is no ``n_links``. The components are the same, and the work on
+    a group of mutual near copies grows with its size instead of its pairs.
 
     A null text, or one without words, has an empty set and links with nothing. Rows without an id
     are left out. Rows alike in id and set are one document, counted in ``n_rows``; different
@@ -259,28 +329,24 @@ def jaccard_components(
         buckets = (signatures + 4 * sets.count()) // _SIGNATURES_PER_BUCKET + 1
         shared = scratch.stage(_shared_signatures(originals, shingle_words, scheme, buckets))
 
-        blocks = scratch.stage(_blocks(shared, sets, block_shingles))
-        candidates = texts.join(broadcast_if_small(blocks.select("doc_id")), "doc_id", "left_semi")
-        members = (
-            _sets(candidates, shingle_words, scheme, with_shingles=True)
-            .dropDuplicates(["doc_id", "digest"])
-            .join(blocks.drop("quorum"), ["doc_id", "digest"])
-            .transform(splittable_join, broadcast_if_small(_tiles(shared, blocks)), ["block"])
-        )
-        links = scratch.stage(_verify(members, scheme.threshold))
-
-        components = connected_components(links, "set_id", "root").toDF("set_id", "component")
-        linked = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-        linked = linked.join(components, "set_id", "left")
-        return materialize(
-            splittable_join(folded, linked, ["set_id"], "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("component", "set_id").alias("component_id"),
-                (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                "n_rows",
-            )
-        )
+        def link(blocks: DataFrame, tiles: DataFrame) -> DataFrame:
+            return scratch.stage(_links(texts, blocks, tiles, shingle_words, scheme))
+
+        candidates = _candidates(shared, sets)
+        if not count_links:
+            candidates = _with_families(candidates, link, block_shingles)
+        blocks = scratch.stage(_blocks(candidates, block_shingles))
+        links = link(blocks, _tiles(shared, blocks, scratch))
+
+        edges = links.select("set_id", "root").union(blocks.select("doc_id", "family").dropna())
+        components = connected_components(edges, "set_id", "root").toDF("set_id", "component")
+        found = splittable_join(folded, components, ["set_id"], "left")
+        columns = ["doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component_id")]
+        if count_links:
+            totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
+            found = splittable_join(found, totals, ["set_id"], "left")
+            columns.append((F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        return materialize(found.select(*columns, "n_rows"))
 
 
 def drop_near_duplicates(
@@ -291,7 +357,7 @@ def drop_near_duplicates(
     Of a repeated row one copy stays. Rows without an id or without words link with nothing, so
     they stay.
     """
-    found = jaccard_components(docs, shingle_words, threshold)
+    found = jaccard_components(docs, shingle_words, threshold, count_links=False)
     verdicts = found.groupBy("doc_id").agg(
         F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
         F.max("n_rows").alias("n_rows"),

@@ -8,9 +8,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from nightledger.llm import jaccard_join
 from nightledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from nightledger.llm.partenum import PartEnum
 from nightledger.llm.queries import near_duplicate_components
+from nightledger.sources.scratch import scratch_space
 from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, prose
 from tests.support import in_any_order, records, rows_of
 
@@ -83,6 +85,39 @@ def test_components_and_links_equal_brute_force(
     assert rows_of(found.drop("n_rows")) == _brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("percent, block_shingles", [(80, 2500), (90, 12_000)])
+def test_components_alone_equal_brute_force(spark, many_partitions, percent, block_shingles):
+    rows = _families()
+    docs = documents(spark, rows)
+    found = jaccard_components(docs, 5, percent / 100, block_shingles, count_links=False)
+    assert rows_of(found.drop("n_rows")) == [row[:3] for row in _brute_force(rows, 5, percent)]
+
+
+def test_blocks_meet_all_others_but_those_of_their_own_family(spark):
+    families = {1: 7, 2: 7, 3: 8, 4: 8, 5: None, 6: None}
+    blocks = spark.createDataFrame(list(families.items()), "doc_id long, family long")
+    blocks = blocks.selectExpr("*", "doc_id AS block", "1 AS quorum")
+    with scratch_space(spark) as scratch:
+        tiles = jaccard_join._tiles(blocks.selectExpr("doc_id", "0 AS signature"), blocks, scratch)
+        met = {tuple(sorted(tile)) for tile in tiles.collect()}
+    assert met == {*combinations(families, 2), (5, 5), (6, 6)} - {(1, 2), (3, 4)}
+
+
+def test_a_near_copy_is_verified_twice_however_large_its_group(spark, monkeypatch):
+    verified, verify = [], jaccard_join._verify
+
+    def counting(members, threshold):
+        verified.append(members.count())
+        return verify(members, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    text = prose(random.Random(5), 100)
+    docs = documents(spark, [(n, f"{text} {n}") for n in range(2000)])
+    found = jaccard_components(docs, block_shingles=50_000, count_links=False)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 2000)]
+    assert sum(verified) == 2 * 2000
+
+
 def test_sample_corpus_equals_brute_force(spark, sample_tables):
     rows = [(doc["doc_id"], doc["text"]) for doc in records(sample_tables, "documents")]
     assert rows_of(near_duplicate_components(spark, sample_tables)) == _brute_force(rows, 4, 85)
