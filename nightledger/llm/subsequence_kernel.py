@@ -60,6 +60,11 @@ def _subsequences(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.array(weights / np.linalg.norm(weights), np.float32)
 
 
+def _in_steps(indexes: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(indexes), _WORDS_PER_STEP):
+        yield indexes[first : first + _WORDS_PER_STEP]
+
+
 def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Steps of equally long words or windows: their words' indexes, codes and weights."""
     chars = np.frombuffer(utf8(words)[0].tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -71,8 +76,7 @@ def _features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
     lengths = np.minimum(sizes, MAX_WORD)[word]
     for length in np.unique(lengths[lengths > 0]):
         alike = np.flatnonzero(lengths == length)
-        for first in range(0, len(alike), _WORDS_PER_STEP):
-            step = alike[first : first + _WORDS_PER_STEP]
+        for step in _in_steps(alike):
             yield word[step], *_subsequences(chars[np.arange(length)[:, None] + starts[step]])
 
 
@@ -92,11 +96,11 @@ class Landmarks:
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """The kernel value of each word, in rows, with each landmark."""
         values = np.zeros((len(words), self._count), np.float32)
-        bounds = bounds_of(np.bincount(self._codes, minlength=2**_CODE_BITS)).astype(np.int32)
         for word, codes, weights in _features(pa.array(words, pa.string())):
             for row, weight in zip(codes, weights):
-                matches = bounds[row + 1] - bounds[row]
-                entries = spans(bounds[row], matches)
+                first = np.searchsorted(self._codes, row)
+                matches = np.searchsorted(self._codes, row, "right") - first
+                entries = spans(first, matches)
                 cells = np.repeat(word * self._count, matches) + self._owners[entries]
                 np.add.at(values.ravel(), cells, weight * self._weights[entries])
         return values
@@ -140,12 +144,13 @@ def _minimise_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray)
 
     weights = np.zeros(features.shape[1], np.float32)
     for _ in range(30):
-        support = signs * (features @ weights) < 1
-        scale = np.sqrt(costs[support])
-        scaled = features[support]
-        scaled *= scale[:, None]
-        curvature = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(curvature, (scale * signs[support]) @ scaled) - weights
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for support in _in_steps(np.flatnonzero(signs * (features @ weights) < 1)):
+            scale = np.sqrt(costs[support])
+            scaled = features[support] * scale[:, None]
+            curvature += scaled.T @ scaled
+            pull += (scale * signs[support]) @ scaled
+        step = np.linalg.solve(curvature, pull) - weights
         tried = ((weights + step / 2**halvings).astype(np.float32) for halvings in range(8))
         previous, weights = weights, min(weights, *tried, key=loss)
         if loss(weights) > 0.999 * loss(previous):
@@ -153,14 +158,22 @@ def _minimise_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray)
     return weights
 
 
+def _whitening(kernel: np.ndarray) -> np.ndarray:
+    """The Nyström map from kernel values to features, given the landmarks' own ``kernel``."""
+    strengths, directions = np.linalg.eigh(kernel.astype(np.float64))
+    usable = strengths > 1e-5
+    return (directions[:, usable] / np.sqrt(strengths[usable])).astype(np.float32)
+
+
 def train_word_machine(
     words: Sequence[str], signs: Sequence[int], costs: Sequence[float], landmarks: Sequence[str]
 ) -> WordMachine:
     """Fit to ``words`` with ``signs`` of 1 or -1, each with its own cost of a margin violation."""
     index = Landmarks(landmarks)
-    strengths, directions = np.linalg.eigh(index.kernel(landmarks).astype(np.float64))
-    usable = strengths > 1e-5
-    whitening = (directions[:, usable] / np.sqrt(strengths[usable])).astype(np.float32)
-    features = np.pad(index.kernel(words) @ whitening, ((0, 0), (0, 1)), constant_values=1)
+    whitening = _whitening(index.kernel(landmarks))
+    # The last feature stays 1, for the bias. Filling in steps keeps this the only large matrix.
+    features = np.ones((len(words), whitening.shape[1] + 1), np.float32)
+    for step in _in_steps(np.argsort([len(word) for word in words])):
+        features[step, :-1] = index.kernel([words[nth] for nth in step]) @ whitening
     weights = _minimise_hinge(features, np.array(signs, np.float32), np.array(costs, np.float32))
     return WordMachine(*index.folded(whitening @ weights[:-1]), float(weights[-1]))

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -43,6 +44,19 @@ def test_kernel_equals_enumerating_all_subsequences():
     assert margins(pa.array(words)).to_numpy() == pytest.approx(summed, abs=1e-5)
 
 
+def test_training_holds_little_more_than_one_matrix_of_features():
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdehinorst", k=8)) for _ in range(10_000)]
+    signs = [1 if "sh" in word else -1 for word in words]
+    tracemalloc.start()
+    try:
+        kernel.train_word_machine(words, signs, [1.0] * len(words), words[:768])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * len(words) * 768 * np.float32().nbytes
+
+
 def test_sample_is_bounded_and_weighted(spark):
     rows = [(f"text {n}", 0) for n in range(50)] + [("same", 1)] * 9 + [(None, 1), ("x", None)]
     sample = bounded_sample(labelled(spark, rows), rows_per_label=10)
