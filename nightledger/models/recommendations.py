@@ -20,9 +20,11 @@ from nightledger.reports.facts import active_bookings
 from nightledger.sources.scratch import materialize
 from nightledger.sources.tables import Source, read_table
 
-# Places on the fallback list count from here, behind every place on a favourite's own list.
+# Marks the fallback list, whose places come behind every place on a favourite's own list.
 _FALLBACK_FROM = 2**62
 _FALLBACK_COPIES = 1024
+_CANDIDATES_PER_TASK = 500_000
+_PAIR = ["guest_id", "hotel_id"]
 
 
 def _visits(spark: SparkSession, source: Source, history_ends: date) -> DataFrame:
@@ -44,15 +46,13 @@ def _ranked(votes: DataFrame, counted_from: int) -> DataFrame:
     return lists.measure(place=position()).rows.withColumn("counted_from", F.lit(counted_from))
 
 
-def _lists(visits: DataFrame, guests: DataFrame) -> DataFrame:
-    """The list of every favourite, and the single fallback list, filed under favourite 0."""
-    links = (
+def _links(visits: DataFrame, guests: DataFrame) -> DataFrame:
+    """A vote in each direction between a guest's favourite and every other hotel they know."""
+    return (
         splittable_join(visits, guests, ["guest_id"])
         .where("hotel_id != favourite")
         .selectExpr("stack(2, favourite, hotel_id, hotel_id, favourite) AS (favourite, hotel_id)")
     )
-    everyone = visits.withColumn("favourite", F.lit(0))
-    return _ranked(links, 0).unionByName(_ranked(everyone, _FALLBACK_FROM))
 
 
 def _page(place: str) -> Column:
@@ -69,33 +69,62 @@ def _copies() -> Column:
     return F.when(F.col("counted_from") == _FALLBACK_FROM, halved).otherwise(1)
 
 
+def _next_suggestions(
+    readers: DataFrame, lists: DataFrame, known: DataFrame, top: int, tasks: int
+) -> DataFrame:
+    """Fill each reader's ranks after ``filled`` from their list, passing over ``known`` hotels."""
+    pages = lists.withColumn("page", _page("place"))
+    pages = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), _copies() - 1)))
+    candidates = (
+        readers.withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
+        .withColumn("copy", F.pmod(F.hash("guest_id"), _copies()))
+        .join(pages, ["favourite", "counted_from", "page", "copy"])
+        .where("place <= depth")
+    )
+    # Candidates compress so well that tasks sized by shuffled bytes would each sort millions.
+    return (
+        candidates.repartition(tasks, *_PAIR)
+        .join(known.repartition(tasks, *_PAIR), _PAIR, "left_anti")
+        .withColumn("nth", F.row_number().over(Window.partitionBy("guest_id").orderBy("place")))
+        .where(F.col("nth") <= top)
+        .selectExpr("guest_id", "bigint(filled + nth) AS suggestion_rank", "hotel_id")
+        .where(F.col("suggestion_rank") <= top)
+    )
+
+
 def hotel_recommendations(
     spark: SparkSession, source: Source, top: int = 5, history_ends: date = HISTORY_ENDS
 ) -> DataFrame:
     """The ``top`` suggestions for each guest who stayed anywhere before ``history_ends``.
 
     A guest who knows n hotels finds their best new ones within the first n + ``top`` places of
-    a list, so reading that far gives exactly the result of ranking every hotel.
+    a list, so reading that far gives exactly the result of ranking every hotel. Only guests whose
+    favourite's list runs out go on to read the fallback list.
     """
     visits = materialize(_visits(spark, source, history_ends))
-    guests = visits.groupBy("guest_id").agg(
-        F.max(F.struct("stays", "last_stay", "hotel_id"))["hotel_id"].alias("favourite"),
-        (F.count("*") + top).alias("depth"),
+    guests = materialize(
+        visits.groupBy("guest_id").agg(
+            F.max(F.struct("stays", "last_stay", "hotel_id"))["hotel_id"].alias("favourite"),
+            (F.count("*") + top).alias("depth"),
+        )
     )
-    two_lists = f"stack(2, favourite, 0L, 0L, {_FALLBACK_FROM}L) AS (favourite, counted_from)"
-    pages = _lists(visits, guests).withColumn("page", _page("place"))
-    pages = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), _copies() - 1)))
-    best_first = Window.partitionBy("guest_id").orderBy("found_at")
-    return (
-        guests.selectExpr("guest_id", "depth", two_lists)
-        .withColumn("page", F.explode(F.sequence(F.lit(0), _page("depth"))))
-        .withColumn("copy", F.pmod(F.hash("guest_id"), _copies()))
-        .join(pages, ["favourite", "counted_from", "page", "copy"])
-        .where("place <= depth")
-        .join(visits, ["guest_id", "hotel_id"], "left_anti")
-        .groupBy("guest_id", "hotel_id")
-        .agg(F.min(F.col("counted_from") + F.col("place")).alias("found_at"))
-        .withColumn("suggestion_rank", F.row_number().over(best_first))
-        .where(F.col("suggestion_rank") <= top)
-        .select("guest_id", F.col("suggestion_rank").cast("bigint"), "hotel_id")
+    places_read = guests.agg(F.sum("depth")).first()[0] or 0
+    tasks = max(places_read // _CANDIDATES_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+
+    readers = guests.withColumns({"counted_from": F.lit(0), "filled": F.lit(0)})
+    known = visits.select(_PAIR)
+    linked = _next_suggestions(readers, _ranked(_links(visits, guests), 0), known, top, tasks)
+    linked = materialize(
+        linked.withColumn("filled", F.count("*").over(Window.partitionBy("guest_id")))
+    )
+
+    readers = (
+        guests.join(linked.where("suggestion_rank = 1"), "guest_id", "left")
+        .selectExpr("guest_id", "depth", "coalesce(filled, 0) AS filled")
+        .where(F.col("filled") < top)
+        .withColumns({"favourite": F.lit(0), "counted_from": F.lit(_FALLBACK_FROM)})
     )
+    known = known.unionByName(linked.where(F.col("filled") < top).select(_PAIR))
+    fallback = _ranked(visits.withColumn("favourite", F.lit(0)), _FALLBACK_FROM)
+    popular = _next_suggestions(readers, fallback, known, top, tasks)
+    return linked.drop("filled").unionByName(popular)

@@ -7,6 +7,7 @@ from unittest import mock
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from nightledger.models import recommendations
 from nightledger.models.recommendations import hotel_recommendations
 from nightledger.reservations import relocation
 from nightledger.reservations.availability import room_availability_search
@@ -78,6 +79,36 @@ def test_readers_of_the_fallback_list_are_spread_over_many_keys(spark, tmp_path)
     assert largest_group(readers.where("counted_from > 0"), keys) <= 30
 
 
+def guests_of_one_well_linked_hotel(tmp_path):
+    """Guest 0 links hotel 0 to six others, guest 1 knows only hotel 9, the rest only hotel 0."""
+    visits = [(0, hotel) for hotel in range(6, -1, -1)] + [(1, 9)] + [(n, 0) for n in range(2, 300)]
+    return write_tables(
+        tmp_path,
+        hotels=[(n, "Alder Inn", "Aston", "North", "USA", 3, 1) for n in range(10)],
+        guests=[(n, "Ana Vale", None, None, None, None, None, OPENING) for n in range(300)],
+        bookings=[stay(n, n, guest, hotel_id=hotel) for n, (guest, hotel) in enumerate(visits)],
+    )
+
+
+def test_only_guests_whose_own_list_runs_out_read_the_fallback_list(spark, tmp_path):
+    folder = guests_of_one_well_linked_hotel(tmp_path)
+    keys = ["favourite", "counted_from", "page", "copy"]
+    suggested, readers, _ = with_join_sides(lambda: hotel_recommendations(spark, folder), keys)
+    assert rows_of(suggested) == [
+        (0, 1, 9),
+        *((1, rank, rank - 1) for rank in range(1, 6)),
+        *((guest, rank, rank) for guest in range(2, 300) for rank in range(1, 6)),
+    ]
+    assert {row.guest_id for row in readers.where("counted_from > 0").collect()} == {0, 1}
+
+
+def test_more_candidate_hotels_are_spread_over_more_tasks(spark, tmp_path):
+    folder, keys = guests_of_one_well_linked_hotel(tmp_path), ["guest_id", "hotel_id"]
+    with mock.patch.object(recommendations, "_CANDIDATES_PER_TASK", 40):
+        _, *sides = with_join_sides(lambda: hotel_recommendations(spark, folder), keys)
+    assert all(side.rdd.getNumPartitions() >= 300 * 6 / 40 for side in sides)
+
+
 def test_no_sweep_holds_all_bookings_of_an_oversold_room(spark, tmp_path):
     bookings = [stay(n, day=n % 5, room_id=0) for n in range(3000)]
     folder = write_tables(tmp_path, rooms=rooms(4), bookings=bookings)
