@@ -35,7 +35,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from nightledger.llm.batches import Batches, blobs, bounds_of, ids_and_texts, runs, text_slices
 from nightledger.llm.rans import RansCoder, quantise
-from nightledger.llm.tokenizer import END_ID, DocumentEncoder, read_vocabulary
+from nightledger.llm.tokenizer import END_ID, DocumentEncoder, encoder_per_worker, read_vocabulary
 from nightledger.operators.ordered import ordered_groups, running_sum
 from nightledger.sources.scratch import materialize, scratch_space
 
@@ -43,6 +43,7 @@ _MAGIC = b"RNS1"
 # Magic, CRC-32 of the frequencies, documents, lanes, coded words.
 _HEADER = "<4sIIIQ"
 _BLOCKS_PER_TASK = 32
+_TOKENISED = pa.schema({"doc_id": pa.int64(), "ids": pa.binary(), "seen": pa.list_(pa.int64())})
 _INDEX = pa.schema(
     [("part", pa.int64()), ("file", pa.string())]
     + [(name, pa.int64()) for name in ("offset", "size", "tokens", "first_doc_id", "last_doc_id")]
@@ -89,13 +90,20 @@ class _BlockCodec:
 
 
 def _tokenise(docs: DataFrame, vocabulary: str, end_id: int, kind: np.dtype) -> DataFrame:
+    """A row with the ``ids`` of each document, and one per task with how often each is ``seen``."""
+    encoder = encoder_per_worker(docs.sparkSession, vocabulary, end_id)
+
     def tokenise(batches: Batches) -> Batches:
-        encode = DocumentEncoder(vocabulary, end_id)
+        encode = encoder()
+        seen = np.zeros(encode.id_count, np.int64)
         for batch in text_slices(batches):
             ids, bounds = encode(batch["text"])
-            yield batch.select(["doc_id"]).append_column("ids", blobs(ids.astype(kind), bounds))
+            seen += np.bincount(ids, minlength=len(seen))
+            columns = [batch["doc_id"], blobs(ids.astype(kind), bounds), pa.nulls(len(batch))]
+            yield pa.record_batch(columns, schema=_TOKENISED)
+        yield pa.RecordBatch.from_pylist([{"seen": seen}], _TOKENISED)
 
-    return ids_and_texts(docs).mapInArrow(tokenise, "doc_id long, ids binary")
+    return ids_and_texts(docs).mapInArrow(tokenise, from_arrow_schema(_TOKENISED))
 
 
 def _blocks(
@@ -109,14 +117,8 @@ def _blocks(
             yield batch["doc_id"][part], lengths[part], ids
 
 
-def _count_ids(tokenised: DataFrame, kind: np.dtype, id_count: int) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
-        seen = np.zeros(id_count, np.int64)
-        for _, _, ids in _blocks(batches, kind, 2**20):
-            seen += np.bincount(ids, minlength=id_count)
-        yield pa.record_batch({"id": np.flatnonzero(seen), "seen": seen[seen > 0]})
-
-    totals = tokenised.mapInArrow(count, "id long, seen long").groupBy("id").sum("seen")
+def _count_ids(staged: DataFrame, id_count: int) -> np.ndarray:
+    totals = staged.select(F.posexplode("seen")).where("col > 0").groupBy("pos").sum("col")
     counts = np.zeros(id_count, np.int64)
     for token, total in totals.collect():
         counts[token] = total
@@ -167,8 +169,9 @@ def write_token_files(
     kind = np.min_scalar_type(id_count - 1)
 
     with scratch_space(docs.sparkSession) as scratch:
-        tokenised = scratch.stage(_tokenise(docs, vocabulary, end_id, kind))
-        counts = _count_ids(tokenised, kind, id_count)
+        staged = scratch.stage(_tokenise(docs, vocabulary, end_id, kind))
+        tokenised = staged.where(F.col("ids").isNotNull()).drop("seen")
+        counts = _count_ids(staged, id_count)
         frequencies = quantise(counts)
         files.create_dir(root)
         with files.open_output_stream(f"{root}/frequencies.bin") as file:

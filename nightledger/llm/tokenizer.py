@@ -3,21 +3,32 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from nightledger.llm.batches import WordMemo, bounds_of, strings, utf8
+from nightledger.llm.batches import ArrayFunction, bounds_of, strings, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 
 _WORDS_PER_CALL = 256
-# Whether a UTF-8 byte can be the first of a white-space character.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# Signs that often stick to the end of a word.
+_CLOSERS = '.,;:!?)"\n'
+# Whether two UTF-8 bytes are the end of a Latin or Cyrillic letter.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+for _letter in filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x480)])):
+    _ENDS_LETTER[(..., *_letter.encode())] = True
+
+_MEMO_BYTES = 64 * 2**20
+_SLOT_BITS = 22
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -28,16 +39,58 @@ def read_vocabulary(path: str | None = None) -> str:
 
 def _word_openers(data: np.ndarray) -> np.ndarray:
     """For every byte and the end, whether it is a space right before something visible."""
+    # The UTF-8 bytes that can be the first of a white-space character.
+    may_be_space = (data <= 0x20) | (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
     opens = np.zeros(len(data) + 1, bool)
-    opens[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
+    opens[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & ~may_be_space[1:]
     return opens
 
 
+def _slots(words: pa.Array) -> np.ndarray:
+    """A hash of the length and the first and last eight bytes of every non-empty word."""
+    data, bounds = utf8(words)
+    lengths = np.diff(bounds).view(np.uint64)
+    eight_bytes = np.ndarray(len(data) + 9, "<u8", np.pad(data, 8), strides=1)
+    beyond = 64 - 8 * np.minimum(lengths, 8)
+    head, tail = eight_bytes[8:][bounds[:-1]] << beyond, eight_bytes[bounds[1:]] >> beyond
+    mixed = ((head >> beyond) * _ODD_MULTIPLIER + tail + lengths) * _ODD_MULTIPLIER
+    return (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+
+
+class _IdMemo:
+    """The ids of recent words, looked up at a cost that does not depend on how many there are.
+
+    A hash names the one stored word that may be the wanted one, and the two are then compared.
+    So a collision only means that a word is encoded again. A full memo forgets all.
+    """
+
+    def __init__(self) -> None:
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.large_list(pa.uint32()))
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: ArrayFunction) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._forget()
+        slots = _slots(words)
+        places = self._places[slots]
+        missed = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
+        unseen = words.take(missed).dictionary_encode()
+        places[missed] = self._places[slots[missed]] = len(self._words) + unseen.indices.to_numpy()
+        self._ids = pa.concat_arrays([self._ids, encode(unseen.dictionary)])
+        self._words = pa.concat_arrays([self._words, unseen.dictionary])
+        return self._ids.take(places)
+
+
 class DocumentEncoder:
     """Gives the ids that the library gives without special tokens, followed by ``end_id``.
 
-    A byte-level tokenizer never merges across the space that opens a word, so each distinct word
-    is encoded only once per task. Other tokenizers are given the whole texts.
+    A byte-level tokenizer never merges across the space that opens a word, nor a letter with the
+    sign after it. Texts are cut there, and the library encodes the words that are not remembered.
+    Other tokenizers are given the whole texts.
     """
 
     def __init__(self, vocabulary: str, end_id: int = END_ID) -> None:
@@ -51,7 +104,9 @@ class DocumentEncoder:
         self.id_count = max(*tokens.values(), end_id) + 1
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(tokens.values())] = list(map(len, tokens))
-        self._memo = WordMemo(self._encode_words) if self._keeps_words_apart(tokens) else None
+        self._memo = _IdMemo() if self._keeps_words_apart(tokens) else None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._closers = set(_CLOSERS).difference(*(token.content for token in added))
 
     def _keeps_words_apart(self, tokens: dict[str, int]) -> bool:
         splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
@@ -69,6 +124,15 @@ class DocumentEncoder:
             )
         )
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """For every byte and the end, whether a cut before it leaves the ids as they are."""
+        cuts, closes = _word_openers(data), np.zeros(len(data[2:]), bool)
+        for sign in self._closers:
+            closes |= data[2:] == ord(sign)
+        at = np.flatnonzero(closes)
+        cuts[at + 2] = _ENDS_LETTER[data[at], data[at + 1]]
+        return cuts
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
@@ -76,7 +140,7 @@ class DocumentEncoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
         data, bounds = utf8(words)
-        apart = ~_word_openers(data)[bounds]
+        apart = ~self._cuts(data)[bounds]
         apart[:-1] |= np.diff(bounds) < 2
         apart[::_WORDS_PER_CALL] = True
         ids = self._encode(strings(data, bounds[apart])).flatten()
@@ -90,10 +154,29 @@ class DocumentEncoder:
             bounds = encoded.offsets.to_numpy()
         else:
             data, text_bounds = utf8(texts)
-            opens = _word_openers(data)
+            opens = self._cuts(data)
             opens[text_bounds] = True
             word_bounds = np.flatnonzero(opens)
-            encoded = self._memo(strings(data, word_bounds))
+            encoded = self._memo.ids_of(strings(data, word_bounds), self._encode_words)
             bounds = encoded.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], self._end_id)
         return ids.astype("<u4", copy=False), bounds + np.arange(len(bounds))
+
+
+def encoder_per_worker(
+    spark: SparkSession, vocabulary: str, end_id: int = END_ID
+) -> Callable[[], DocumentEncoder]:
+    """A function for tasks, which gives all those of one Python worker the same encoder.
+
+    A worker keeps its copy of a broadcast for as long as its tasks use it. An encoder stored
+    there is built once, remembers words from task to task, and goes when other work follows.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def encoder() -> DocumentEncoder:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = DocumentEncoder(kept["vocabulary"], end_id)
+        return kept["encoder"]
+
+    return encoder

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nightledger.llm import tokenizer
 from nightledger.llm.batches import WordMemo
 from nightledger.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_placements
 from nightledger.llm.queries import packed_pieces, token_file_contents
 from nightledger.llm.rans import RansCoder, quantise
 from nightledger.llm.token_files import read_token_files, write_token_files
 from nightledger.llm.tokenizer import DocumentEncoder, read_vocabulary
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, prose
+from tests.llm.corpus import ODD_TEXTS, VOCABULARY, documents, library_ids, prose
 from tests.support import in_any_order, records
 
 
@@ -48,6 +50,44 @@ def test_encoder_gives_the_ids_of_the_library(file):
         assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(batch, file)
 
 
+@pytest.mark.parametrize("slot_bits, memo_bytes", [(22, 2**26), (1, 2**26), (22, 0)])
+def test_ids_are_exact_around_signs_whatever_the_memo_keeps(slot_bits, memo_bytes):
+    # Made-up jumbles of letters, signs and white space.
+    draw = random.Random(3)
+    parts = [*"  \n\n\0..,;:!?()\"'_é×÷ßªя҂”数1\u0301\xa0", "s", "re", "Word", "<|endoftext|>"]
+    parts += [" longword-a-longword", " longword-b-longword"]
+    with mock.patch.multiple(tokenizer, _SLOT_BITS=slot_bits, _MEMO_BYTES=memo_bytes):
+        encode = DocumentEncoder(read_vocabulary())
+        for count in (2000, 1, 2000):
+            texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(count)]
+            ids, bounds = encode(pa.array(texts))
+            assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library_ids(texts)
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows_it():
+    words = [f" {word}" for word in VOCABULARY[:200]]
+    encode = DocumentEncoder(read_vocabulary())
+    with mock.patch.object(encode, "_encode", wraps=encode._encode) as library:
+        encode(pa.array([sign.join(words) for sign in ".,!?"]))
+    sent = "".join(text for call in library.call_args_list for text in call.args[0].to_pylist())
+    assert len(sent) == len("".join(words) + ".,!?")
+
+
+def test_tasks_of_one_worker_share_an_encoder(spark):
+    encoder = tokenizer.encoder_per_worker(spark, read_vocabulary())
+
+    def count_use(_):
+        encode = encoder()
+        encode.uses = getattr(encode, "uses", 0) + 1
+        yield pa.record_batch({"worker": [os.getpid()], "uses": [encode.uses]})
+
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    uses = spark.range(tasks, numPartitions=tasks).mapInArrow(count_use, "worker long, uses long")
+    found = in_any_order(uses.collect())
+    served = Counter(worker for worker, _ in found)
+    assert found == [(worker, n + 1) for worker in served for n in range(served[worker])]
+
+
 def test_a_full_memo_starts_afresh():
     memo = WordMemo(pa.compute.utf8_upper, capacity=2)
     for words in (["a", "b", "a"], ["c", "a", "d"], ["d", "e"]):
@@ -170,6 +210,14 @@ def test_token_files_read_back_exactly_and_detect_damage(spark, tmp_path):
         read()
 
 
+def test_frequencies_count_the_ids_of_all_tasks(spark, tmp_path):
+    rows = _odd_rows()
+    write_token_files(documents(spark, rows), str(tmp_path))
+    stored = _ids((tmp_path / "frequencies.bin").read_bytes()[:-4])
+    ids = np.concatenate(library_ids(text for _, text in rows))
+    assert stored == quantise(np.bincount(ids, minlength=len(stored))).tolist()
+
+
 def test_no_documents_give_empty_token_files(spark):
     assert token_file_contents(spark, {"documents": documents(spark, [])}).isEmpty()
 
