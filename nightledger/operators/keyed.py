@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_LISTED_KEYS = 100_000
+_MAX_LISTED_BLOCKS = 100_000
 _MAX_RANGES = 64
+# Keys that differ only in so many low bits form a block: a gap that narrow seldom skips a page.
+_BLOCK_BITS = 6
 
 
 def near_keys(wanted: DataFrame, key: str) -> Column:
     """A few ranges of the integer column ``key`` that cover all its values in ``wanted``.
 
     Unlike a join, such a filter reaches the Parquet statistics. The ranges are cut at the widest
-    gaps. Very many keys would touch most pages anyway, and give a filter that keeps everything.
+    gaps between blocks of neighbouring keys, so a long run of new ids still makes one range. Very
+    many blocks would touch most pages anyway, and give a filter that keeps everything.
     """
-    listed = wanted.select(key).dropna().distinct().take(_MAX_LISTED_KEYS + 1)
-    if not listed or len(listed) > _MAX_LISTED_KEYS:
+    blocks = wanted.select(key).dropna().groupBy(F.shiftright(key, _BLOCK_BITS))
+    listed = blocks.agg(F.min(key), F.max(key)).take(_MAX_LISTED_BLOCKS + 1)
+    if not listed or len(listed) > _MAX_LISTED_BLOCKS:
         return F.lit(bool(listed))
-    keys = sorted(value for (value,) in listed)
-    gaps = sorted((keys[at] - keys[at - 1], at) for at in range(1, len(keys)))
+    _, lows, highs = zip(*sorted(listed))
+    gaps = sorted((lows[at] - highs[at - 1], at) for at in range(1, len(lows)))
     cuts = sorted(at for gap, at in gaps[1 - _MAX_RANGES :] if gap > 1)
-    ranges = ((keys[first], keys[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(keys)]))
+    ranges = ((lows[first], highs[end - 1]) for first, end in zip([0, *cuts], [*cuts, len(lows)]))
     return F.expr(" OR ".join(f"`{key}` >= {low}L AND `{key}` <= {high}L" for low, high in ranges))
 
 

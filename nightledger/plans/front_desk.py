@@ -104,26 +104,37 @@ class FrontDesk:
         """The changes to publish for those ``calls`` that have not been served before."""
         calls = calls_of_type(calls, *self.call_types)
         calls = materialize(unseen(self.store, "call_log", calls, ["request_seq"]))
-        cancels = calls_of_type(calls, CANCEL) if CANCEL in self.call_types else None
-        booked = self._book(calls, cancels, scratch) if BOOK in self.call_types else None
-        if cancels is None:
-            return self._table_changes(booked)
-        undone = self._cancel(cancels, booked, scratch)
+        if CANCEL not in self.call_types:
+            return self._table_changes(self._book(calls, scratch))
+        cancels, booked = calls_of_type(calls, CANCEL), None
+        stored = self.store.lookup("bookings", calls.select("booking_id"))
+        if BOOK in self.call_types:
+            # One pass over the bookings finds both the taken ids and the stays to cancel.
+            stored = scratch.stage(stored)
+            booked = self._book(calls, scratch, cancels, stored)
+        undone = self._cancel(cancels, stored, booked, scratch)
         effects = booked.then(undone) if booked else undone
         return {**self._table_changes(effects), "refunds": Append(undone.payments)}
 
-    def _book(self, calls: DataFrame, cancels: DataFrame | None, scratch: Scratch) -> _Effects:
+    def _book(
+        self,
+        calls: DataFrame,
+        scratch: Scratch,
+        cancels: DataFrame | None = None,
+        stored: DataFrame | None = None,
+    ) -> _Effects:
         books = calls_of_type(calls, BOOK)
-        decided = scratch.stage(decide_book_calls(books, cancels, self.store))
+        decided = scratch.stage(decide_book_calls(books, cancels, self.store, stored=stored))
         accepted = decided.where(F.col("outcome") == ACCEPTED)
         bookings = _new_bookings(accepted)
         log = decided.withColumn("amount_refunded", money(F.lit(0)))
         return _Effects(log, _as_changes(bookings, "INSERT"), bookings, _new_payments(accepted))
 
-    def _cancel(self, cancels: DataFrame, booked: _Effects | None, scratch: Scratch) -> _Effects:
-        named = cancels.select("booking_id")
-        bookings = self.store.lookup("bookings", named).withColumn("request_seq", F.lit(None))
-        payments = self.store.lookup("payments", named)
+    def _cancel(
+        self, cancels: DataFrame, stored: DataFrame, booked: _Effects | None, scratch: Scratch
+    ) -> _Effects:
+        bookings = stored.withColumn("request_seq", F.lit(None))
+        payments = self.store.lookup("payments", cancels.select("booking_id"))
         if booked:
             bookings = union_all([bookings, booked.bookings])
             payments = union_all([payments, booked.payments])
@@ -143,8 +154,9 @@ class FrontDesk:
             if name in self.store:
                 changes[name] = Upsert(changes[table.name].rows.select(columns), [table.key])
         if "rooms" in self.store:
-            named = self.store.lookup("rooms", effects.changes.select("room_id"))
-            rooms = named.drop("status").join(latest_room_statuses(effects.changes), "room_id")
+            statuses = materialize(latest_room_statuses(effects.changes))
+            named = self.store.lookup("rooms", statuses.select("room_id"))
+            rooms = named.drop("status").join(statuses, "room_id")
             changes["rooms"] = Upsert(rooms.select(ROOMS.columns), [ROOMS.key])
         return changes
 

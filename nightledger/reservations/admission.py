@@ -67,14 +67,17 @@ def decide_book_calls(
     cancels: DataFrame | None,
     tables: TableStore,
     rows_per_sweep: int = ROWS_PER_SWEEP,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add each distinct book call's ``outcome``, given the cancel calls served among them.
 
     It is the first that applies of ``missing`` (an argument), ``conflict`` (the room is taken),
     ``invalid`` (dates, amount or party size), ``duplicate`` (the id is taken), ``unknown``
     (guest, hotel or room) and ``accepted``.
+
+    A caller that has already looked up the bookings with the calls' ids passes them as ``stored``.
     """
-    screened = materialize(_screen(books, cancels, tables))
+    screened = materialize(_screen(books, cancels, tables, stored))
     contenders = screened.where("NOT missing AND NOT room_taken").withColumn(
         "eligible", F.expr("NOT (invalid OR id_stored OR unknown)")
     )
@@ -122,13 +125,16 @@ def _stored_stays(books: DataFrame, cancels: DataFrame | None, tables: TableStor
     return stays.groupBy("room_id", *HELD).agg(F.max(released_at).alias("held_until"))
 
 
-def _stored_ids(books: DataFrame, tables: TableStore) -> DataFrame:
+def _stored_ids(books: DataFrame, tables: TableStore, stored: DataFrame | None) -> DataFrame:
     """Per call, a flag ``in_TABLE`` for each table of ``_KEY_ARGUMENTS``."""
     found, pairs, flags = [], [], []
     for number, (table, argument) in enumerate(_KEY_ARGUMENTS.items()):
         key = TABLES[table].key
         by_key = PAYMENT_IDS if table == "payments" and PAYMENT_IDS in tables else table
-        rows = tables.lookup(by_key, books.select(F.col(argument).alias(key)))
+        if table == "bookings" and stored is not None:
+            rows = stored
+        else:
+            rows = tables.lookup(by_key, books.select(F.col(argument).alias(key)))
         found.append(rows.selectExpr(f"{number} AS table_no", f"{key} AS id"))
         pairs.append(f"{number}, {argument}")
         flags.append(F.expr(f"bool_or(table_no = {number}) AS in_{table}"))
@@ -141,7 +147,9 @@ def _stored_ids(books: DataFrame, tables: TableStore) -> DataFrame:
     )
 
 
-def _screen(books: DataFrame, cancels: DataFrame | None, tables: TableStore) -> DataFrame:
+def _screen(
+    books: DataFrame, cancels: DataFrame | None, tables: TableStore, stored: DataFrame | None
+) -> DataFrame:
     """Add the flags ``missing``, ``room_taken``, ``invalid``, ``id_stored`` and ``unknown``."""
     calls = with_asked_nights(books)
     held = _stored_stays(calls, cancels, tables)
@@ -149,7 +157,7 @@ def _screen(books: DataFrame, cancels: DataFrame | None, tables: TableStore) ->
     any_null = " OR ".join(f"{argument} IS NULL" for argument in _ARGUMENTS)
     return (
         with_overlap_totals(calls, held, "room_id", ASKED, HELD, longest_hold)
-        .join(_stored_ids(books, tables), "request_seq", "left")
+        .join(_stored_ids(books, tables, stored), "request_seq", "left")
         .selectExpr(
             *books.columns,
             *ASKED,
