@@ -7,7 +7,7 @@ plain list in the last ``current-*.txt`` file. Earlier folders are never deleted
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,28 +15,34 @@ from pyspark.sql import functions as F
 from nightledger.operators.frames import concurrently, union_all
 from nightledger.reports.facts import BOOKING_PAYMENTS, booking_payments
 from nightledger.reports.suite import PAYMENT_REPORTS, REPORTS, reports_of
+from nightledger.reports.summaries import Report, shared_summaries
 from nightledger.schema import TABLES, Table
-from nightledger.sources.scratch import scratch_space
+from nightledger.sources.scratch import materialize, scratch_space
 from nightledger.sources.store import Draft, Replace, open_store
 from nightledger.sources.tables import Source, literal_rows, read_table
 
-Report = Callable[[SparkSession, Source], DataFrame]
-
 
 def write_reports(source: Source, draft: Draft, reports: Sequence[Report] = REPORTS) -> None:
-    """Write each report as sorted CSV. A join that several of them need is made only once."""
+    """Write each report as sorted CSV. Joins and summaries that several need are made once."""
     spark = draft.spark
     tables = {name: read_table(spark, source, name) for name in TABLES}
-    joined = booking_payments(spark, source).drop("payment_id", "payment_method", "num_guests")
+    unused = "payment_id", "payment_method", "num_guests", "booking_status"
+    joined = booking_payments(spark, source).drop(*unused)
     with scratch_space(spark) as scratch:
         if len(PAYMENT_REPORTS.intersection(reports)) > 2:
             tables[BOOKING_PAYMENTS] = scratch.stage(joined)
-        concurrently(
+        summaries = concurrently(
             spark,
-            lambda report: draft.write(report.__name__, Replace(report(spark, tables), "csv")),
-            reports,
+            lambda summary: materialize(summary.compute(spark, tables)),
+            shared_summaries(reports),
         )
 
+        def write(report: Report) -> None:
+            offered = {s.name: rows for s, rows in summaries.items() if report in s.readers}
+            draft.write(report.__name__, Replace(report(spark, tables | offered), "csv"))
+
+        concurrently(spark, write, reports)
+
 
 def export_report_suite(
     spark: SparkSession, source: Source, output: str | None = None, section: str | None = None

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import in_years, month_number, month_of
 from nightledger.functions.money import percent, ratio
 from nightledger.functions.stays import is_cancelled, lead_days, nights
-from nightledger.reports.facts import REPORT_YEAR, active_bookings, typed_rooms, with_hotel
+from nightledger.reports.facts import (
+    HOTEL_BOOKING_COUNTS,
+    REPORT_YEAR,
+    active_bookings,
+    offers,
+    typed_rooms,
+    with_hotel,
+)
 from nightledger.sources.tables import Source, read_table
 
 
@@ -29,11 +36,10 @@ def bookings_by_room_type(spark: SparkSession, source: Source) -> DataFrame:
 
 def bookings_by_city(spark: SparkSession, source: Source) -> DataFrame:
     """Bookings of any status per city and state, busiest first."""
-    per_hotel = read_table(spark, source, "bookings").groupBy("hotel_id").count()
     return (
-        with_hotel(spark, source, per_hotel)
+        with_hotel(spark, source, hotel_booking_counts(spark, source))
         .groupBy("city", "state")
-        .agg(F.sum("count").alias("total_bookings"))
+        .agg(F.sum("total_bookings").alias("total_bookings"))
         .orderBy(F.desc("total_bookings"), "city", "state")
     )
 
@@ -75,6 +81,13 @@ def cancellation_counts(bookings: DataFrame) -> DataFrame:
     )
 
 
+def hotel_booking_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The :func:`cancellation_counts` of all the source's bookings."""
+    if offers(source, HOTEL_BOOKING_COUNTS):
+        return source[HOTEL_BOOKING_COUNTS]
+    return cancellation_counts(read_table(spark, source, "bookings"))
+
+
 def with_cancellation_rate(counts: DataFrame) -> DataFrame:
     """Add ``cancellation_rate_pct`` to the rows of :func:`cancellation_counts`."""
     return counts.withColumn(
@@ -84,9 +97,8 @@ def with_cancellation_rate(counts: DataFrame) -> DataFrame:
 
 def cancellation_rate_by_hotel(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each hotel's bookings that are cancelled, highest first."""
-    counts = cancellation_counts(read_table(spark, source, "bookings"))
     return (
-        with_hotel(spark, source, counts)
+        with_hotel(spark, source, hotel_booking_counts(spark, source))
         .select("hotel_id", "name", "total_bookings", "cancelled_bookings")
         .transform(with_cancellation_rate)
         .orderBy(F.desc("cancellation_rate_pct"), "hotel_id")

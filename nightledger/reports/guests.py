@@ -15,12 +15,21 @@ from nightledger.operators.ordered import (
     running_sum,
     with_tile,
 )
-from nightledger.reports.facts import active_bookings, paid_per, paid_per_booking, with_guest
+from nightledger.reports.facts import (
+    GUEST_SPEND,
+    active_bookings,
+    offers,
+    paid_per,
+    paid_per_booking,
+    with_guest,
+)
 from nightledger.sources.tables import Source, read_table
 
 
 def guest_spend(spark: SparkSession, source: Source) -> DataFrame:
     """The guests who have paid for anything, with their ``total_spend``."""
+    if offers(source, GUEST_SPEND):
+        return source[GUEST_SPEND]
     return with_guest(spark, source, paid_per(spark, source, "guest_id", "total_spend"))
 
 
