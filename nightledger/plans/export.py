Read each source table once in export_tables_csv

Symptom: export_tables_csv read every source table a second time and shuffled a digest of each source and CSV row, even when nothing differed.
Evidence: On 2 million bookings it read 15,545,037 rows in 27 file scans, shuffled 409 MB, took 54 CPU seconds and used 0.78 GB of disk.
Fix: A row count and checksum are taken while each table is written and compared with those of all rows read back. Only a table whose checksum differs is read again to count its missing rows one by one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 950 -> 467 s, shuffle 4.10 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.82 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 0 MB; at 6 GB of input CPU 3640 -> 1672 s, shuffle 24.58 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.00 -> 29.95 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 805 -> 0 MB; with hot keys, at 1 GB of input CPU 1015 -> 444 s, shuffle 4.09 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.77 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 268 -> 0 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.frames import concurrently, union_all
@@ -66,29 +66,60 @@ def export_report_suite(
     )
 
 
-def _round_trip_figures(table: Table, original: DataFrame, read_back: DataFrame) -> DataFrame:
-    """Describe the rows read back, and count the original rows that are not among them."""
+def _checksum(rows: DataFrame) -> list[Column]:
+    """Aggregates that agree for the same rows in any order: ``row_count`` and ``checksum``."""
+    # The hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    total = F.sum(row_hash.cast("decimal(28,0)"))
+    return [F.count("*").alias("row_count"), total.alias("checksum")]
+
+
+def _count_missing(original: DataFrame, read_back: DataFrame, characters: str) -> int:
+    """How many original rows have no identical row among those read back."""
+    # Rows are compared by digest, so no text is shuffled.
+    row = ["unhex(sha2(to_json(struct(*)), 256)) AS digest", f"{characters} AS characters"]
+    return (
+        original.selectExpr(*row, "1 AS sent", "0 AS received")
+        .unionByName(read_back.selectExpr(*row, "0 AS sent", "1 AS received"))
+        .groupBy("digest", "characters")
+        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
+        .selectExpr("sum(IF(received = 0, sent, 0))")
+        .first()[0]
+    )
+
+
+def _round_trip_figures(
+    table: Table, original: DataFrame, read_back: DataFrame, sent: Observation
+) -> DataFrame:
+    """Describe the rows read back, and count the original rows that are not among them.
+
+    ``sent`` holds the :func:`_checksum` of the original rows. They are read again, and matched
+    one by one, only if that of the rows read back differs.
+    """
     nulls = " + ".join(f"bigint(`{name}` IS NULL)" for name in table.columns)
     characters = " + ".join(
         f"bigint(coalesce(length(`{field.name}`), 0))"
         for field in table.fields
         if field.type == "string"
     )
-    # Rows are compared by digest, so no text is shuffled.
-    digest = "unhex(sha2(to_json(struct(*)), 256)) AS digest"
-    row = [digest, f"{nulls} AS nulls", f"{characters} AS characters"]
-    return (
-        original.selectExpr(*row, "1 AS sent", "0 AS received")
-        .unionByName(read_back.selectExpr(*row, "0 AS sent", "1 AS received"))
-        .groupBy("digest", "nulls", "characters")
-        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            "sum(received) AS row_count",
-            "sum(received * nulls) AS null_values",
-            "sum(received * characters) AS text_chars",
-            "sum(IF(received = 0, sent, 0)) AS differing_rows",
-        )
+    received = read_back.agg(
+        *_checksum(read_back),
+        F.expr(f"sum({nulls}) AS null_values"),
+        F.expr(f"sum({characters}) AS text_chars"),
+    ).first()
+    is_intact = sent.get == dict(row_count=received.row_count, checksum=received.checksum)
+    figures = dict(
+        table_name=table.name,
+        row_count=received.row_count,
+        null_values=received.null_values,
+        text_chars=received.text_chars,
+        differing_rows=0 if is_intact else _count_missing(original, read_back, characters),
+    )
+    return literal_rows(
+        read_back.sparkSession,
+        [figures],
+        "table_name string, row_count bigint, null_values bigint, text_chars bigint, "
+        "differing_rows bigint",
     )
 
 
@@ -96,8 +127,17 @@ def export_tables_csv(spark: SparkSession, source: Source, output: str | None =
     """Publish the nine tables as CSV, and show per table that they read back unchanged."""
     originals = {name: read_table(spark, source, name) for name in TABLES}
     store = open_store(spark, output, "csv-export")
-    store.publish({name: Replace(rows, "csv") for name, rows in originals.items()})
+    sent = {name: Observation() for name in TABLES}
+    store.publish(
+        {
+            name: Replace(rows.observe(sent[name], *_checksum(rows)), "csv")
+            for name, rows in originals.items()
+        }
+    )
     store.write_folder_list()
-    return union_all(
-        _round_trip_figures(table, originals[name], store[name]) for name, table in TABLES.items()
-    ).fillna(0)
+    figures = concurrently(
+        spark,
+        lambda name: _round_trip_figures(TABLES[name], originals[name], store[name], sent[name]),
+        TABLES,
+    )
+    return union_all(figures.values()).fillna(0)
